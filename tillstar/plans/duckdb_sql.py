@@ -6,7 +6,8 @@ sums are cast to ``DECIMAL(20,2)`` and ratios are computed from exact sums
 cast to double, as the Spark reports do.
 """
 
-from tillstar.operators.duckdb_sql import with_star
+from tillstar.operators.duckdb_sql import STAR_CTES, with_star
+from tillstar.sources.duckdb_sql import DROP_CTES
 
 _GROWTH = "CASE WHEN prev IS NOT NULL AND prev <> 0 THEN CAST(cur - prev AS DOUBLE) / CAST(prev AS DOUBLE) * 100 END"
 
@@ -156,3 +157,36 @@ REPORT_RECONCILIATION_SQL = with_star(
     SELECT r.report, r.report_total, t.fact_total, r.report_total IS NOT DISTINCT FROM t.fact_total AS matches
     FROM r, t"""
 )
+
+_DROP_SALES = """drop_sales AS (
+  SELECT t.order_id,
+         CAST(year(t.order_date) * 10000 + month(t.order_date) * 100 + day(t.order_date) AS INTEGER) AS date_id,
+         CAST(hour(t.order_date) * 10000 + minute(t.order_date) * 100 + second(t.order_date) AS INTEGER) AS time_id,
+         t.product_id, t.customer_id, t.quantity_ordered,
+         TRY_CAST(CAST(t.quantity_ordered AS DECIMAL(18,0)) * coalesce(p.product_price, 0) AS DECIMAL(10,2))
+           AS total_sale
+  FROM drop_transactions t
+  LEFT JOIN first_drop_products p ON t.product_id = p.product_id
+  WHERE t.product_id IN (SELECT product_id FROM stored_products)
+    AND t.customer_id IN (SELECT customer_id FROM stored_customers)
+    AND t.order_id NOT IN (SELECT order_id FROM stored_sales)
+  QUALIFY row_number() OVER (PARTITION BY t.order_id ORDER BY t.file_name, t.line_no) = 1
+)"""
+
+ETL_LOAD_STAR_SQL = f"""WITH {DROP_CTES},
+stored_customers AS (SELECT customer_id FROM first_drop_customers),
+stored_products AS (SELECT product_id FROM first_drop_products),
+stored_sales AS (SELECT CAST(NULL AS BIGINT) AS order_id WHERE false),
+{_DROP_SALES}
+SELECT 'customers' AS table_name, CAST(count(*) AS BIGINT) AS rows_loaded FROM first_drop_customers
+UNION ALL SELECT 'products', count(*) FROM first_drop_products
+UNION ALL SELECT 'dates', count(DISTINCT date_id) FROM drop_sales
+UNION ALL SELECT 'times', count(DISTINCT time_id) FROM drop_sales
+UNION ALL SELECT 'sales', count(*) FROM drop_sales"""
+
+INCREMENTAL_SALES_LOAD_SQL = f"""WITH {STAR_CTES}, {DROP_CTES},
+stored_customers AS (SELECT customer_id FROM customer_dim UNION SELECT customer_id FROM first_drop_customers),
+stored_products AS (SELECT product_id FROM product_dim UNION SELECT product_id FROM first_drop_products),
+stored_sales AS (SELECT order_id FROM facts),
+{_DROP_SALES}
+SELECT order_id, date_id, time_id, product_id, customer_id, quantity_ordered, total_sale FROM drop_sales"""

@@ -1,4 +1,4 @@
-"""Warehouse loads: the star from feeds, dimensions before facts."""
+"""Warehouse loads: the star from feeds or from a CSV drop, dimensions before facts."""
 
 from __future__ import annotations
 
@@ -35,3 +35,92 @@ def new_rows(wh: Warehouse, table: str, df: DataFrame, batch: int) -> DataFrame:
 
     existing = wh.table(table, exclude_batch=batch).select(*KEYS[table])
     return df.join(existing, KEYS[table], "left_anti").checkpoint(eager=True)
+
+
+def load_drop(wh: Warehouse, lines: DataFrame, batch: int, dialect: str = "plain",
+              dates: str = "lenient") -> dict[str, int]:
+    """Load a CSV drop into the warehouse as one load batch.
+
+    * customers and products: per id the first parsed line in
+      ``(file_name, line_no)`` order; ids already stored are skipped;
+    * sales: parsed transaction lines whose product and customer are stored
+      (before or by this drop); per order id the first such line in drop
+      order, unless the order is already stored.  ``total_sale`` is the
+      quantity times the price of the product's first parsed line in this
+      drop, or 0.00 when the drop has no line for the product;
+    * dates and times of the new sales are appended before the sales.
+
+    Rejected lines and transactions that do not become sales are written to
+    the ``rejected_lines`` and ``transaction_rejects`` quarantine tables of
+    the same batch.  Returns rows written per star table and the number of
+    zero-priced sales.
+    """
+    from pyspark.sql import functions as F
+
+    from tillstar.functions import calendar
+    from tillstar.functions.measures import line_total
+    from tillstar.operators.dedup import first_per_key
+    from tillstar.sources import landing
+
+    pos = F.struct("file_name", "line_no").alias("_pos")
+    customers = first_per_key(
+        landing.ingest(lines, "customers", dialect).select(pos, *landing.CUSTOMER_COLUMNS), ["customer_id"], "_pos"
+    )
+    products = first_per_key(
+        landing.ingest(lines, "products", dialect).select(pos, *landing.PRODUCT_COLUMNS), ["product_id"], "_pos"
+    )
+    counts = {
+        "customers": wh.append_new("customers", customers, batch),
+        "products": wh.append_new("products", products, batch),
+    }
+
+    tx = landing.ingest(lines, "transactions", "plain", dates).select(
+        "file_name", "line_no", pos, *landing.TRANSACTION_COLUMNS
+    )
+    known_products = wh.table("products").select("product_id", F.lit(True).alias("_kp"))
+    known_customers = wh.table("customers").select("customer_id", F.lit(True).alias("_kc"))
+    drop_price = products.select("product_id", F.col("product_price").alias("_drop_price"))
+    classified = (
+        tx.join(known_products, "product_id", "left")
+        .join(known_customers, "customer_id", "left")
+        .withColumn(
+            "reason",
+            F.when(F.col("_kp").isNull(), F.lit("unknown_product")).when(
+                F.col("_kc").isNull(), F.lit("unknown_customer")
+            ),
+        )
+    )
+    first = first_per_key(
+        classified.where(F.col("reason").isNull()).drop("reason", "_kp", "_kc"), ["order_id"], "_pos"
+    )
+    existing = wh.table("sales", exclude_batch=batch).select("order_id")
+    ts = F.col("order_date")
+    new_sales = (
+        first.join(existing, "order_id", "left_anti")
+        .join(drop_price, "product_id", "left")
+        .select(
+            "order_id",
+            calendar.date_key(ts).alias("date_id"),
+            calendar.time_key(ts).alias("time_id"),
+            "product_id",
+            "customer_id",
+            "quantity_ordered",
+            line_total(F.col("quantity_ordered"), F.coalesce("_drop_price", F.lit(0).cast("decimal(10,2)"))).alias(
+                "total_sale"
+            ),
+            F.col("_drop_price").isNull().alias("_zero_priced"),
+            F.col("_pos"),
+        )
+        .checkpoint(eager=True)
+    )
+    counts["dates"] = wh.append_new("dates", dimensions.date_dimension(new_sales), batch)
+    counts["times"] = wh.append_new("times", dimensions.time_dimension(new_sales), batch)
+    counts["sales"] = wh.append_new("sales", new_sales, batch)
+    counts["zero_priced_sales"] = new_sales.where("_zero_priced").count()
+
+    tx_rejects = classified.join(new_sales.select("_pos"), "_pos", "left_anti").select(
+        "file_name", "line_no", "order_id", F.coalesce("reason", F.lit("duplicate_order")).alias("reason")
+    )
+    wh.write_batch("transaction_rejects", tx_rejects, batch)
+    wh.write_batch("rejected_lines", landing.rejected_lines(lines, dialect, dates, "plain"), batch)
+    return counts

@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.operators import affinity, audit, dimensions
-from tillstar.operators.facts import SalesLoad, enrich_transactions
+from tillstar.operators.facts import enrich_transactions
 from tillstar.plans import reports
 from tillstar.plans.star import Star
 from tillstar.plans.warehouse import Warehouse
 from tillstar.session import work_dir
+from tillstar.sources import landing
 from tillstar.sources.feeds import Feeds
 
 
@@ -188,3 +189,70 @@ JOIN dates d ON s.date_id = d.date_id
 GROUP BY p.store_name, d.year
 ORDER BY p.store_name, d.year
 """
+
+
+# -- the CSV drop -------------------------------------------------------------
+
+def _landing(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Feeds(spark, source_dir).landing_lines
+
+
+def ingest_customer_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    return landing.ingest(_landing(spark, source_dir), "customers", "plain")
+
+
+def ingest_product_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    return landing.ingest(_landing(spark, source_dir), "products", "plain")
+
+
+def ingest_product_csv_quoted(spark: SparkSession, source_dir: str) -> DataFrame:
+    return landing.ingest(_landing(spark, source_dir), "products", "quoted")
+
+
+def ingest_transaction_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    return landing.ingest(_landing(spark, source_dir), "transactions", "plain", "lenient")
+
+
+def ingest_transaction_csv_strict(spark: SparkSession, source_dir: str) -> DataFrame:
+    return landing.ingest(_landing(spark, source_dir), "transactions", "plain", "strict")
+
+
+def rejected_csv_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return landing.rejected_lines(_landing(spark, source_dir), "plain", "lenient")
+
+
+def csv_file_accounting(spark: SparkSession, source_dir: str) -> DataFrame:
+    return landing.file_accounting(_landing(spark, source_dir), "plain", "lenient")
+
+
+def _counts_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
+    rows = [(t, int(counts[t])) for t in ("customers", "products", "dates", "times", "sales")]
+    return spark.createDataFrame(rows, "table_name string, rows_loaded bigint")
+
+
+def _etl(spark: SparkSession, source_dir: str, dialect: str) -> DataFrame:
+    from tillstar.plans.etl import load_drop
+
+    wh = Warehouse(spark, work_dir(spark, f"etl-{dialect}"))
+    counts = load_drop(wh, _landing(spark, source_dir), batch=wh.next_batch(), dialect=dialect)
+    return _counts_frame(spark, counts)
+
+
+def etl_load_star(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the CSV drop into an empty warehouse; rows written per table."""
+    return _etl(spark, source_dir, "plain")
+
+
+def etl_load_star_quoted(spark: SparkSession, source_dir: str) -> DataFrame:
+    """As :func:`etl_load_star`, reading master files in the quoted dialect."""
+    return _etl(spark, source_dir, "quoted")
+
+
+def incremental_sales_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the feeds' star, then the CSV drop on top; the sales the drop adds."""
+    from tillstar.plans.etl import load_drop, load_star
+
+    wh = Warehouse(spark, work_dir(spark, "incremental"))
+    load_star(wh, _star(spark, source_dir), batch=0)
+    load_drop(wh, _landing(spark, source_dir), batch=1)
+    return wh.table("sales", only_batch=1)
