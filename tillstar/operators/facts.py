@@ -125,16 +125,18 @@ def enrich_sales_from_star(sales: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def enrich_transactions(lines: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+def enrich_transactions(lines: DataFrame, products: DataFrame, customers: DataFrame,
+                        distinct: bool = True) -> DataFrame:
     """Each distinct till line whose product is stored, with product and
     customer attributes (customer name NULL when unknown).
 
-    This is the batch form of the stream join of till lines to master data;
-    each match appears once.
+    The same join serves batches and streams; each match appears once.
+    Pass ``distinct=False`` when copies of a line were already removed.
     """
-    distinct = distinct_by(lines, "line_seq")
+    if distinct:
+        lines = distinct_by(lines, "line_seq")
     return (
-        distinct.join(
+        lines.join(
             products.select("product_id", "product_name", "product_price", "store_name", "supplier_name"),
             "product_id",
         )

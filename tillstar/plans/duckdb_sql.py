@@ -190,3 +190,8 @@ stored_products AS (SELECT product_id FROM product_dim UNION SELECT product_id F
 stored_sales AS (SELECT order_id FROM facts),
 {_DROP_SALES}
 SELECT order_id, date_id, time_id, product_id, customer_id, quantity_ordered, total_sale FROM drop_sales"""
+
+DAILY_STORE_REVENUE_SQL = with_star(
+    """SELECT store_id, date, CAST(sum(total_sale) AS DECIMAL(20,2)) AS revenue, count(*) AS sales
+    FROM facts GROUP BY 1, 2"""
+)

@@ -51,7 +51,7 @@ def load_drop(wh: Warehouse, lines: DataFrame, batch: int, dialect: str = "plain
     * dates and times of the new sales are appended before the sales.
 
     Rejected lines and transactions that do not become sales are written to
-    the ``rejected_lines`` and ``transaction_rejects`` quarantine tables of
+    the ``rejected_lines`` and ``drop_transaction_rejects`` quarantine tables of
     the same batch.  Returns rows written per star table and the number of
     zero-priced sales.
     """
@@ -121,6 +121,6 @@ def load_drop(wh: Warehouse, lines: DataFrame, batch: int, dialect: str = "plain
     tx_rejects = classified.join(new_sales.select("_pos"), "_pos", "left_anti").select(
         "file_name", "line_no", "order_id", F.coalesce("reason", F.lit("duplicate_order")).alias("reason")
     )
-    wh.write_batch("transaction_rejects", tx_rejects, batch)
+    wh.write_batch("drop_transaction_rejects", tx_rejects, batch)
     wh.write_batch("rejected_lines", landing.rejected_lines(lines, dialect, dates, "plain"), batch)
     return counts

@@ -53,6 +53,32 @@ SCHEMAS: dict[str, T.StructType] = {
         ("order_id", _L), ("product_id", _L), ("date_id", _I), ("time_id", _I), ("customer_id", _L),
         ("quantity_ordered", _I), ("total_sale", _MONEY),
     ),
+    # Quarantine tables.
+    "rejected_lines": _schema(
+        ("file_name", _S), ("line_no", _L), ("kind", _S), ("line", _S), ("reason", _S),
+    ),
+    "drop_transaction_rejects": _schema(("file_name", _S), ("line_no", _L), ("order_id", _L), ("reason", _S)),
+    "transaction_rejects": _schema(("line_seq", _L), ("order_id", _L), ("reason", _S)),
+    "transaction_csv_rejects": _schema(
+        ("file_name", _S), ("line_no", _L), ("kind", _S), ("line", _S), ("reason", _S),
+    ),
+    # Parsed transaction lines of streamed CSV files.
+    "transactions": _schema(
+        ("file_name", _S), ("line_no", _L), ("order_id", _L), ("order_date", T.TimestampNTZType()),
+        ("product_id", _L), ("quantity_ordered", _I), ("customer_id", _L), ("time_id", _I),
+    ),
+    # Per-batch changes of the aggregates kept current by the sales stream.
+    "store_quarter_delta": _schema(("store_name", _S), ("quarter", _I), ("total_sales", T.DecimalType(20, 2))),
+    "store_day_delta": _schema(
+        ("store_id", _L), ("date", T.DateType()), ("revenue", T.DecimalType(20, 2)), ("sales", _L),
+    ),
+    "product_day_delta": _schema(
+        ("product_id", _L), ("date", T.DateType()), ("daily_sales", T.DecimalType(20, 2)), ("filled", _L),
+    ),
+    "spike_labels": _schema(
+        ("product_id", _L), ("product_name", _S), ("date", T.DateType()), ("daily_sales", T.DecimalType(20, 2)),
+        ("daily_avg_sales", T.DoubleType()), ("status", _S),
+    ),
 }
 
 KEYS: dict[str, list[str]] = {
@@ -107,18 +133,19 @@ class Warehouse:
 
     # -- reads ------------------------------------------------------------
     def table(self, name: str, schema: T.StructType | None = None, exclude_batch: int | None = None,
-              only_batch: int | None = None) -> DataFrame:
-        """A stored table without its batch column; empty if never written."""
+              only_batch: int | None = None, with_batch: bool = False) -> DataFrame:
+        """A stored table, without its batch column unless ``with_batch``;
+        empty if never written."""
         schema = schema or SCHEMAS[name]
-        if not self.batches(name):
-            return self.spark.createDataFrame([], schema)
         full = T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType())])
+        if not self.batches(name):
+            return self.spark.createDataFrame([], full if with_batch else schema)
         df = self.spark.read.schema(full).parquet(self.path(name))
         if exclude_batch is not None:
             df = df.where(F.col(BATCH) != exclude_batch)
         if only_batch is not None:
             df = df.where(F.col(BATCH) == only_batch)
-        return df.select(*schema.fieldNames())
+        return df if with_batch else df.select(*schema.fieldNames())
 
     # -- writes -----------------------------------------------------------
     def write_batch(self, name: str, df: DataFrame, batch: int) -> None:
