@@ -6,7 +6,7 @@ sums are cast to ``DECIMAL(20,2)`` and ratios are computed from exact sums
 cast to double, as the Spark reports do.
 """
 
-from tillstar.operators.duckdb_sql import STAR_CTES, with_star
+from tillstar.operators.duckdb_sql import PRODUCT_AFFINITY_SQL, STAR_CTES, with_star
 from tillstar.sources.duckdb_sql import DROP_CTES
 
 _GROWTH = "CASE WHEN prev IS NOT NULL AND prev <> 0 THEN CAST(cur - prev AS DOUBLE) / CAST(prev AS DOUBLE) * 100 END"
@@ -195,3 +195,35 @@ DAILY_STORE_REVENUE_SQL = with_star(
     """SELECT store_id, date, CAST(sum(total_sale) AS DECIMAL(20,2)) AS revenue, count(*) AS sales
     FROM facts GROUP BY 1, 2"""
 )
+
+EXPORT_REPORT_TSV_SQL = with_star(
+    """, q AS (
+      SELECT store_name, CAST(quarter(date) AS INTEGER) AS quarter, CAST(sum(total_sale) AS DECIMAL(20,2)) AS t
+      FROM facts GROUP BY 1, 2
+    )
+    SELECT CAST(1 AS BIGINT) AS line_no, 'store_name' || chr(9) || 'quarter' || chr(9) || 'total_sales' AS line
+    UNION ALL
+    SELECT 1 + row_number() OVER (ORDER BY store_name, quarter),
+           coalesce(store_name, 'null') || chr(9) || CAST(quarter AS VARCHAR) || chr(9)
+             || coalesce(CAST(t AS VARCHAR), 'null')
+    FROM q"""
+)
+
+# Rows of each report, in the order the report run executes them.
+RUN_REPORTS_ORDER = (
+    ("top_products_day_type", TOP_PRODUCTS_DAY_TYPE_SQL),
+    ("store_quarterly_growth", STORE_QUARTERLY_GROWTH_SQL),
+    ("supplier_contribution", SUPPLIER_CONTRIBUTION_SQL),
+    ("seasonal_sales", SEASONAL_SALES_SQL),
+    ("monthly_volatility", MONTHLY_VOLATILITY_SQL),
+    ("product_affinity", PRODUCT_AFFINITY_SQL),
+    ("revenue_rollup", REVENUE_ROLLUP_SQL),
+    ("half_year_sales", HALF_YEAR_SALES_SQL),
+    ("revenue_spikes", REVENUE_SPIKES_SQL),
+    ("store_quarterly_sales", STORE_QUARTERLY_SALES_SQL),
+)
+
+RUN_REPORTS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS report, CAST(count(*) AS BIGINT) AS rows, 'ok' AS status FROM ({sql})"
+    for name, sql in RUN_REPORTS_ORDER
+)

@@ -256,3 +256,23 @@ def incremental_sales_load(spark: SparkSession, source_dir: str) -> DataFrame:
     load_star(wh, _star(spark, source_dir), batch=0)
     load_drop(wh, _landing(spark, source_dir), batch=1)
     return wh.table("sales", only_batch=1)
+
+
+# -- export and the report run -------------------------------------------------
+
+def export_report_tsv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The quarterly store report written as a tab-separated file and read back."""
+    from tillstar.sources.export import export_tsv, read_tsv_lines
+
+    path = work_dir(spark, "export") + "/store_quarterly_sales"
+    export_tsv(reports.store_quarterly_sales(_star(spark, source_dir).enriched), path)
+    return read_tsv_lines(spark, path)
+
+
+def run_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All ten reports run in turn, each exported to its own folder."""
+    from tillstar.plans.run_reports import report_plans
+    from tillstar.plans.run_reports import run_reports as run_all
+
+    plans = report_plans(_star(spark, source_dir), _star(spark, source_dir, grain="line"))
+    return run_all(spark, plans, work_dir(spark, "reports"))

@@ -193,7 +193,7 @@ def product_daily_average(daily: DataFrame) -> DataFrame:
     """
     return daily.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("days"),
-        F.sum("daily_sales").alias("total"),
+        _money(F.sum("daily_sales")).alias("total"),
         (F.sum("daily_sales").cast("double") / F.count("daily_sales")).alias("daily_avg_sales"),
     )
 
