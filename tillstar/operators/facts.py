@@ -41,7 +41,7 @@ def classify_lines(lines: DataFrame, products: DataFrame, customers: DataFrame)
     ``problem`` is NULL for a line that qualifies as a sale candidate, else
     ``missing_field``, ``unknown_product`` or ``unknown_customer``.
     """
-    distinct = distinct_by(lines, "line_seq")
+    distinct = distinct_by(lines.select("line_seq", *REQUIRED_FIELDS), "line_seq")
     product_side = products.select("product_id", *PRODUCT_ATTRIBUTES, F.lit(True).alias("_known_product"))
     customer_side = customers.select("customer_id", F.lit(True).alias("_known_customer"))
     missing = F.lit(False)

@@ -258,6 +258,10 @@ def create_store_quarterly_view(spark: SparkSession, sales_view: str, products_v
     return spark.table(name).orderBy("store_name", "quarter")
 
 
+REPORT_NAMES = ("supplier_contribution", "seasonal_sales", "half_year_sales", "store_quarterly_sales",
+                "revenue_rollup")
+
+
 def report_reconciliation(sales: DataFrame) -> DataFrame:
     """Check that the additive reports add up to the fact table's revenue.
 
@@ -284,10 +288,18 @@ def report_reconciliation(sales: DataFrame) -> DataFrame:
     reports = parts[0]
     for p in parts[1:]:
         reports = reports.unionByName(p)
-    # The fact total is a single row, so it is broadcast to the five report
-    # rows through a constant key.
-    fact_total = sales.agg(F.sum("total_sale").cast(money).alias("fact_total")).withColumn("_one", F.lit(1))
-    return reports.withColumn("_one", F.lit(1)).join(F.broadcast(fact_total), "_one").select(
+    fact_total = sales.agg(F.sum("total_sale").cast(money).alias("report_total")).select(
+        F.lit("_facts").alias("report"), "report_total"
+    )
+    # One global aggregate turns the six one-row totals into columns, and
+    # ``stack`` turns them back into one row per report: no join is needed.
+    names = list(REPORT_NAMES)
+    totals = reports.unionByName(fact_total).agg(
+        *[F.max(F.when(F.col("report") == n, F.col("report_total"))).alias(n) for n in names],
+        F.max(F.when(F.col("report") == "_facts", F.col("report_total"))).alias("_facts"),
+    )
+    stacked = ", ".join(f"'{n}', `{n}`" for n in names)
+    return totals.selectExpr(f"stack({len(names)}, {stacked}) AS (report, report_total)", "_facts AS fact_total").select(
         "report",
         "report_total",
         "fact_total",
