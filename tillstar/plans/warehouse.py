@@ -7,11 +7,10 @@ stored: loading the same input twice adds nothing.
 
 Each write is tagged with a *load batch* number, the table's partition
 column.  A load batch overwrites only its own partition and compares keys
-against the other partitions, so a batch that is replayed after a failure
-(for example a streaming micro-batch) rewrites exactly the same rows instead
-of adding copies.  Rows to append are fixed with a reliable checkpoint before
-they are written, so the key comparison is never re-evaluated against the
-table's own new files.
+against the other partitions only, so a batch that is replayed after a
+failure (for example a streaming micro-batch) rewrites exactly the same rows
+instead of adding copies, and re-evaluating a comparison after its own write
+gives the same answer.
 """
 
 from __future__ import annotations
@@ -169,11 +168,8 @@ class Warehouse:
         schema = schema or SCHEMAS[name]
         existing = self.table(name, schema=schema, exclude_batch=batch).select(*keys)
         new = df.select(*schema.fieldNames()).join(existing, keys, "left_anti")
-        new = new.checkpoint(eager=True)
-        n = new.count()
-        if n:
-            self.write_batch(name, new, batch)
-        return n
+        self.write_batch(name, new, batch)
+        return self.table(name, schema=schema, only_batch=batch).count()
 
     def register(self, prefix: str = "") -> None:
         """Register the star tables as temporary views (``prefix`` + name)."""
