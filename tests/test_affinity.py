@@ -62,3 +62,11 @@ def test_named_frequencies_and_top_k(spark):
     top = [tuple(r) for r in affinity.product_affinity(lines, products, k=5).collect()]
     want = sorted(brute_force_names().items(), key=lambda kv: (-kv[1], kv[0][0], kv[0][1]))[:5]
     assert top == [(a, b, n) for (a, b), n in want]
+
+
+def test_large_basket_method_is_exact(spark):
+    lines, products = frames(spark)
+    want = [tuple(r) for r in affinity.product_affinity(lines, products, k=5).collect()]
+    for probe in (1, 3, 64):
+        got = [tuple(r) for r in affinity.product_affinity_large_baskets(lines, products, k=5, probe=probe).collect()]
+        assert got == want

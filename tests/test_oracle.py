@@ -37,6 +37,7 @@ CASES = {
                               "string string bigint"),
     "order_pair_counts": (jobs.order_pair_counts, star_sql.ORDER_PAIR_COUNTS_SQL, "bigint bigint bigint"),
     "product_affinity": (jobs.product_affinity, star_sql.PRODUCT_AFFINITY_SQL, "string string bigint"),
+    "product_affinity_approx": (jobs.product_affinity_approx, star_sql.PRODUCT_AFFINITY_SQL, "string string bigint"),
     "top_products_day_type": (jobs.top_products_day_type, report_sql.TOP_PRODUCTS_DAY_TYPE_SQL,
                               f"string int string {SUM}"),
     "top_products_day_type_by_year": (jobs.top_products_day_type_by_year,

@@ -60,3 +60,71 @@ def product_affinity(basket_lines: DataFrame, products: DataFrame, k: int = 5) -
     orientations listed, ties broken by the names."""
     freq = named_pair_frequencies(order_pair_counts(basket_lines), products)
     return freq.orderBy(F.col("frequency").desc(), "product_1", "product_2").limit(k)
+
+
+def _name_counts(basket_lines: DataFrame, products: DataFrame) -> DataFrame:
+    """``(order_id, product_name, m)``: how many distinct ids of a name an
+    order holds."""
+    lines = basket_lines.select("order_id", "product_id").where(
+        F.col("order_id").isNotNull() & F.col("product_id").isNotNull()
+    ).distinct()
+    return (
+        lines.join(products.select("product_id", "product_name"), "product_id")
+        .groupBy("order_id", "product_name")
+        .agg(F.count(F.lit(1)).alias("m"))
+    )
+
+
+def _name_pair_frequencies(counts: DataFrame) -> DataFrame:
+    """Ordered name pairs and their frequencies from per-order name counts:
+    ``m1 * m2`` for two names, ``m * (m - 1)`` for ids sharing one name."""
+    a = counts.select("order_id", F.col("product_name").alias("product_1"), F.col("m").alias("m1"))
+    b = counts.select("order_id", F.col("product_name").alias("product_2"), F.col("m").alias("m2"))
+    weight = F.when(
+        F.col("product_1") == F.col("product_2"), F.col("m1") * (F.col("m1") - 1)
+    ).otherwise(F.col("m1") * F.col("m2"))
+    return (
+        a.join(b, "order_id")
+        .select("product_1", "product_2", weight.alias("w"))
+        .where(F.col("w") > 0)
+        .groupBy("product_1", "product_2")
+        .agg(F.sum("w").alias("frequency"))
+    )
+
+
+def product_affinity_large_baskets(basket_lines: DataFrame, products: DataFrame, k: int = 5,
+                                   probe: int = 64) -> DataFrame:
+    """The ``k`` most frequent product-name pairs, built for large baskets.
+
+    Two savings over :func:`product_affinity`, both exact:
+
+    * an order is reduced to its distinct names with multiplicities before
+      pairing, so it yields one pair per two names present instead of one
+      per two products;
+    * names that cannot reach the top ``k`` are left out of the pairing.
+      ``bound(n) = sum over orders of m(n) * (basket size - 1)`` caps every
+      pair frequency of name ``n``.  The exact frequencies among the
+      ``probe`` names with the largest bounds give a floor ``L`` for the
+      ``k``-th largest frequency, and only names with ``bound >= L`` are
+      paired.
+
+    The floor is one number brought to the driver.  Returned frequencies
+    are exact.
+    """
+    # Fixed once with a reliable checkpoint: the counts feed three plans.
+    counts = _name_counts(basket_lines, products).checkpoint(eager=True)
+    sizes = counts.groupBy("order_id").agg(F.sum("m").alias("size"))
+    bounds = (
+        counts.join(sizes, "order_id")
+        .groupBy("product_name")
+        .agg(F.sum(F.col("m") * (F.col("size") - 1)).alias("bound"))
+    )
+    probe_names = bounds.orderBy(F.col("bound").desc(), "product_name").limit(probe).select("product_name")
+    probe_freq = _name_pair_frequencies(counts.join(probe_names, "product_name", "left_semi"))
+    kth = probe_freq.orderBy(F.col("frequency").desc()).limit(k).agg(
+        F.count(F.lit(1)).alias("n"), F.min("frequency").alias("floor")
+    ).first()
+    floor = kth["floor"] if kth["n"] >= k else 0
+    candidates = bounds.where(F.col("bound") >= floor).select("product_name")
+    freq = _name_pair_frequencies(counts.join(candidates, "product_name", "left_semi"))
+    return freq.orderBy(F.col("frequency").desc(), "product_1", "product_2").limit(k)

@@ -276,3 +276,10 @@ def run_reports(spark: SparkSession, source_dir: str) -> DataFrame:
 
     plans = report_plans(_star(spark, source_dir), _star(spark, source_dir, grain="line"))
     return run_all(spark, plans, work_dir(spark, "reports"))
+
+
+def product_affinity_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top five product-name pairs for large baskets (name-level pairing with
+    pruning; the frequencies returned are exact)."""
+    star = _star(spark, source_dir, grain="line")
+    return affinity.product_affinity_large_baskets(star.sales, star.products)
