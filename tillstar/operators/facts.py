@@ -35,13 +35,15 @@ GRAIN_KEYS = {"order": ["order_id"], "line": ["order_id", "product_id"]}
 REJECT_REASONS = ("missing_field", "unknown_product", "unknown_customer", "duplicate_order")
 
 
-def classify_lines(lines: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
-    """Distinct till lines with product attributes and the first problem found.
+def classify_lines(lines: DataFrame, products: DataFrame, customers: DataFrame, distinct: bool = True) -> DataFrame:
+    """Till lines with product attributes and the first problem found.
 
     ``problem`` is NULL for a line that qualifies as a sale candidate, else
-    ``missing_field``, ``unknown_product`` or ``unknown_customer``.
+    ``missing_field``, ``unknown_product`` or ``unknown_customer``.  With
+    ``distinct`` exact copies of a line are collapsed first.
     """
-    distinct = distinct_by(lines.select("line_seq", *REQUIRED_FIELDS), "line_seq")
+    needed = lines.select("line_seq", *REQUIRED_FIELDS)
+    distinct = distinct_by(needed, "line_seq") if distinct else needed
     product_side = products.select("product_id", *PRODUCT_ATTRIBUTES, F.lit(True).alias("_known_product"))
     customer_side = customers.select("customer_id", F.lit(True).alias("_known_customer"))
     missing = F.lit(False)
@@ -75,8 +77,17 @@ class SalesLoad:
 
     @cached_property
     def chosen(self) -> DataFrame:
-        """Qualifying lines that become sales, with keys, totals and attributes."""
-        qualifying = self.classified.where(F.col("problem").isNull()).drop("problem")
+        """Qualifying lines that become sales, with keys, totals and attributes.
+
+        Exact copies of a line need no collapsing here: they are equal, so
+        the first line per key is the same with or without them, and the
+        feed is shuffled once less.
+        """
+        qualifying = (
+            classify_lines(self.lines, self.products, self.customers, distinct=False)
+            .where(F.col("problem").isNull())
+            .drop("problem")
+        )
         first = first_per_key(qualifying, GRAIN_KEYS[self.grain], "line_seq")
         ts = F.col("order_ts")
         return first.select(

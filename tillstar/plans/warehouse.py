@@ -66,13 +66,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ("file_name", _S), ("line_no", _L), ("order_id", _L), ("order_date", T.TimestampNTZType()),
         ("product_id", _L), ("quantity_ordered", _I), ("customer_id", _L), ("time_id", _I),
     ),
-    # Per-batch changes of the aggregates kept current by the sales stream.
-    "store_quarter_delta": _schema(("store_name", _S), ("quarter", _I), ("total_sales", T.DecimalType(20, 2))),
-    "store_day_delta": _schema(
-        ("store_id", _L), ("date", T.DateType()), ("revenue", T.DecimalType(20, 2)), ("sales", _L),
-    ),
+    # What each micro-batch of the sales stream adds per product and day.
     "product_day_delta": _schema(
-        ("product_id", _L), ("date", T.DateType()), ("daily_sales", T.DecimalType(20, 2)), ("filled", _L),
+        ("product_id", _L), ("store_id", _L), ("store_name", _S), ("date", T.DateType()),
+        ("daily_sales", T.DecimalType(20, 2)), ("sales", _L), ("filled", _L),
     ),
     "spike_labels": _schema(
         ("product_id", _L), ("product_name", _S), ("date", T.DateType()), ("daily_sales", T.DecimalType(20, 2)),

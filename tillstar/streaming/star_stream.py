@@ -13,10 +13,10 @@ checkpoint.  Every micro-batch then runs the batch loader on its lines:
   watermark);
 * dates and times are appended before sales; lines that do not become sales
   go to the ``transaction_rejects`` quarantine table;
-* the changes the micro-batch makes to three aggregates are stored as its
-  partition of ``store_quarter_delta``, ``store_day_delta`` and
-  ``product_day_delta``; the current aggregates are sums over these deltas.
-  Spike labels are recomputed only for the products the micro-batch touched.
+* what the micro-batch adds per product and day is stored as its partition
+  of ``product_day_delta``; the quarterly and daily store revenue are sums
+  over these deltas, and spike labels are recomputed only for the products
+  the micro-batch touched.
 
 Every write replaces the micro-batch's own partition and compares keys only
 with other partitions, so a micro-batch replayed after a failure writes the
@@ -79,24 +79,14 @@ CURRENT_STORE_QUARTERS = "store_quarterly_sales_current"
 
 
 def _write_deltas(wh: Warehouse, new_sales: DataFrame, batch: int) -> None:
-    wh.write_batch(
-        "store_quarter_delta",
-        new_sales.groupBy("store_name", F.quarter("date").alias("quarter")).agg(
-            F.sum("total_sale").cast(MONEY_SUM).alias("total_sales")
-        ),
-        batch,
-    )
-    wh.write_batch(
-        "store_day_delta",
-        new_sales.groupBy("store_id", "date").agg(
-            F.sum("total_sale").cast(MONEY_SUM).alias("revenue"), F.count(F.lit(1)).alias("sales")
-        ),
-        batch,
-    )
+    """Store what the micro-batch adds per product and day; the store
+    aggregates and spike labels are all sums over these rows."""
     wh.write_batch(
         "product_day_delta",
-        new_sales.groupBy("product_id", "date").agg(
-            F.sum("total_sale").cast(MONEY_SUM).alias("daily_sales"), F.count("total_sale").alias("filled")
+        new_sales.groupBy("product_id", "store_id", "store_name", "date").agg(
+            F.sum("total_sale").cast(MONEY_SUM).alias("daily_sales"),
+            F.count(F.lit(1)).alias("sales"),
+            F.count("total_sale").alias("filled"),
         ),
         batch,
     )
@@ -154,9 +144,9 @@ def start_star_stream(spark: SparkSession, lines_path: str, wh: Warehouse, check
 def store_quarterly_sales(wh: Warehouse) -> DataFrame:
     """Revenue per store name and quarter over everything streamed so far."""
     return (
-        wh.table("store_quarter_delta")
-        .groupBy("store_name", "quarter")
-        .agg(F.sum("total_sales").cast(MONEY_SUM).alias("total_sales"))
+        wh.table("product_day_delta")
+        .groupBy("store_name", F.quarter("date").alias("quarter"))
+        .agg(F.sum("daily_sales").cast(MONEY_SUM).alias("total_sales"))
         .orderBy("store_name", "quarter")
     )
 
@@ -165,9 +155,9 @@ def daily_store_revenue(wh: Warehouse) -> DataFrame:
     """Revenue and number of sales per store and order date; late lines
     update the day of their order, however late they arrive."""
     return (
-        wh.table("store_day_delta")
+        wh.table("product_day_delta")
         .groupBy("store_id", "date")
-        .agg(F.sum("revenue").cast(MONEY_SUM).alias("revenue"), F.sum("sales").alias("sales"))
+        .agg(F.sum("daily_sales").cast(MONEY_SUM).alias("revenue"), F.sum("sales").alias("sales"))
     )
 
 
