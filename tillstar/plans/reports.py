@@ -30,6 +30,18 @@ def _money(col: F.Column) -> F.Column:
     return col.cast(MONEY_SUM)
 
 
+def in_year(sales: DataFrame, year: int) -> DataFrame:
+    """Sales dated in ``year``.
+
+    The test is also stated as a ``date_id`` range, which a stored sales
+    table can answer from Parquet row-group statistics (its batches are
+    written sorted by ``date_id``).
+    """
+    return sales.where(
+        F.col("date_id").between(year * 10000 + 101, year * 10000 + 1231) & (F.year("date") == year)
+    )
+
+
 def _ranked_cells(sales: DataFrame) -> DataFrame:
     return sales.groupBy(
         "product_name",
@@ -44,7 +56,7 @@ def top_products_day_type(sales: DataFrame, year: int = 2019, k: int = 5) -> Dat
     Ranked overall (not per month), NULL revenue last, ties by product name,
     month and day type.
     """
-    cells = _ranked_cells(sales.where(F.year("date") == year))
+    cells = _ranked_cells(in_year(sales, year))
     return cells.orderBy(
         F.col("total_revenue").desc_nulls_last(), "product_name", "month", "day_type"
     ).limit(k)
@@ -95,7 +107,7 @@ def store_quarterly_growth(sales: DataFrame, year: int = 2019) -> DataFrame:
     """Each store's quarterly revenue in ``year`` and its growth in percent
     over the previous quarter that had sales (the year filter comes first,
     so the first quarter present has no previous)."""
-    return _quarterly_growth(sales.where(F.year("date") == year), by_year=False)
+    return _quarterly_growth(in_year(sales, year), by_year=False)
 
 
 def store_quarterly_growth_by_year(sales: DataFrame) -> DataFrame:
@@ -118,7 +130,7 @@ def seasonal_sales(sales: DataFrame, year: int | None = None) -> DataFrame:
     """Revenue per product name and season, all years pooled unless a
     ``year`` is given; ordered by name, then Spring to Winter."""
     if year is not None:
-        sales = sales.where(F.year("date") == year)
+        sales = in_year(sales, year)
     return (
         sales.groupBy("product_name", calendar.season(F.month("date")).alias("season"))
         .agg(_revenue().alias("total_sales"))

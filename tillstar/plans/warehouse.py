@@ -88,6 +88,9 @@ KEYS: dict[str, list[str]] = {
 
 STAR_TABLES = ("customers", "products", "dates", "times", "sales")
 
+# Columns each file of a table is sorted by when written.
+CLUSTER_BY: dict[str, list[str]] = {"sales": ["date_id"], "sales_lines": ["date_id"]}
+
 
 class Warehouse:
     """Parquet tables below ``root``, appended idempotently by load batch."""
@@ -145,7 +148,14 @@ class Warehouse:
 
     # -- writes -----------------------------------------------------------
     def write_batch(self, name: str, df: DataFrame, batch: int) -> None:
-        """Replace the rows of one load batch of a table with ``df``."""
+        """Replace the rows of one load batch of a table with ``df``.
+
+        Tables with a clustering column (``date_id`` for sales) are sorted by
+        it within each file, so Parquet statistics let date filters skip
+        row groups.
+        """
+        if name in CLUSTER_BY:
+            df = df.sortWithinPartitions(*CLUSTER_BY[name])
         (
             df.withColumn(BATCH, F.lit(batch).cast("bigint"))
             .write.mode("overwrite")
@@ -155,18 +165,18 @@ class Warehouse:
         )
 
     def append_new(self, name: str, df: DataFrame, batch: int, keys: Sequence[str] | None = None,
-                   schema: T.StructType | None = None) -> int:
+                   schema: T.StructType | None = None, count: bool = True) -> int | None:
         """Append the rows of ``df`` whose key is not stored by another batch.
 
-        Returns the number of rows written.  ``df`` must hold at most one row
-        per key.
+        Returns the number of rows written (``None`` without ``count``).
+        ``df`` must hold at most one row per key.
         """
         keys = list(keys or KEYS[name])
         schema = schema or SCHEMAS[name]
         existing = self.table(name, schema=schema, exclude_batch=batch).select(*keys)
         new = df.select(*schema.fieldNames()).join(existing, keys, "left_anti")
         self.write_batch(name, new, batch)
-        return self.table(name, schema=schema, only_batch=batch).count()
+        return self.table(name, schema=schema, only_batch=batch).count() if count else None
 
     def register(self, prefix: str = "") -> None:
         """Register the star tables as temporary views (``prefix`` + name)."""

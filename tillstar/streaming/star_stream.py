@@ -45,7 +45,7 @@ def till_line_stream(spark: SparkSession, path: str, files_per_trigger: int | No
     return reader.parquet(path).dropDuplicates(["line_seq"])
 
 
-def load_micro_batch(wh: Warehouse, lines: DataFrame, batch: int) -> dict[str, int]:
+def load_micro_batch(wh: Warehouse, lines: DataFrame, batch: int) -> None:
     """Load one micro-batch of distinct till lines into the warehouse."""
     products = wh.table("products")
     customers = wh.table("customers")
@@ -58,12 +58,9 @@ def load_micro_batch(wh: Warehouse, lines: DataFrame, batch: int) -> dict[str, i
         .select(*ORDER_FACT_COLUMNS, "line_seq", "date", "store_id", "store_name")
         .checkpoint(eager=True)
     )
-    counts = {
-        "dates": wh.append_new("dates", dimensions.date_dimension(new_sales), batch),
-        "times": wh.append_new("times", dimensions.time_dimension(new_sales), batch),
-    }
+    wh.append_new("dates", dimensions.date_dimension(new_sales), batch, count=False)
+    wh.append_new("times", dimensions.time_dimension(new_sales), batch, count=False)
     wh.write_batch("sales", new_sales.select(*ORDER_FACT_COLUMNS), batch)
-    counts["sales"] = new_sales.count()
     rejects = load.classified.join(new_sales.select("line_seq"), "line_seq", "left_anti").select(
         "line_seq", "order_id", F.coalesce("problem", F.lit("duplicate_order")).alias("reason")
     )
@@ -71,7 +68,6 @@ def load_micro_batch(wh: Warehouse, lines: DataFrame, batch: int) -> dict[str, i
     _write_deltas(wh, new_sales, batch)
     _relabel_spikes(wh, products, batch)
     store_quarterly_sales(wh).write.mode("overwrite").parquet(wh.path(CURRENT_STORE_QUARTERS))
-    return counts
 
 
 # Result table holding the quarterly store revenue as of the last micro-batch.
