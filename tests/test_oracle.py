@@ -80,6 +80,9 @@ CASES = {
     "csv_file_accounting": (jobs.csv_file_accounting, drop_sql.CSV_FILE_ACCOUNTING_SQL,
                             "string string bigint bigint bigint bigint"),
     "etl_load_star": (jobs.etl_load_star, report_sql.ETL_LOAD_STAR_SQL, "string bigint"),
+    "etl_load_star_quoted": (jobs.etl_load_star_quoted, report_sql.ETL_LOAD_STAR_QUOTED_SQL, "string bigint"),
+    "ingest_product_csv_quoted": (jobs.ingest_product_csv_quoted, drop_sql.INGEST_PRODUCT_CSV_QUOTED_SQL,
+                                  f"string bigint bigint string {MONEY} bigint string bigint string"),
     "incremental_sales_load": (jobs.incremental_sales_load, report_sql.INCREMENTAL_SALES_LOAD_SQL,
                                f"bigint int int bigint bigint int {MONEY}"),
     "export_report_tsv": (jobs.export_report_tsv, report_sql.EXPORT_REPORT_TSV_SQL, "bigint string"),
@@ -97,3 +100,12 @@ def test_job_matches_duckdb(spark, data_root, sample, name):
     assert df.columns == cols
     assert [f.dataType.simpleString() for f in df.schema.fields] == types.split()
     assert_same_rows([tuple(r) for r in df.collect()], want)
+
+
+@pytest.mark.parametrize("name", ["ingest_product_csv_quoted", "etl_load_star_quoted", "rejected_csv_lines"])
+def test_quoted_lines_of_the_larger_sample(spark, data_root, name):
+    """The larger sample holds quoted names with commas."""
+    job, sql, _ = CASES[name]
+    sf_dir = f"{data_root}/sf0.1"
+    _, want = duckdb_rows(sf_dir, sql)
+    assert_same_rows([tuple(r) for r in job(spark, sf_dir).collect()], want)

@@ -69,3 +69,30 @@ def test_strict_dates(spark):
     assert apply(spark, values, P.parse_timestamp_strict) == [
         dt.datetime(2019, 3, 1, 10), None, None, None, None, None, None, dt.datetime(2020, 2, 29)
     ]
+
+
+def _encode(field: str, quote: bool) -> str:
+    if quote or field.startswith('"') or "," in field:
+        return '"' + field.replace('"', '""') + '"'
+    return field
+
+
+def test_quoted_split_round_trip(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    text = st.text(alphabet=st.sampled_from(list('ab ,"é$1')), max_size=6)
+    line = st.lists(st.tuples(text, st.booleans()), min_size=1, max_size=6)
+
+    @settings(max_examples=15, deadline=None)
+    @given(st.lists(line, min_size=1, max_size=20))
+    def check(lines):
+        encoded = [",".join(_encode(f, q) for f, q in fields) for fields in lines]
+        got = apply(spark, encoded, P.split_quoted)
+        for fields, out in zip(lines, got):
+            want = [f for f, _ in fields]
+            while want and want[-1] == "":
+                want.pop()
+            assert out == want
+
+    check()

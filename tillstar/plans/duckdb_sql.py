@@ -7,7 +7,7 @@ cast to double, as the Spark reports do.
 """
 
 from tillstar.operators.duckdb_sql import PRODUCT_AFFINITY_SQL, STAR_CTES, with_star
-from tillstar.sources.duckdb_sql import DROP_CTES
+from tillstar.sources.duckdb_sql import DROP_CTES, drop_ctes
 
 _GROWTH = "CASE WHEN prev IS NOT NULL AND prev <> 0 THEN CAST(cur - prev AS DOUBLE) / CAST(prev AS DOUBLE) * 100 END"
 
@@ -173,7 +173,8 @@ _DROP_SALES = """drop_sales AS (
   QUALIFY row_number() OVER (PARTITION BY t.order_id ORDER BY t.file_name, t.line_no) = 1
 )"""
 
-ETL_LOAD_STAR_SQL = f"""WITH {DROP_CTES},
+def _etl_counts(dialect: str) -> str:
+    return f"""WITH {drop_ctes(dialect)},
 stored_customers AS (SELECT customer_id FROM first_drop_customers),
 stored_products AS (SELECT product_id FROM first_drop_products),
 stored_sales AS (SELECT CAST(NULL AS BIGINT) AS order_id WHERE false),
@@ -184,6 +185,10 @@ UNION ALL SELECT 'dates', count(DISTINCT date_id) FROM drop_sales
 UNION ALL SELECT 'times', count(DISTINCT time_id) FROM drop_sales
 UNION ALL SELECT 'sales', count(*) FROM drop_sales"""
 
+
+ETL_LOAD_STAR_SQL = _etl_counts("plain")
+ETL_LOAD_STAR_QUOTED_SQL = _etl_counts("quoted")
+
 INCREMENTAL_SALES_LOAD_SQL = f"""WITH {STAR_CTES}, {DROP_CTES},
 stored_customers AS (SELECT customer_id FROM customer_dim UNION SELECT customer_id FROM first_drop_customers),
 stored_products AS (SELECT product_id FROM product_dim UNION SELECT product_id FROM first_drop_products),

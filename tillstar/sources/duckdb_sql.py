@@ -30,21 +30,39 @@ _SPLIT = """split_lines AS (
 )"""
 
 
+_QFIELD = '(?:"(?:[^"]|"")*"|[^",][^,]*|)'
+# Quoted dialect: a field starting with a double quote runs to its closing
+# quote ("" inside stands for one quote); trailing empty fields are dropped.
+_SPLIT_QUOTED = f"""split_quoted_lines AS (
+  SELECT file_name, line_no, line,
+    CASE WHEN regexp_full_match(line, '{_QFIELD}(?:,{_QFIELD})*') THEN
+      list_transform(regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^",][^,]*|)', 1),
+                     lambda x: CASE WHEN starts_with(x, '"') THEN replace(x[2:-2], '""', '"') ELSE x END)
+    END AS raw
+  FROM landing_lines WHERE line_no > 1
+), split_quoted AS (
+  SELECT file_name, line_no, line,
+         raw[1:len(raw) - coalesce(list_position(list_transform(list_reverse(raw), lambda x: x <> ''), true), len(raw) + 1)
+             + 1] AS f
+  FROM split_quoted_lines WHERE raw IS NOT NULL
+)"""
+
+
 def _f(i: int) -> str:
     return f"f[{i}]"
 
 
-def _customers() -> str:
+def _customers(source: str = "split_lines") -> str:
     return f"""SELECT file_name, line_no, {_INT.format(f=_f(1), t='BIGINT')} AS customer_id,
            {_f(2)} AS customer_name, {_f(3)} AS gender
-    FROM split_lines WHERE contains(file_name, '/customers_') AND len(f) = 3"""
+    FROM {source} WHERE contains(file_name, '/customers_') AND len(f) = 3"""
 
 
-def _products() -> str:
+def _products(source: str = "split_lines") -> str:
     return f"""SELECT file_name, line_no, {_INT.format(f=_f(1), t='BIGINT')} AS product_id, {_f(2)} AS product_name,
            {_PRICE.format(f=_f(3))} AS product_price, {_INT.format(f=_f(4), t='BIGINT')} AS supplier_id,
            {_f(5)} AS supplier_name, {_INT.format(f=_f(6), t='BIGINT')} AS store_id, {_f(7)} AS store_name
-    FROM split_lines WHERE contains(file_name, '/products_') AND len(f) = 7"""
+    FROM {source} WHERE contains(file_name, '/products_') AND len(f) = 7"""
 
 
 def _transactions(date_expr: str) -> str:
@@ -61,6 +79,7 @@ def _accepted(body: str) -> str:
 
 INGEST_CUSTOMER_CSV_SQL = f"WITH {_SPLIT} {_accepted(_customers())}"
 INGEST_PRODUCT_CSV_SQL = f"WITH {_SPLIT} {_accepted(_products())}"
+INGEST_PRODUCT_CSV_QUOTED_SQL = f"WITH {_SPLIT_QUOTED} {_accepted(_products('split_quoted'))}"
 INGEST_TRANSACTION_CSV_SQL = f"WITH {_SPLIT} {_accepted(_transactions(_LENIENT))}"
 INGEST_TRANSACTION_CSV_STRICT_SQL = f"WITH {_SPLIT} {_accepted(_transactions(_STRICT))}"
 
@@ -89,10 +108,14 @@ SELECT f.file_name, {_KIND.replace('file_name', 'f.file_name')} AS kind, f.data_
        coalesce(p.distinct_keys, 0) AS distinct_keys
 FROM files f LEFT JOIN parsed p ON f.file_name = p.file_name"""
 
-# Accepted records of each kind, as CTEs for statements that load the drop.
-DROP_CTES = f"""{_SPLIT},
-drop_customers AS ({_accepted(_customers())}),
-drop_products AS ({_accepted(_products())}),
+def drop_ctes(dialect: str = "plain") -> str:
+    """Accepted records of each kind as CTEs, for statements that load the
+    drop; master files are split in ``dialect``, transactions always plain."""
+    master = "split_lines" if dialect == "plain" else "split_quoted"
+    extra = f", {_SPLIT_QUOTED}" if dialect == "quoted" else ""
+    return f"""{_SPLIT}{extra},
+drop_customers AS ({_accepted(_customers(master))}),
+drop_products AS ({_accepted(_products(master))}),
 drop_transactions AS ({_accepted(_transactions(_LENIENT))}),
 first_drop_customers AS (
   SELECT * FROM drop_customers QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY file_name, line_no) = 1
@@ -100,3 +123,6 @@ first_drop_customers AS (
 first_drop_products AS (
   SELECT * FROM drop_products QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY file_name, line_no) = 1
 )"""
+
+
+DROP_CTES = drop_ctes("plain")
