@@ -1,8 +1,9 @@
 """Tab-separated export of report results.
 
-A report is small (it is an aggregate), so it is written as one text file:
-a header line with the column names, then one line per row in the report's
-display order, values joined by tabs and NULL printed as ``null``.  Values
+A report is normally small (it is an aggregate), so it is written as one
+text file: a header line with the column names, then one line per row in the
+report's display order, values joined by tabs and NULL printed as ``null``.
+Large results can be written as ordered part files instead.  Values
 are rendered by Spark's own casts to string: integers in plain digits,
 decimals in plain notation with their scale, dates as ``yyyy-MM-dd``.
 """
@@ -23,21 +24,24 @@ def to_tsv_lines(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     return df.select(*keep, F.concat_ws("\t", *cells).alias("line"))
 
 
-def export_tsv(df: DataFrame, path: str) -> None:
-    """Write ``df`` to ``path`` as a single tab-separated text file with a
-    header line, replacing any earlier output.
+def export_tsv(df: DataFrame, path: str, single_file: bool = True) -> None:
+    """Write ``df`` to ``path`` as tab-separated text with a header line,
+    replacing any earlier output.
 
     Rows keep the display order of a sorted ``df``: they are numbered right
-    after the sort (ids grow with the sorted partitions), then gathered into
-    one partition and sorted by that number behind the header.
+    after the sort (ids grow with the sorted partitions) and written sorted
+    by that number behind the header.  With ``single_file`` everything goes
+    to one file, which suits report-sized results.  Without it, the rows are
+    range-partitioned by their number into ordered part files (the header
+    opens the first), so a large result is written by many tasks.
     """
     spark = df.sparkSession
     header = spark.createDataFrame([(-1, "\t".join(df.columns))], "_pos long, line string")
     body = to_tsv_lines(df.withColumn("_pos", F.monotonically_increasing_id()), keep=["_pos"])
+    rows = header.unionByName(body)
+    rows = rows.repartition(1) if single_file else rows.repartitionByRange("_pos")
     (
-        header.unionByName(body)
-        .repartition(1)
-        .sortWithinPartitions("_pos")
+        rows.sortWithinPartitions("_pos")
         .select("line")
         .write.mode("overwrite")
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
