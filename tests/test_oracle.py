@@ -85,6 +85,11 @@ CASES = {
                                   f"string bigint bigint string {MONEY} bigint string bigint string"),
     "incremental_sales_load": (jobs.incremental_sales_load, report_sql.INCREMENTAL_SALES_LOAD_SQL,
                                f"bigint int int bigint bigint int {MONEY}"),
+    "basket_size_distribution": (jobs.basket_size_distribution, report_sql.BASKET_SIZE_DISTRIBUTION_SQL,
+                                 "bigint bigint bigint bigint"),
+    "arrival_delay_profile": (jobs.arrival_delay_profile, report_sql.ARRIVAL_DELAY_PROFILE_SQL, "string bigint int"),
+    "revenue_by_gender": (jobs.revenue_by_gender, report_sql.REVENUE_BY_GENDER_SQL,
+                          f"int string bigint bigint {SUM}"),
     "export_report_tsv": (jobs.export_report_tsv, report_sql.EXPORT_REPORT_TSV_SQL, "bigint string"),
     "run_reports": (jobs.run_reports, report_sql.RUN_REPORTS_SQL, "string bigint string"),
 }

@@ -232,3 +232,30 @@ RUN_REPORTS_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS report, CAST(count(*) AS BIGINT) AS rows, 'ok' AS status FROM ({sql})"
     for name, sql in RUN_REPORTS_ORDER
 )
+
+BASKET_SIZE_DISTRIBUTION_SQL = with_star(
+    """, k AS (SELECT order_id, count(*) AS basket_size FROM line_facts GROUP BY 1)
+    SELECT basket_size, count(*) AS orders, basket_size * count(*) AS lines,
+           CAST(count(*) * basket_size * (basket_size - 1) / 2 AS BIGINT) AS pairs
+    FROM k GROUP BY 1"""
+)
+
+ARRIVAL_DELAY_PROFILE_SQL = """
+WITH l AS (SELECT DISTINCT line_seq, order_ts, received_at FROM purchase_lines),
+d AS (SELECT order_ts, date_diff('day', CAST(order_ts AS DATE), CAST(CAST(received_at AS TIMESTAMP) AS DATE)) AS days
+      FROM l)
+SELECT CASE WHEN order_ts IS NULL THEN 'no_order_date' WHEN days < 0 THEN 'before_order'
+            WHEN days <= 0 THEN 'same_day' WHEN days <= 7 THEN '1_to_7_days' WHEN days <= 30 THEN '8_to_30_days'
+            WHEN days <= 120 THEN '31_to_120_days' ELSE 'over_120_days' END AS delay,
+       count(*) AS lines, CAST(max(days) AS INTEGER) AS max_days
+FROM d GROUP BY 1"""
+
+REVENUE_BY_GENDER_SQL = with_star(
+    """SELECT CAST(year(f.date) AS INTEGER) AS year,
+           CASE WHEN lower(trim(c.gender)) IN ('female', 'f') THEN 'Female'
+                WHEN lower(trim(c.gender)) IN ('male', 'm') THEN 'Male' ELSE 'Unknown' END AS gender_group,
+           count(DISTINCT f.customer_id) AS customers, count(*) AS sales,
+           CAST(sum(f.total_sale) AS DECIMAL(20,2)) AS revenue
+    FROM facts f JOIN customer_dim c ON f.customer_id = c.customer_id
+    GROUP BY 1, 2"""
+)

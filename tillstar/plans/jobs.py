@@ -283,3 +283,24 @@ def product_affinity_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     pruning; the frequencies returned are exact)."""
     star = _star(spark, source_dir, grain="line")
     return affinity.product_affinity_large_baskets(star.sales, star.products)
+
+
+# -- profiles -------------------------------------------------------------------
+
+def basket_size_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tillstar.plans import profiles
+
+    return profiles.basket_size_distribution(_star(spark, source_dir, grain="line").sales)
+
+
+def arrival_delay_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tillstar.plans import profiles
+
+    return profiles.arrival_delay_profile(Feeds(spark, source_dir).purchase_lines)
+
+
+def revenue_by_gender(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tillstar.plans import profiles
+
+    star = _star(spark, source_dir)
+    return profiles.revenue_by_gender(star.enriched, star.customers)
