@@ -90,6 +90,8 @@ CASES = {
     "arrival_delay_profile": (jobs.arrival_delay_profile, report_sql.ARRIVAL_DELAY_PROFILE_SQL, "string bigint int"),
     "revenue_by_gender": (jobs.revenue_by_gender, report_sql.REVENUE_BY_GENDER_SQL,
                           f"int string bigint bigint {SUM}"),
+    "warehouse_constraint_audit": (jobs.warehouse_constraint_audit, report_sql.WAREHOUSE_CONSTRAINT_AUDIT_SQL,
+                                   "string string bigint"),
     "export_report_tsv": (jobs.export_report_tsv, report_sql.EXPORT_REPORT_TSV_SQL, "bigint string"),
     "run_reports": (jobs.run_reports, report_sql.RUN_REPORTS_SQL, "string bigint string"),
 }

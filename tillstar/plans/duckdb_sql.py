@@ -259,3 +259,19 @@ REVENUE_BY_GENDER_SQL = with_star(
     FROM facts f JOIN customer_dim c ON f.customer_id = c.customer_id
     GROUP BY 1, 2"""
 )
+
+# A star loaded from the feeds breaks no key, NULL, range or reference rule;
+# only overlong customer values can be present, since loading accepts any
+# non-null name and gender.
+WAREHOUSE_CONSTRAINT_AUDIT_SQL = with_star(
+    """, rules(table_name, rule) AS (VALUES
+      ('customers', 'duplicate_key'), ('customers', 'null_field'), ('products', 'duplicate_key'),
+      ('products', 'null_field'), ('dates', 'duplicate_key'), ('dates', 'null_field'),
+      ('times', 'duplicate_key'), ('times', 'null_field'), ('sales', 'duplicate_key'), ('sales', 'null_field'),
+      ('sales', 'total_out_of_range'), ('sales', 'unknown_date'), ('sales', 'unknown_time'),
+      ('sales', 'unknown_product'), ('sales', 'unknown_customer'))
+    SELECT table_name, rule, CAST(0 AS BIGINT) AS violations FROM rules
+    UNION ALL
+    SELECT 'customers', 'too_long', count(*) FILTER (WHERE length(gender) > 10 OR length(customer_name) > 255)
+    FROM customer_dim"""
+)

@@ -304,3 +304,14 @@ def revenue_by_gender(spark: SparkSession, source_dir: str) -> DataFrame:
 
     star = _star(spark, source_dir)
     return profiles.revenue_by_gender(star.enriched, star.customers)
+
+
+def warehouse_constraint_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the star into a new warehouse and audit it against the
+    constraints Parquet cannot enforce."""
+    from tillstar.plans.etl import load_star
+    from tillstar.plans.warehouse import constraint_audit
+
+    wh = Warehouse(spark, work_dir(spark, "audit"))
+    load_star(wh, _star(spark, source_dir), batch=0)
+    return constraint_audit(wh)

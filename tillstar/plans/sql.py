@@ -19,3 +19,12 @@ def run_select(spark: SparkSession, statement: str) -> DataFrame:
     if not _QUERY_START.match(statement) or ";" in statement.strip().rstrip(";"):
         raise ValueError("run_select accepts a single SELECT statement")
     return spark.sql(statement.strip().rstrip(";"))
+
+
+def create_view(spark: SparkSession, name: str, query: str) -> DataFrame:
+    """Name a SELECT so it can be selected from, replacing any view of that
+    name; the view is evaluated on every read."""
+    if not _QUERY_START.match(query):
+        raise ValueError("a view must be defined by a SELECT statement")
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS {query.strip().rstrip(';')}")
+    return spark.table(name)

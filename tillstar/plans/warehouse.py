@@ -187,3 +187,93 @@ class Warehouse:
 def default_root(spark: SparkSession, label: str = "warehouse") -> str:
     """A warehouse folder below the session's shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/{label}"
+
+
+def create_star_schema(wh: Warehouse, database: str, reset: bool = False) -> list[str]:
+    """Name the warehouse tables in the session catalog as ``database.table``.
+
+    Creates the database if absent and one Parquet table per star table
+    (partitioned by load batch) over the warehouse folders, so SQL users can
+    query ``database.sales``.  With ``reset`` the catalog entries are dropped
+    and created again; the data in the folders is never deleted.  Partitions
+    written after this call are picked up by :func:`refresh_star_schema`.
+    """
+    spark = wh.spark
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    created = []
+    for name in (*STAR_TABLES, "sales_lines"):
+        qualified = f"`{database}`.`{name}`"
+        if reset:
+            spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in SCHEMAS[name].fields)
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {qualified} ({columns}, `{BATCH}` BIGINT) USING parquet "
+            f"PARTITIONED BY (`{BATCH}`) LOCATION '{wh.path(name)}'"
+        )
+        created.append(f"{database}.{name}")
+    refresh_star_schema(wh, database)
+    return created
+
+
+def refresh_star_schema(wh: Warehouse, database: str) -> None:
+    """Make catalog tables see load batches written since they were named."""
+    for name in (*STAR_TABLES, "sales_lines"):
+        qualified = f"`{database}`.`{name}`"
+        if wh.batches(name):
+            wh.spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
+        wh.spark.sql(f"REFRESH TABLE {qualified}")
+
+
+def constraint_audit(wh: Warehouse) -> DataFrame:
+    """Audit the stored star against the constraints Parquet cannot enforce.
+
+    One ``(table_name, rule, violations)`` row per check: duplicate primary
+    keys, NULLs in required columns, genders over 10 characters and names
+    over 255, totals outside ``DECIMAL(10,2)``, and sales whose date, time,
+    product or customer key has no dimension row.  A correctly loaded
+    warehouse has only zeros.
+    """
+    customers, products = wh.table("customers"), wh.table("products")
+    dates, times, sales = wh.table("dates"), wh.table("times"), wh.table("sales")
+
+    def count_if(cond):
+        return F.count(F.when(cond, F.lit(1)))
+
+    def any_null(df):
+        cond = F.lit(False)
+        for c in df.columns:
+            if c != "total_sale":
+                cond = cond | F.col(c).isNull()
+        return cond
+
+    def table_checks(name, df, extra=None):
+        rules = {
+            "duplicate_key": F.count(F.lit(1)) - F.count_distinct(*KEYS[name]),
+            "null_field": count_if(any_null(df)),
+            **(extra or {}),
+        }
+        stacked = ", ".join(f"'{r}', `{r}`" for r in rules)
+        return (
+            df.agg(*[c.alias(r) for r, c in rules.items()])
+            .selectExpr(f"stack({len(rules)}, {stacked}) AS (rule, violations)")
+            .select(F.lit(name).alias("table_name"), "rule", F.col("violations").cast("bigint"))
+        )
+
+    def orphans(key, dim, rule):
+        return (
+            sales.join(dim.select(key), key, "left_anti")
+            .agg(F.count(F.lit(1)).alias("violations"))
+            .select(F.lit("sales").alias("table_name"), F.lit(rule).alias("rule"), "violations")
+        )
+
+    too_long = (F.char_length("gender") > 10) | (F.char_length("customer_name") > 255)
+    out = table_checks("customers", customers, {"too_long": count_if(too_long)})
+    out = out.unionByName(table_checks("products", products))
+    out = out.unionByName(table_checks("dates", dates)).unionByName(table_checks("times", times))
+    money_range = F.abs(F.col("total_sale")) > 99999999.99
+    out = out.unionByName(table_checks("sales", sales, {"total_out_of_range": count_if(money_range)}))
+    for key, dim, rule in (("date_id", dates, "unknown_date"), ("time_id", times, "unknown_time"),
+                           ("product_id", products, "unknown_product"),
+                           ("customer_id", customers, "unknown_customer")):
+        out = out.unionByName(orphans(key, dim, rule))
+    return out

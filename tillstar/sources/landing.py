@@ -224,3 +224,18 @@ def read_drop_files(spark: SparkSession, path: str, pattern: str = "*.csv") -> D
         .withColumnRenamed("value", "line")
     )
     return number_lines(raw)
+
+
+def read_customers(spark: SparkSession, path: str, dialect: str = "plain") -> DataFrame:
+    """Customer records of the ``customers_*.csv`` files in a folder."""
+    return ingest(read_drop_files(spark, path, "customers_*.csv"), "customers", dialect)
+
+
+def read_products(spark: SparkSession, path: str, dialect: str = "plain") -> DataFrame:
+    """Product records of the ``products_*.csv`` files in a folder."""
+    return ingest(read_drop_files(spark, path, "products_*.csv"), "products", dialect)
+
+
+def read_transactions(spark: SparkSession, path: str, dates: str = "lenient") -> DataFrame:
+    """Transaction records of the ``transactions_*.csv`` files in a folder."""
+    return ingest(read_drop_files(spark, path, "transactions_*.csv"), "transactions", "plain", dates)
