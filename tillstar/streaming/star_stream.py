@@ -124,7 +124,9 @@ def start_star_stream(spark: SparkSession, lines_path: str, wh: Warehouse, check
     """Start the stream that loads till lines into ``wh``."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        load_micro_batch(wh, batch, batch_id)
+        # The micro-batch is read by several plans; a reliable checkpoint
+        # evaluates the source and the deduplication state once.
+        load_micro_batch(wh, batch.checkpoint(eager=True), batch_id)
 
     writer = (
         till_line_stream(spark, lines_path, files_per_trigger)
