@@ -1,11 +1,13 @@
 """Product affinity: how often two products are bought in the same order.
 
 Basket lines are line-grain sales, so each (order, product) appears once.
-Pairs are counted by product id first (``product_a < product_b``) with a
-map-side-combined count, and only the aggregated id pairs are named and
-mirrored.  The self-join on ``order_id`` is a shuffle join; when one order
-is very large, adaptive execution splits its partition on both sides so the
-pair generation of that order is spread over many tasks.
+Pair tables by id count each unordered pair (``product_a < product_b``) with
+a map-side-combined count.  Name-level reports first reduce each order to
+its distinct names with multiplicities and build only pairs with
+``product_1 <= product_2``, mirroring after aggregation.  Every self-join on
+``order_id`` is a shuffle join; when one order is very large, adaptive
+execution splits its partition on both sides, so the pairs of that order are
+built by many tasks.
 """
 
 from __future__ import annotations
@@ -57,8 +59,12 @@ def named_pair_frequencies(pair_counts: DataFrame, products: DataFrame) -> DataF
 
 def product_affinity(basket_lines: DataFrame, products: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` product-name pairs bought together most often, both
-    orientations listed, ties broken by the names."""
-    freq = named_pair_frequencies(order_pair_counts(basket_lines), products)
+    orientations listed, ties broken by the names.
+
+    Orders are first reduced to their distinct names with multiplicities,
+    so an order yields one pair row per two names present.
+    """
+    freq = _name_pair_frequencies(_name_counts(basket_lines, products))
     return freq.orderBy(F.col("frequency").desc(), "product_1", "product_2").limit(k)
 
 
@@ -76,40 +82,44 @@ def _name_counts(basket_lines: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def _name_pair_frequencies(counts: DataFrame) -> DataFrame:
-    """Ordered name pairs and their frequencies from per-order name counts:
-    ``m1 * m2`` for two names, ``m * (m - 1)`` for ids sharing one name."""
+    """Ordered name pairs and their frequencies from per-order name counts.
+
+    A pair of names in an order counts ``m1 * m2`` (``m * (m - 1)`` for ids
+    sharing one name).  Only pairs with ``product_1 <= product_2`` are built
+    per order; the mirrored orientation is added after aggregation.
+    """
     a = counts.select("order_id", F.col("product_name").alias("product_1"), F.col("m").alias("m1"))
     b = counts.select("order_id", F.col("product_name").alias("product_2"), F.col("m").alias("m2"))
     weight = F.when(
         F.col("product_1") == F.col("product_2"), F.col("m1") * (F.col("m1") - 1)
     ).otherwise(F.col("m1") * F.col("m2"))
-    return (
+    half = (
         a.join(b, "order_id")
+        .where(F.col("product_1") <= F.col("product_2"))
         .select("product_1", "product_2", weight.alias("w"))
         .where(F.col("w") > 0)
         .groupBy("product_1", "product_2")
         .agg(F.sum("w").alias("frequency"))
     )
+    mirrored = half.where(F.col("product_1") != F.col("product_2")).select(
+        F.col("product_2").alias("product_1"), F.col("product_1").alias("product_2"), "frequency"
+    )
+    return half.unionByName(mirrored)
 
 
 def product_affinity_large_baskets(basket_lines: DataFrame, products: DataFrame, k: int = 5,
                                    probe: int = 64) -> DataFrame:
     """The ``k`` most frequent product-name pairs, built for large baskets.
 
-    Two savings over :func:`product_affinity`, both exact:
-
-    * an order is reduced to its distinct names with multiplicities before
-      pairing, so it yields one pair per two names present instead of one
-      per two products;
-    * names that cannot reach the top ``k`` are left out of the pairing.
-      ``bound(n) = sum over orders of m(n) * (basket size - 1)`` caps every
-      pair frequency of name ``n``.  The exact frequencies among the
-      ``probe`` names with the largest bounds give a floor ``L`` for the
-      ``k``-th largest frequency, and only names with ``bound >= L`` are
-      paired.
+    Like :func:`product_affinity` it pairs names per order; in addition,
+    names that cannot reach the top ``k`` are left out of the pairing.
+    ``bound(n) = sum over orders of m(n) * (basket size - 1)`` caps every pair
+    frequency of name ``n``.  The exact frequencies among the ``probe`` names
+    with the largest bounds give a floor ``L`` for the ``k``-th largest
+    frequency, and only names with ``bound >= L`` are paired.
 
-    The floor is one number brought to the driver.  Returned frequencies
-    are exact.
+    The floor is one number brought to the driver.  Returned frequencies are
+    exact, so they lie within any stated error of the exact ones.
     """
     # Fixed once with a reliable checkpoint: the counts feed three plans.
     counts = _name_counts(basket_lines, products).checkpoint(eager=True)
