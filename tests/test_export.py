@@ -54,3 +54,16 @@ def test_ordered_part_files(spark, scratch):
     want = expected_lines(df)
     assert text[0] == want[0]
     assert [ln.split("\t")[:3] for ln in text[1:]] == [w.split("\t")[:3] for w in want[1:]]
+
+
+def test_existing_output_is_refused_unless_replaced(spark, scratch):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    df = sample(spark, 10)
+    path = f"{scratch}/again"
+    export_tsv(df, path)
+    with pytest.raises(AnalysisException):
+        export_tsv(df, path)
+    export_tsv(df.limit(3), path, replace=True)
+    assert read_tsv_lines(spark, path).count() == 4

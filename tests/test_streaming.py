@@ -96,6 +96,7 @@ def test_star_stream_equals_batch(spark, files_per_trigger):
     assert_same_rows(rows(wh.table("transaction_rejects")), rows(expected.rejects))
     star = Star.from_tables(wh.table("customers"), wh.table("products"), expected.facts)
     assert_same_rows(rows(star_stream.store_quarterly_sales(wh)), rows(reports.store_quarterly_sales(star.enriched)))
+    assert_same_rows(rows(star_stream.current_store_quarters(wh)), rows(reports.store_quarterly_sales(star.enriched)))
     assert_same_rows(rows(star_stream.revenue_spikes(wh)), rows(reports.revenue_spikes(star.enriched)))
     daily = star.enriched.groupBy("store_id", "date").agg({"total_sale": "sum", "*": "count"})
     assert_same_rows(rows(star_stream.daily_store_revenue(wh)), rows(daily))

@@ -265,7 +265,10 @@ def export_report_tsv(spark: SparkSession, source_dir: str) -> DataFrame:
     from tillstar.sources.export import export_tsv, read_tsv_lines
 
     path = work_dir(spark, "export") + "/store_quarterly_sales"
-    export_tsv(reports.store_quarterly_sales(_star(spark, source_dir).enriched), path)
+    report = reports.store_quarterly_sales(_star(spark, source_dir).enriched)
+    export_tsv(report, path)
+    # Exporting again replaces the output this run just wrote.
+    export_tsv(report, path, replace=True)
     return read_tsv_lines(spark, path)
 
 

@@ -6,11 +6,11 @@ enforces no keys, so every load appends only rows whose key is not yet
 stored: loading the same input twice adds nothing.
 
 Each write is tagged with a *load batch* number, the table's partition
-column.  A load batch overwrites only its own partition and compares keys
-against the other partitions only, so a batch that is replayed after a
-failure (for example a streaming micro-batch) rewrites exactly the same rows
-instead of adding copies, and re-evaluating a comparison after its own write
-gives the same answer.
+column.  A load batch writes only its own partition, once, and compares keys
+against the other partitions only.  A batch replayed after a failure (for
+example a streaming micro-batch) finds its partition committed and adds
+nothing, and re-evaluating a comparison after its own write gives the same
+answer.  Nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -71,6 +71,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ("product_id", _L), ("store_id", _L), ("store_name", _S), ("date", T.DateType()),
         ("daily_sales", T.DecimalType(20, 2)), ("sales", _L), ("filled", _L),
     ),
+    "store_quarterly_current": _schema(("store_name", _S), ("quarter", _I), ("total_sales", T.DecimalType(20, 2))),
     "spike_labels": _schema(
         ("product_id", _L), ("product_name", _S), ("date", T.DateType()), ("daily_sales", T.DecimalType(20, 2)),
         ("daily_avg_sales", T.DoubleType()), ("status", _S),
@@ -147,13 +148,25 @@ class Warehouse:
         return df if with_batch else df.select(*schema.fieldNames())
 
     # -- writes -----------------------------------------------------------
-    def write_batch(self, name: str, df: DataFrame, batch: int) -> None:
-        """Replace the rows of one load batch of a table with ``df``.
+    def has_batch(self, name: str, batch: int) -> bool:
+        fs, p = self._fs_path(name)
+        jvm = self.spark.sparkContext._jvm
+        return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(p, f"{BATCH}={batch}")))
+
+    def write_batch(self, name: str, df: DataFrame, batch: int) -> bool:
+        """Write ``df`` as load batch ``batch`` of a table, once.
+
+        The batch's partition folder appears only when its write commits, so
+        a batch already present was written completely by an earlier attempt
+        of the same (deterministic) load and is left as it is: a replay
+        neither duplicates nor deletes anything.  Returns whether it wrote.
 
         Tables with a clustering column (``date_id`` for sales) are sorted by
         it within each file, so Parquet statistics let date filters skip
         row groups.
         """
+        if self.has_batch(name, batch):
+            return False
         if name in CLUSTER_BY:
             df = df.sortWithinPartitions(*CLUSTER_BY[name])
         (
@@ -163,6 +176,7 @@ class Warehouse:
             .partitionBy(BATCH)
             .parquet(self.path(name))
         )
+        return True
 
     def append_new(self, name: str, df: DataFrame, batch: int, keys: Sequence[str] | None = None,
                    schema: T.StructType | None = None, count: bool = True) -> int | None:

@@ -24,9 +24,11 @@ def to_tsv_lines(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     return df.select(*keep, F.concat_ws("\t", *cells).alias("line"))
 
 
-def export_tsv(df: DataFrame, path: str, single_file: bool = True) -> None:
-    """Write ``df`` to ``path`` as tab-separated text with a header line,
-    replacing any earlier output.
+def export_tsv(df: DataFrame, path: str, single_file: bool = True, replace: bool = False) -> None:
+    """Write ``df`` to ``path`` as tab-separated text with a header line.
+
+    An existing ``path`` is refused unless ``replace`` is set, in which case
+    the earlier output there is replaced.
 
     Rows keep the display order of a sorted ``df``: they are numbered right
     after the sort (ids grow with the sorted partitions) and written sorted
@@ -43,7 +45,7 @@ def export_tsv(df: DataFrame, path: str, single_file: bool = True) -> None:
     (
         rows.sortWithinPartitions("_pos")
         .select("line")
-        .write.mode("overwrite")
+        .write.mode("overwrite" if replace else "errorifexists")
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
         .text(path)
     )

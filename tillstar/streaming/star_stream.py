@@ -67,11 +67,16 @@ def load_micro_batch(wh: Warehouse, lines: DataFrame, batch: int) -> None:
     wh.write_batch("transaction_rejects", rejects, batch)
     _write_deltas(wh, new_sales, batch)
     _relabel_spikes(wh, products, batch)
-    store_quarterly_sales(wh).write.mode("overwrite").parquet(wh.path(CURRENT_STORE_QUARTERS))
+    wh.write_batch("store_quarterly_current", store_quarterly_sales(wh), batch)
 
 
-# Result table holding the quarterly store revenue as of the last micro-batch.
-CURRENT_STORE_QUARTERS = "store_quarterly_sales_current"
+def current_store_quarters(wh: Warehouse) -> DataFrame:
+    """The result table of quarterly store revenue as of the last micro-batch
+    (each micro-batch writes a complete version as its own partition)."""
+    versions = wh.batches("store_quarterly_current")
+    if not versions:
+        return wh.table("store_quarterly_current")
+    return wh.table("store_quarterly_current", only_batch=versions[-1]).orderBy("store_name", "quarter")
 
 
 def _write_deltas(wh: Warehouse, new_sales: DataFrame, batch: int) -> None:
