@@ -260,7 +260,7 @@ REVENUE_BY_GENDER_SQL = with_star(
     GROUP BY 1, 2"""
 )
 
-# A star loaded from the feeds breaks no key, NULL, range or reference rule;
+# A star loaded from the feeds breaks no key, NULL, range or foreign-key rule;
 # only overlong customer values can be present, since loading accepts any
 # non-null name and gender.
 WAREHOUSE_CONSTRAINT_AUDIT_SQL = with_star(
