@@ -157,3 +157,23 @@ def test_line_grain_pairs_and_quoted_dialect(spark):
     s = Star.from_tables(wh.table("customers"), wh.table("products"), wh.table("sales")).enriched
     total = reports.revenue_rollup(s).where(F.col("store_name").isNull()).collect()[0].total_sales
     assert total == Decimal("213.50")
+
+
+def test_reading_drop_files_from_a_folder(spark, scratch):
+    import os
+
+    from tillstar.sources import landing
+
+    folder = scratch[len("file:"):] if scratch.startswith("file:") else scratch
+    os.makedirs(f"{folder}/inbox")
+    for name, text in (("customers_000001.csv", CUSTOMERS), ("products_000001.csv", PRODUCTS),
+                       ("transactions_000001.csv", TRANSACTIONS)):
+        with open(f"{folder}/inbox/{name}", "w") as fh:
+            fh.write(text + "\n")
+    lines = drop_lines(spark)
+    for got, want in (
+        (landing.read_customers(spark, f"{scratch}/inbox"), landing.ingest(lines, "customers")),
+        (landing.read_products(spark, f"{scratch}/inbox", "quoted"), landing.ingest(lines, "products", "quoted")),
+        (landing.read_transactions(spark, f"{scratch}/inbox"), landing.ingest(lines, "transactions")),
+    ):
+        assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())

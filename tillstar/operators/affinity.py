@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.session import materialize
+
 
 def order_pair_counts(basket_lines: DataFrame) -> DataFrame:
     """For every pair of distinct products bought together, the number of
@@ -122,7 +124,7 @@ def product_affinity_large_baskets(basket_lines: DataFrame, products: DataFrame,
     exact, so they lie within any stated error of the exact ones.
     """
     # Fixed once with a reliable checkpoint: the counts feed three plans.
-    counts = _name_counts(basket_lines, products).checkpoint(eager=True)
+    counts = materialize(_name_counts(basket_lines, products))
     sizes = counts.groupBy("order_id").agg(F.sum("m").alias("size"))
     bounds = (
         counts.join(sizes, "order_id")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from tillstar.operators import dimensions
 from tillstar.plans.star import Star
 from tillstar.plans.warehouse import Warehouse
+from tillstar.session import materialize
 
 
 def load_star(wh: Warehouse, star: Star, batch: int) -> dict[str, int]:
@@ -34,7 +35,7 @@ def new_rows(wh: Warehouse, table: str, df: DataFrame, batch: int) -> DataFrame:
     from tillstar.plans.warehouse import KEYS
 
     existing = wh.table(table, exclude_batch=batch).select(*KEYS[table])
-    return df.join(existing, KEYS[table], "left_anti").checkpoint(eager=True)
+    return materialize(df.join(existing, KEYS[table], "left_anti"))
 
 
 def load_drop(wh: Warehouse, lines: DataFrame, batch: int, dialect: str = "plain",
@@ -95,7 +96,7 @@ def load_drop(wh: Warehouse, lines: DataFrame, batch: int, dialect: str = "plain
     )
     existing = wh.table("sales", exclude_batch=batch).select("order_id")
     ts = F.col("order_date")
-    new_sales = (
+    new_sales = materialize(
         first.join(existing, "order_id", "left_anti")
         .join(drop_price, "product_id", "left")
         .select(
@@ -111,7 +112,6 @@ def load_drop(wh: Warehouse, lines: DataFrame, batch: int, dialect: str = "plain
             F.col("_drop_price").isNull().alias("_zero_priced"),
             F.col("_pos"),
         )
-        .checkpoint(eager=True)
     )
     counts["dates"] = wh.append_new("dates", dimensions.date_dimension(new_sales), batch)
     counts["times"] = wh.append_new("times", dimensions.time_dimension(new_sales), batch)

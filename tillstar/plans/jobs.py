@@ -15,7 +15,7 @@ from tillstar.operators.facts import enrich_transactions
 from tillstar.plans import reports
 from tillstar.plans.star import Star
 from tillstar.plans.warehouse import Warehouse
-from tillstar.session import work_dir
+from tillstar.session import materialize, work_dir
 from tillstar.sources import landing
 from tillstar.sources.feeds import Feeds
 
@@ -277,7 +277,12 @@ def run_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     from tillstar.plans.run_reports import report_plans
     from tillstar.plans.run_reports import run_reports as run_all
 
-    plans = report_plans(_star(spark, source_dir), _star(spark, source_dir, grain="line"))
+    star, line_star = _star(spark, source_dir), _star(spark, source_dir, grain="line")
+    # The ten reports share their inputs: the enriched sales and the basket
+    # lines are computed once and fixed by a reliable checkpoint.
+    star.enriched = materialize(star.enriched)
+    line_star.sales = materialize(line_star.sales)
+    plans = report_plans(star, line_star)
     return run_all(spark, plans, work_dir(spark, "reports"))
 
 

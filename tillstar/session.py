@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -55,3 +55,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder below the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Fix the rows of ``df`` with a reliable checkpoint in the shared folder.
+
+    The result reads from the checkpoint files, so its lineage is cut: plans
+    built on it do not recompute ``df``, and a lost executor costs no
+    recomputation of it either.  Writing the checkpoint reruns only the last
+    stage of ``df``, since the shuffle outputs of the first run are reused.
+    """
+    return df.checkpoint(eager=True)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.plans.warehouse import KEYS, Warehouse
+from tillstar.session import materialize
 
 COPY_ORDER = ("customers", "products", "dates", "times", "sales")
 
@@ -62,7 +63,7 @@ def copy_star(wh: Warehouse, url: str, properties: dict[str, str]) -> dict[str,
             rows = rows.join(present, keys, "left_anti")
         except Exception:  # the table does not exist yet: everything is new
             pass
-        rows = rows.checkpoint(eager=True)
+        rows = materialize(rows)
         counts[name] = rows.count()
         if counts[name]:
             write_jdbc(rows, url, name, properties)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstar.plans.warehouse import Warehouse
+from tillstar.session import materialize
 from tillstar.sources import landing
 from tillstar.sources.feeds import LANDING_LINES
 
@@ -51,7 +52,7 @@ def start_transaction_csv_stream(spark: SparkSession, inbox: str, out: Warehouse
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_transaction_batch(batch, dates).checkpoint(eager=True)
+        parsed = materialize(parse_transaction_batch(batch, dates))
         out.write_batch(
             "transactions",
             parsed.where(F.col("reason").isNull()).select("file_name", "line_no", *landing.TRANSACTION_COLUMNS),

@@ -33,6 +33,7 @@ from tillstar.functions.measures import MONEY_SUM, spike_status
 from tillstar.operators import dimensions
 from tillstar.operators.facts import ORDER_FACT_COLUMNS, SalesLoad, enrich_transactions
 from tillstar.plans.warehouse import BATCH, Warehouse
+from tillstar.session import materialize
 from tillstar.sources.feeds import PURCHASE_LINES
 
 
@@ -52,11 +53,10 @@ def load_micro_batch(wh: Warehouse, lines: DataFrame, batch: int) -> None:
     load = SalesLoad(lines, products, customers, grain="order")
     existing = wh.table("sales", exclude_batch=batch).select("order_id")
     chosen = load.chosen.join(existing, "order_id", "left_anti")
-    new_sales = (
+    new_sales = materialize(
         chosen.drop("time_id")
         .withColumnRenamed("time_id_of_day", "time_id")
         .select(*ORDER_FACT_COLUMNS, "line_seq", "date", "store_id", "store_name")
-        .checkpoint(eager=True)
     )
     wh.append_new("dates", dimensions.date_dimension(new_sales), batch, count=False)
     wh.append_new("times", dimensions.time_dimension(new_sales), batch, count=False)
@@ -131,7 +131,7 @@ def start_star_stream(spark: SparkSession, lines_path: str, wh: Warehouse, check
     def run(batch: DataFrame, batch_id: int) -> None:
         # The micro-batch is read by several plans; a reliable checkpoint
         # evaluates the source and the deduplication state once.
-        load_micro_batch(wh, batch.checkpoint(eager=True), batch_id)
+        load_micro_batch(wh, materialize(batch), batch_id)
 
     writer = (
         till_line_stream(spark, lines_path, files_per_trigger)
