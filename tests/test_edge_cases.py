@@ -177,3 +177,29 @@ def test_reading_drop_files_from_a_folder(spark, scratch):
         (landing.read_transactions(spark, f"{scratch}/inbox"), landing.ingest(lines, "transactions")),
     ):
         assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
+
+
+def test_line_numbers_across_many_file_splits(spark, scratch):
+    from tillstar.sources import landing
+
+    folder = scratch[len("file:"):] if scratch.startswith("file:") else scratch
+    import os
+
+    os.makedirs(f"{folder}/inbox")
+    lines = [f"{i},line {i}," + "x" * (i % 17) for i in range(1, 400)]
+    lines[10] = ""
+    with open(f"{folder}/inbox/transactions_000007.csv", "w") as fh:
+        fh.write("\n".join(lines) + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    old_open = spark.conf.get("spark.sql.files.openCostInBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "256")
+        spark.conf.set("spark.sql.files.openCostInBytes", "0")
+        got = landing.read_drop_files(spark, f"{scratch}/inbox")
+        assert got.rdd.getNumPartitions() > 10
+        rows = sorted((r.line_no, r.line) for r in got.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+        spark.conf.set("spark.sql.files.openCostInBytes", old_open)
+    assert rows == [(i + 1, line) for i, line in enumerate(lines)]
+    assert {r[0] for r in rows} == set(range(1, len(lines) + 1))
