@@ -107,19 +107,19 @@ def words(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts, ends, np.diff(np.searchsorted(starts, block.offsets))
 
 
-def word_hashes(block: Block, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each word's bytes."""
+def word_hashes(block: Block, starts: np.ndarray, ends: np.ndarray, long: int = _LONG_WORD) -> np.ndarray:
+    """A 64-bit hash of the bytes of each word; those over ``long`` bytes are hashed one by one."""
     out, size, eight = (ends - starts).astype(np.uint64), ends - starts, loads(block.data)
     out *= _U(0x9E3779B97F4A7C15)
     masks = np.array([2 ** (8 * n) - 1 for n in range(9)], np.uint64)
-    left = np.flatnonzero(size <= _LONG_WORD)
-    for at in range(0, _LONG_WORD, 8):
+    left = np.flatnonzero(size <= long)
+    for at in range(0, long, 8):
         left = left[size[left] > at]
         if not len(left):
             break
         piece = eight[starts[left] + at] & masks[np.minimum(size[left] - at, 8)]
         out[left] = mix(out[left] ^ piece) + _U(at + 1)
-    for i in np.flatnonzero(size > _LONG_WORD):
+    for i in np.flatnonzero(size > long):
         digest = hashlib.blake2b(block.data[starts[i]:ends[i]].tobytes(), digest_size=8).digest()
         out[i] = int.from_bytes(digest, "little")
     return out
@@ -149,12 +149,11 @@ def rolling(values: np.ndarray, width: int, combine) -> np.ndarray:
 def pack(*arrays: np.ndarray) -> bytes:
     """Arrays as compressed bytes; equal-place bytes lie together, so small numbers cost little."""
     planes = [(a.dtype.str, np.ascontiguousarray(a).view(np.uint8).reshape(len(a), a.itemsize).T.tobytes()) for a in arrays]
-    raw = pickle.dumps(planes, protocol=5)
-    return len(raw).to_bytes(8, "little") + pa.compress(raw, codec="zstd", asbytes=True)
+    return squeeze(pickle.dumps(planes, protocol=5))
 
 
 def unpack(packed: bytes) -> list[np.ndarray]:
-    planes = pickle.loads(pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), codec="zstd", asbytes=True))
+    planes = pickle.loads(unsqueeze(packed))
     return [np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
             for kind, raw in planes]
 
@@ -195,6 +194,16 @@ def run_rows(ids: np.ndarray, versions: np.ndarray, doc: np.ndarray, start: np.n
     return pa.table({"id": pa.array(ids[rows], pa.int64()), "version": pa.array(versions[rows], pa.int32()), "runs": packed})
 
 
+def by_age(ids: np.ndarray, versions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of each document in order of id and version, and for each place one that has it."""
+    order = np.lexsort((versions, ids))
+    rank = np.empty(len(ids), np.int64)
+    rank[order] = np.cumsum((np.diff(ids[order], prepend=ids[order[:1]]) != 0) | (np.diff(versions[order], prepend=versions[order[:1]]) != 0))
+    holder = np.empty(rank.max() + 1, np.int64)
+    holder[rank] = np.arange(len(ids))
+    return rank, holder
+
+
 def merged_runs(packed: list[bytes] | None) -> list[tuple[int, int]]:
     """The maximal stretches that all the runs of one document cover."""
     if not packed:
@@ -206,7 +215,28 @@ def merged_runs(packed: list[bytes] | None) -> list[tuple[int, int]]:
     return list(zip(runs[cuts[:-1], 0].tolist(), reach[cuts[1:] - 1].tolist()))
 
 
-def with_runs(documents: DataFrame, runs: DataFrame) -> DataFrame:
-    """Every document's keys and text beside the list of its runs (null: none)."""
+def _squeeze(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        bodies = [squeeze(body.as_py()) for body in batch.column("body")]
+        yield pa.record_batch([batch.column("id"), batch.column("version"), pa.array(bodies, pa.binary())], batch.schema.names)
+
+
+def squeeze(raw: bytes) -> bytes:
+    return len(raw).to_bytes(8, "little") + pa.compress(raw, codec="zstd", asbytes=True)
+
+
+def unsqueeze(packed: bytes) -> bytes:
+    return pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), codec="zstd", asbytes=True)
+
+
+def with_runs(documents: DataFrame, runs: DataFrame, squeezed: bool = False) -> DataFrame:
+    """Every document's keys and text beside the list of its runs (null: none).
+
+    ``squeezed`` compresses each text before the shuffle, which costs some
+    computing and saves a third of the shuffled bytes.
+    """
+    texts = keyed_texts(documents)
+    if squeezed:
+        texts = texts.mapInArrow(_squeeze, texts.schema)
     lists = runs.groupBy("id", "version").agg(F.collect_list("runs").alias("runs"))
-    return keyed_texts(documents).join(lists, ["id", "version"], "left")
+    return texts.join(lists, ["id", "version"], "left")

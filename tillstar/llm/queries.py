@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.llm.suffix_dedup import drop_repeated_strings
 from tillstar.llm.window_dedup import drop_repeated_windows
 
 
@@ -16,3 +17,9 @@ def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What every document keeps once passages of 20 words seen earlier are gone."""
     kept = drop_repeated_windows(_documents(spark, sf_dir), width=20)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def suffix_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What every document keeps once strings of 50 bytes in older documents are gone."""
+    kept = drop_repeated_strings(_documents(spark, sf_dir), width=50)
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm.blocks import (
-    NULL_ID, RUNS, blocks, keyed_texts, merged_runs, mix, pack, rolling, run_rows, split_points, steps, total_bytes, unpack,
+    NULL_ID, RUNS, blocks, by_age, keyed_texts, merged_runs, mix, pack, rolling, run_rows, split_points, steps, total_bytes, unpack,
     with_runs, word_hashes, words,
 )
 
@@ -84,11 +84,7 @@ def _repeats(width: int):
         place = np.concatenate([np.cumsum(p[1], dtype=np.uint32) for p in parts])
         sizes = np.concatenate([p[2] for p in parts])
         ids, versions = np.concatenate([np.cumsum(p[3]) for p in parts]), np.concatenate([p[4] for p in parts])
-        by_age = np.lexsort((versions, ids))
-        rank = np.empty(len(ids), np.int64)
-        rank[by_age] = np.concatenate([[0], np.cumsum((np.diff(ids[by_age]) != 0) | (np.diff(versions[by_age]) != 0))])
-        named = np.empty(rank.max() + 1, np.int64)
-        named[rank] = np.arange(len(ids))
+        rank, named = by_age(ids, versions)
         at = (np.repeat(rank, sizes) << 32) | place
         order = np.argsort(window)
         equal = window[order[1:]] == window[order[:-1]]
