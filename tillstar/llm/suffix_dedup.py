@@ -7,8 +7,8 @@ segment of text.  A task sorts one bucket at a time with a difference cover
 (:mod:`tillstar.llm.suffix_order`); neighbours in that order that agree on
 ``width`` bytes are repeats.
 
-Suffixes in segments whose gram occurs in one document only are left out before
-the sort: no other document can hold their strings.  A block of text sends
+Before the sort, segments leave whose gram with the bytes just before or after
+it occurs in one document only: no other document can hold their strings.  A block of text sends
 equal segments of several documents once, for the oldest of them.
 """
 
@@ -29,7 +29,7 @@ from tillstar.llm.suffix_order import suffix_order
 
 GRAM = 12
 BLOCK = 2 << 20
-GROUP_BYTES = 16 << 20
+GROUP_BYTES = 8 << 20
 BUCKET_SUFFIXES = 1 << 20
 
 
@@ -90,15 +90,41 @@ def _segments(width: int, groups: int):
     return run
 
 
+def _shared(text: np.ndarray, size: np.ndarray, doc: np.ndarray, gram: np.ndarray, width: int) -> np.ndarray:
+    """The segments that may have a string in common with another document.
+
+    Half of what a string holds besides the gram lies on one side of it.
+    """
+    more = min(8, (width - GRAM + 1) // 2)
+    mask = np.uint64(2 ** (8 * more) - 1)
+    end = np.cumsum(size)
+    near = np.concatenate([np.zeros(8, np.uint8), text, np.zeros(GRAM + 8, np.uint8)])
+    at = np.flatnonzero(_grams(text) == np.repeat(gram, size))
+    segment = np.searchsorted(end, at, "right")
+    eight = loads(near)
+    sides = []
+    for side, beside, whole in ((1, at + 8 - more, at - more >= end[segment] - size[segment]),
+                                (2, at + 8 + GRAM, at + GRAM + more <= end[segment])):
+        own = mix(gram[segment[whole]].astype(np.uint64) * np.uint64(4) + np.uint64(side))
+        sides.append((mix((eight[beside[whole]] & mask) ^ own), segment[whole]))
+    key, segment = (np.concatenate(x) for x in zip(*sides))
+    order = np.argsort(key)
+    cuts = split_points(key[order])
+    if len(cuts) < 2:
+        return order
+    owner = doc[segment[order]]
+    several = np.minimum.reduceat(owner, cuts[:-1]) != np.maximum.reduceat(owner, cuts[:-1])
+    keep = np.zeros(len(size), bool)
+    keep[segment[order[np.repeat(several, np.diff(cuts))]]] = True
+    return np.flatnonzero(keep)
+
+
 def _bucket(text: np.ndarray, size: np.ndarray, place: np.ndarray, doc: np.ndarray, gram: np.ndarray,
             width: int) -> tuple[np.ndarray, np.ndarray]:
     """Document and place of every string of one bucket that an older document holds."""
     start = np.cumsum(size) - size
     counts = size - width + 1
-    order = np.argsort(gram, kind="stable")
-    cuts = split_points(gram[order])
-    spread = np.minimum.reduceat(doc[order], cuts[:-1]) != np.maximum.reduceat(doc[order], cuts[:-1])
-    shared = order[np.repeat(spread, np.diff(cuts))]
+    shared = _shared(text, size, doc, gram, width)
     if not len(shared):
         return doc[:0], place[:0]
     at = _ranges(start[shared], counts[shared])
@@ -135,7 +161,7 @@ def _repeats(width: int):
             own = np.flatnonzero(bucket == b)
             if len(own):
                 late.append(_bucket(text[_ranges(start[own], size[own])], size[own], place[own], doc[own], gram[own], width))
-        at = np.unique(np.concatenate([(d << 32) | p for d, p in late]))
+        at = np.sort(np.concatenate([(d << 32) | p for d, p in late]))
         return pa.concat_tables([known, run_rows(ids[holder], versions[holder], at >> 32, at & 0xFFFFFFFF, width)])
     return run
 

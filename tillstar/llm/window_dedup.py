@@ -92,7 +92,7 @@ def _repeats(width: int):
         order = order[np.lexsort((at[order], window[order]))]
         cuts = split_points(window[order])
         at = at[order]
-        late = np.unique(at[at > np.repeat(at[cuts[:-1]], np.diff(cuts))]) if len(at) else at
+        late = np.sort(at[at > np.repeat(at[cuts[:-1]], np.diff(cuts))]) if len(at) else at
         return pa.concat_tables([known, run_rows(ids[named], versions[named], late >> 32, late & 0xFFFFFFFF, width)])
     return run
 
