@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.llm.simhash import near_duplicates
 from tillstar.llm.suffix_dedup import drop_repeated_strings
 from tillstar.llm.window_dedup import drop_repeated_windows
 
@@ -23,3 +24,8 @@ def suffix_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What every document keeps once strings of 50 bytes in older documents are gone."""
     kept = drop_repeated_strings(_documents(spark, sf_dir), width=50)
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def simhash_near_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The group of near-duplicates that every document belongs to."""
+    return near_duplicates(_documents(spark, sf_dir), shingle=4, distance=4)
