@@ -170,28 +170,47 @@ def split_points(keys: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.flatnonzero(keys[1:] != keys[:-1]) + 1, [len(keys)]])
 
 
-RUNS = "id long, version int, runs binary"
+#: Runs are stretches of documents.  They travel packed by home, a hash of their document.
+RUNS = "home int, runs binary"
+HOME_BYTES = 64 << 20
 
 
-def run_rows(ids: np.ndarray, versions: np.ndarray, doc: np.ndarray, start: np.ndarray, size: np.ndarray | int) -> pa.Table:
-    """Stretches of documents, given in order of document and start, as one row a document.
-
-    ``doc`` points into ``ids`` and ``versions``.  Stretches that touch or
-    overlap become one.
-    """
-    end = np.asarray(start + size, np.int64)
-    start = np.asarray(start, np.int64)
-    reach = np.maximum.accumulate(end + (doc.astype(np.int64) << 32)) - (doc.astype(np.int64) << 32) if len(doc) else end
+def merge_runs(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Stretches in order of document and start; those that touch or overlap become one."""
+    if not len(doc):
+        return doc, start, end
+    base = doc.astype(np.int64) << 32
+    reach = np.maximum.accumulate(base + end) - base
     new = np.ones(len(doc), bool)
     new[1:] = (doc[1:] != doc[:-1]) | (start[1:] > reach[:-1])
-    cuts = np.concatenate([np.flatnonzero(new), [len(doc)]])
-    runs = np.stack([start[cuts[:-1]], reach[cuts[1:] - 1]], 1).astype(np.uint32) if len(doc) else np.zeros((0, 2), np.uint32)
-    doc = doc[cuts[:-1]] if len(doc) else doc
-    by_doc = split_points(doc)
-    offsets = pa.py_buffer((by_doc * 8).astype(np.int32))
-    rows = doc[by_doc[:-1]] if len(doc) else np.zeros(0, np.int64)
-    packed = pa.Array.from_buffers(pa.binary(), len(rows), [None, offsets, pa.py_buffer(np.ascontiguousarray(runs))])
-    return pa.table({"id": pa.array(ids[rows], pa.int64()), "version": pa.array(versions[rows], pa.int32()), "runs": packed})
+    first = np.flatnonzero(new)
+    return doc[first], start[first], reach[np.append(first[1:], len(doc)) - 1]
+
+
+def run_rows(ids: np.ndarray, versions: np.ndarray, doc: np.ndarray, start: np.ndarray, size: np.ndarray | int, homes: int) -> pa.Table:
+    """The merged stretches as ``RUNS``.  ``doc`` points into ``ids`` and ``versions``."""
+    doc, start, end = merge_runs(doc, start, start + size)
+    home = (mix(ids[doc].astype(np.uint64) + versions[doc].astype(np.uint64)) % np.uint64(homes)).astype(np.int64)
+    order = np.argsort(home, kind="stable")
+    cuts = split_points(home[order])
+    packed = [pack(steps(ids[doc[own]]), versions[doc[own]], steps(start[own].astype(np.uint32)), (end[own] - start[own]).astype(np.uint32))
+              for own in np.split(order, cuts[1:-1]) if len(own)]
+    return pa.table({"home": pa.array(home[order][cuts[:-1]] if packed else [], pa.int32()), "runs": pa.array(packed, pa.binary())})
+
+
+def _by_document(table: pa.Table) -> pa.Table:
+    parts = [unpack(packed.as_py()) for packed in table["runs"]]
+    ids, start = (np.concatenate([np.cumsum(p[i], dtype=p[i].dtype) for p in parts]) for i in (0, 2))
+    versions, size = (np.concatenate([p[i] for p in parts]) for i in (1, 3))
+    doc, holder = by_age(ids, versions)
+    start = start.astype(np.int64)
+    order = np.lexsort((start, doc))
+    doc, start, end = merge_runs(doc[order], start[order], start[order] + size[order])
+    cuts = split_points(doc)
+    runs = np.ascontiguousarray(np.stack([start, end], 1).astype(np.uint32))
+    rows = holder[doc[cuts[:-1]]]
+    return pa.table({"id": pa.array(ids[rows], pa.int64()), "version": pa.array(versions[rows], pa.int32()),
+                     "runs": pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer((cuts * 8).astype(np.int32)), pa.py_buffer(runs)])})
 
 
 def by_age(ids: np.ndarray, versions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -204,15 +223,9 @@ def by_age(ids: np.ndarray, versions: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return rank, holder
 
 
-def merged_runs(packed: list[bytes] | None) -> list[tuple[int, int]]:
-    """The maximal stretches that all the runs of one document cover."""
-    if not packed:
-        return []
-    runs = np.frombuffer(b"".join(packed), np.uint32).reshape(-1, 2).astype(np.int64)
-    runs = runs[np.argsort(runs[:, 0], kind="stable")]
-    reach = np.maximum.accumulate(runs[:, 1])
-    cuts = np.concatenate([[0], np.flatnonzero(runs[1:, 0] > reach[:-1]) + 1, [len(runs)]])
-    return list(zip(runs[cuts[:-1], 0].tolist(), reach[cuts[1:] - 1].tolist()))
+def read_runs(runs: bytes | None) -> list[list[int]]:
+    """Start and end of each stretch of one document."""
+    return np.frombuffer(runs or b"", np.uint32).reshape(-1, 2).tolist()
 
 
 def _squeeze(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -230,7 +243,7 @@ def unsqueeze(packed: bytes) -> bytes:
 
 
 def with_runs(documents: DataFrame, runs: DataFrame, squeezed: bool = False) -> DataFrame:
-    """Every document's keys and text beside the list of its runs (null: none).
+    """Every document's keys and text beside its merged runs (null: none).
 
     ``squeezed`` compresses each text before the shuffle, which costs some
     computing and saves a third of the shuffled bytes.
@@ -238,5 +251,5 @@ def with_runs(documents: DataFrame, runs: DataFrame, squeezed: bool = False) ->
     texts = keyed_texts(documents)
     if squeezed:
         texts = texts.mapInArrow(_squeeze, texts.schema)
-    lists = runs.groupBy("id", "version").agg(F.collect_list("runs").alias("runs"))
-    return texts.join(lists, ["id", "version"], "left")
+    own = runs.groupBy("home").applyInArrow(_by_document, "id long, version int, runs binary")
+    return texts.join(own, ["id", "version"], "left")

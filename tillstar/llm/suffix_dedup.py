@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm.blocks import (
-    NULL_ID, RUNS, blocks, by_age, keyed_texts, loads, merged_runs, mix, pack, rolling, run_rows, split_points, steps,
+    HOME_BYTES, NULL_ID, RUNS, blocks, by_age, keyed_texts, loads, mix, pack, read_runs, rolling, run_rows, split_points, steps,
     total_bytes, unpack, unsqueeze, with_runs, word_hashes,
 )
 from tillstar.llm.suffix_order import suffix_order
@@ -47,7 +47,7 @@ def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
 
 
-def _segments(width: int, groups: int):
+def _segments(width: int, groups: int, homes: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, BLOCK):
             counts = np.maximum(np.diff(block.offsets) - width + 1, 0)
@@ -67,7 +67,7 @@ def _segments(width: int, groups: int):
             oldest = np.repeat(doc[order[same[:-1]]], np.diff(same))
             copy = np.zeros(len(start), bool)
             copy[order] = doc[order] != oldest
-            found = run_rows(block.ids, block.versions, doc[copy], place[copy], size[copy])
+            found = run_rows(block.ids, block.versions, doc[copy], place[copy], size[copy], homes)
             if found.num_rows:
                 yield from found.add_column(0, "group", pa.array([int(block.ids[0]) % groups] * found.num_rows, pa.int32())) \
                     .append_column("part", pa.nulls(found.num_rows, pa.binary())).to_batches()
@@ -84,9 +84,8 @@ def _segments(width: int, groups: int):
                                   steps(place[own].astype(np.uint32)), np.diff(by_doc).astype(np.uint32),
                                   steps(block.ids[docs]), block.versions[docs]))
             n = len(parts)
-            yield pa.record_batch([pa.array(group[sent][cuts[:-1]], pa.int32()), pa.nulls(n, pa.int64()),
-                                   pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary()), pa.array(parts, pa.binary())],
-                                  ["group", "id", "version", "runs", "part"])
+            yield pa.record_batch([pa.array(group[sent][cuts[:-1]], pa.int32()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary()), pa.array(parts, pa.binary())],
+                                  ["group", "home", "runs", "part"])
     return run
 
 
@@ -137,9 +136,9 @@ def _bucket(text: np.ndarray, size: np.ndarray, place: np.ndarray, doc: np.ndarr
     return owner[late], where[late]
 
 
-def _repeats(width: int):
+def _repeats(width: int, homes: int):
     def run(table: pa.Table) -> pa.Table:
-        known = table.filter(table["part"].is_null()).select(["id", "version", "runs"])
+        known = table.filter(table["part"].is_null()).select(["home", "runs"])
         parts = [unpack(p.as_py()) for p in table["part"] if p.is_valid]
         if not parts:
             return known
@@ -162,17 +161,18 @@ def _repeats(width: int):
             if len(own):
                 late.append(_bucket(text[_ranges(start[own], size[own])], size[own], place[own], doc[own], gram[own], width))
         at = np.sort(np.concatenate([(d << 32) | p for d, p in late]))
-        return pa.concat_tables([known, run_rows(ids[holder], versions[holder], at >> 32, at & 0xFFFFFFFF, width)])
+        return pa.concat_tables([known, run_rows(ids[holder], versions[holder], at >> 32, at & 0xFFFFFFFF, width, homes)])
     return run
 
 
 def repeated_strings(documents: DataFrame, width: int = 50) -> DataFrame:
-    """Byte intervals that strings of older documents cover: ``id, version, runs``."""
+    """Byte intervals that strings of older documents cover: packed ``RUNS``."""
     if width < GRAM + 4:
         raise ValueError(f"width must be at least {GRAM + 4} bytes")
-    groups = total_bytes(documents) // GROUP_BYTES + 1
-    segments = keyed_texts(documents).mapInArrow(_segments(width, groups), f"group int, {RUNS}, part binary")
-    return segments.groupBy("group").applyInArrow(_repeats(width), RUNS)
+    size = total_bytes(documents)
+    groups, homes = size // GROUP_BYTES + 1, size // HOME_BYTES + 1
+    segments = keyed_texts(documents).mapInArrow(_segments(width, groups, homes), f"group int, {RUNS}, part binary")
+    return segments.groupBy("group").applyInArrow(_repeats(width, homes), RUNS)
 
 
 def _keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,7 +180,7 @@ def _keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals, removed, spans, kept = [], [], [], []
         for body, runs in zip(batch.column("body"), batch.column("runs").to_pylist()):
             text, at, left = unsqueeze(body.as_py()), 0, []
-            gone = merged_runs(runs)
+            gone = read_runs(runs)
             for start, end in gone:
                 left.append(text[at:start])
                 at = end

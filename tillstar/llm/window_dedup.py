@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm.blocks import (
-    NULL_ID, RUNS, blocks, by_age, keyed_texts, merged_runs, mix, pack, rolling, run_rows, split_points, steps, total_bytes, unpack,
+    HOME_BYTES, NULL_ID, RUNS, blocks, by_age, keyed_texts, mix, pack, read_runs, rolling, run_rows, split_points, steps, total_bytes, unpack,
     with_runs, word_hashes, words,
 )
 
@@ -36,7 +36,7 @@ def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
     return rolling(values, width, lambda a, b, n: a * np.uint64(pow(BASE, n, 2**64)) + b)
 
 
-def _windows(width: int, groups: int):
+def _windows(width: int, groups: int, homes: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             starts, ends, counts = words(block)
@@ -54,7 +54,7 @@ def _windows(width: int, groups: int):
             order = np.argsort(window, kind="stable")
             repeat = np.zeros(len(window), bool)
             repeat[order[1:]] = window[order[1:]] == window[order[:-1]]
-            found = run_rows(block.ids, block.versions, doc[repeat], place[repeat], width)
+            found = run_rows(block.ids, block.versions, doc[repeat], place[repeat], width, homes)
             if found.num_rows:
                 yield from found.add_column(0, "group", pa.array([int(block.ids[0]) % groups] * found.num_rows, pa.int32())) \
                     .append_column("part", pa.nulls(found.num_rows, pa.binary())).to_batches()
@@ -68,15 +68,14 @@ def _windows(width: int, groups: int):
                 parts.append(pack(window[own], steps(place[own].astype(np.uint32)), np.diff(by_doc).astype(np.uint32),
                                   steps(block.ids[docs]), block.versions[docs]))
             n = len(parts)
-            yield pa.record_batch([pa.array(group[first][cuts[:-1]] if n else [], pa.int32()), pa.nulls(n, pa.int64()),
-                                   pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary()), pa.array(parts, pa.binary())],
-                                  ["group", "id", "version", "runs", "part"])
+            yield pa.record_batch([pa.array(group[first][cuts[:-1]] if n else [], pa.int32()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary()), pa.array(parts, pa.binary())],
+                                  ["group", "home", "runs", "part"])
     return run
 
 
-def _repeats(width: int):
+def _repeats(width: int, homes: int):
     def run(table: pa.Table) -> pa.Table:
-        known = table.filter(table["part"].is_null()).select(["id", "version", "runs"])
+        known = table.filter(table["part"].is_null()).select(["home", "runs"])
         parts = [unpack(p.as_py()) for p in table["part"] if p.is_valid]
         if not parts:
             return known
@@ -93,15 +92,16 @@ def _repeats(width: int):
         cuts = split_points(window[order])
         at = at[order]
         late = np.sort(at[at > np.repeat(at[cuts[:-1]], np.diff(cuts))]) if len(at) else at
-        return pa.concat_tables([known, run_rows(ids[named], versions[named], late >> 32, late & 0xFFFFFFFF, width)])
+        return pa.concat_tables([known, run_rows(ids[named], versions[named], late >> 32, late & 0xFFFFFFFF, width, homes)])
     return run
 
 
 def repeated_windows(documents: DataFrame, width: int = 20) -> DataFrame:
-    """Word intervals covered by windows that also start earlier: ``id, version, runs``."""
-    groups = total_bytes(documents) // GROUP_BYTES + 1
-    windows = keyed_texts(documents).mapInArrow(_windows(width, groups), f"group int, {RUNS}, part binary")
-    return windows.groupBy("group").applyInArrow(_repeats(width), RUNS)
+    """Word intervals covered by windows that also start earlier: packed ``RUNS``."""
+    size = total_bytes(documents)
+    groups, homes = size // GROUP_BYTES + 1, size // HOME_BYTES + 1
+    windows = keyed_texts(documents).mapInArrow(_windows(width, groups, homes), f"group int, {RUNS}, part binary")
+    return windows.groupBy("group").applyInArrow(_repeats(width, homes), RUNS)
 
 
 def _keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,7 +109,7 @@ def _keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals, removed, kept = [], [], []
         for body, runs in zip(batch.column("body"), batch.column("runs").to_pylist()):
             own, at, left = body.as_py().split(), 0, []
-            for start, end in merged_runs(runs):
+            for start, end in read_runs(runs):
                 left += own[at:start]
                 at = end
             left += own[at:]
