@@ -107,9 +107,9 @@ def words(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts, ends, np.diff(np.searchsorted(starts, block.offsets))
 
 
-def word_hashes(block: Block, starts: np.ndarray, ends: np.ndarray, long: int = _LONG_WORD) -> np.ndarray:
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, long: int = _LONG_WORD) -> np.ndarray:
     """A 64-bit hash of the bytes of each word; those over ``long`` bytes are hashed one by one."""
-    out, size, eight = (ends - starts).astype(np.uint64), ends - starts, loads(block.data)
+    out, size, eight = (ends - starts).astype(np.uint64), ends - starts, loads(data)
     out *= _U(0x9E3779B97F4A7C15)
     masks = np.array([2 ** (8 * n) - 1 for n in range(9)], np.uint64)
     left = np.flatnonzero(size <= long)
@@ -120,7 +120,7 @@ def word_hashes(block: Block, starts: np.ndarray, ends: np.ndarray, long: int =
         piece = eight[starts[left] + at] & masks[np.minimum(size[left] - at, 8)]
         out[left] = mix(out[left] ^ piece) + _U(at + 1)
     for i in np.flatnonzero(size > long):
-        digest = hashlib.blake2b(block.data[starts[i]:ends[i]].tobytes(), digest_size=8).digest()
+        digest = hashlib.blake2b(data[starts[i]:ends[i]].tobytes(), digest_size=8).digest()
         out[i] = int.from_bytes(digest, "little")
     return out
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.llm.lm_scoring import score_documents
+from tillstar.llm.packing import pack_documents
 from tillstar.llm.simhash import near_duplicates
 from tillstar.llm.suffix_dedup import drop_repeated_strings
 from tillstar.llm.window_dedup import drop_repeated_windows
@@ -29,3 +31,14 @@ def suffix_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 def simhash_near_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The group of near-duplicates that every document belongs to."""
     return near_duplicates(_documents(spark, sf_dir), shingle=4, distance=4)
+
+
+def packing(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where every document's tokens lie in training sequences of 4096 tokens."""
+    pieces = pack_documents(_documents(spark, sf_dir))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def lm_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log-probability of every document; a fifth of them, by a hash of the id, is not learned from."""
+    return score_documents(_documents(spark, sf_dir), held_out="crc32(CAST(doc_id AS STRING)) % 5 = 1")

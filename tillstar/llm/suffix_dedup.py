@@ -61,7 +61,7 @@ def _segments(width: int, groups: int, homes: int):
             size = np.diff(cuts) + width - 1
             place = start - block.offsets[doc]
 
-            content = word_hashes(block, start, start + size, 256)
+            content = word_hashes(block.data, start, start + size, 256)
             order = np.argsort(content, kind="stable")
             same = split_points(content[order])
             oldest = np.repeat(doc[order[same[:-1]]], np.diff(same))

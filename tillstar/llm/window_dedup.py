@@ -42,7 +42,7 @@ def _windows(width: int, groups: int, homes: int):
             starts, ends, counts = words(block)
             if len(starts) < width:
                 continue
-            hashes = word_hashes(block, starts, ends)
+            hashes = word_hashes(block.data, starts, ends)
             doc = np.repeat(np.arange(len(block)), counts)
             place = np.arange(len(doc)) - np.repeat(np.cumsum(counts) - counts, counts)
             whole = np.flatnonzero(place + width <= np.repeat(counts, counts))
