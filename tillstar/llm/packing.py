@@ -13,6 +13,7 @@ powers of two, which need no padding.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from tillstar.llm.blocks import NULL_ID
 
 POOL = 2048
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -41,8 +42,8 @@ class Limits:
 class WordTokenizer:
     """Token ids of whole texts, looked up word by word.
 
-    For vocabularies that drop white space and never join across it.  Words are
-    tokenized once and kept, up to ``CACHED_WORDS``.
+    For lower-case vocabularies that drop white space and never join across it.
+    Words are tokenized once and kept, up to ``CACHED_WORDS``.
     """
 
     def __init__(self, definition: str):
@@ -55,14 +56,14 @@ class WordTokenizer:
 
     def __call__(self, texts: list[bytes]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        words = [text.split() for text in texts]
+        words = [text.lower().split() for text in texts]
         if len(self.known) > CACHED_WORDS:
             self.known = {}
         new = list({word for own in words for word in own} - self.known.keys())
         for i in range(0, len(new), 1 << 14):
             some = new[i:i + (1 << 14)]
             found = self.tokenizer.encode_batch_fast([word.decode() for word in some], add_special_tokens=False)
-            self.known.update((word, np.array(x.ids, "<u4").tobytes()) for word, x in zip(some, found))
+            self.known.update((word, array("I", x.ids).tobytes()) for word, x in zip(some, found))
         return [b"".join(map(self.known.__getitem__, own)) for own in words]
 
 
@@ -176,7 +177,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str | None = None, end_
 
     ``tokenizer_file`` defaults to ``word_bpe_49k.json`` in the folder that the
     environment variable TOKENIZER_DIR names; the driver reads it.  The
-    vocabulary must drop white space (see :class:`WordTokenizer`).
+    vocabulary must be lower-case and drop white space (see :class:`WordTokenizer`).
     """
     if limits.tokens & (limits.tokens - 1):
         raise ValueError("limits.tokens must be a power of two")
