@@ -4,9 +4,9 @@ A fingerprint is a vector of sums modulo 2**32.  Every paragraph adds its own
 wide vector, so the order of paragraphs does not matter, and a paragraph goes in
 or out by adding or subtracting its fingerprint (:func:`combined`).
 
-Places of the vector: the number of sentences; ``WIDE`` sums to which every
-paragraph adds, which tell texts apart; ``SPREAD`` sums to which each sentence
-adds in one place only, so texts that share sentences agree in many places.
+Places of the vector: the number of sentences; ``SPREAD`` sums to which each
+sentence adds in one place only, so texts that share sentences agree in many
+places; ``WIDE`` sums to which every paragraph adds, which tell texts apart.
 """
 
 from __future__ import annotations
@@ -24,18 +24,26 @@ def _sum(values: Column, value) -> Column:
     return F.aggregate(values, F.lit(0).cast("long"), lambda total, x: (total + value(x)).bitwiseAND(F.lit(MASK)))
 
 
+def _once(value: Column, use) -> Column:
+    """``use(value)``, where ``use`` names the value often but it is computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
 def fingerprint(text: Column) -> Column:
     """The fingerprint of a text as an array of numbers; null is an empty text."""
     text = F.coalesce(text, F.lit(""))
-    paragraphs = F.split(text, "\n", -1)
-    wide = []
-    for seed in map(F.lit, range(WIDE // 2)):
-        hashes = F.transform(paragraphs, lambda p: F.xxhash64(p, seed))
-        wide += [_sum(hashes, lambda h: h.bitwiseAND(F.lit(MASK))), _sum(hashes, lambda h: F.shiftrightunsigned(h, 32))]
+
+    def wide(paragraphs: Column) -> Column:
+        hashes = [F.transform(paragraphs, lambda p: F.xxhash64(p, seed)) for seed in map(F.lit, range(WIDE // 2))]
+        return F.array(*[x for own in hashes for x in (_sum(own, lambda h: h.bitwiseAND(F.lit(MASK))), _sum(own, lambda h: F.shiftrightunsigned(h, 32)))])
+
+    def spread(hashes: Column) -> Column:
+        places = F.transform(F.sequence(F.lit(0), F.lit(SPREAD - 1)), lambda place: _sum(
+            F.filter(hashes, lambda h: h.bitwiseAND(F.lit(SPREAD - 1)) == place), lambda h: F.shiftrightunsigned(h, 32)))
+        return F.concat(F.array(F.size(hashes).cast("long")), places)
+
     sentences = F.transform(F.split(text, r"(?<=[.!?]) |\n", -1), lambda s: F.xxhash64(s))
-    spread = F.transform(F.sequence(F.lit(0), F.lit(SPREAD - 1)), lambda place: _sum(
-        F.filter(sentences, lambda h: h.bitwiseAND(F.lit(SPREAD - 1)) == place), lambda h: F.shiftrightunsigned(h, 32)))
-    return F.concat(F.array(F.size(sentences).cast("long"), *wide), spread)
+    return F.concat(_once(sentences, spread), _once(F.split(text, "\n", -1), wide))
 
 
 def combined(a: Column, b: Column, insert: bool = True) -> Column:
@@ -48,7 +56,7 @@ def likeness(a: Column, b: Column) -> Column:
 
     The sums that still agree tell how many sentences differ.
     """
-    spread = F.zip_with(F.slice(a, WIDE + 2, SPREAD), F.slice(b, WIDE + 2, SPREAD), lambda x, y: (x == y).cast("int"))
+    spread = F.zip_with(F.slice(a, 2, SPREAD), F.slice(b, 2, SPREAD), lambda x, y: (x == y).cast("int"))
     agree = F.aggregate(spread, F.lit(0), lambda total, x: total + x)
     differing = F.when(agree > 0, F.lit(-float(SPREAD)) * F.log(agree / F.lit(SPREAD)))
     both = a[0] + b[0]

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tillstar.llm.blocks import NULL_ID
 
 POOL = 2048
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 1_500_000
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -59,7 +59,7 @@ class WordTokenizer:
         words = [text.lower().split() for text in texts]
         if len(self.known) > CACHED_WORDS:
             self.known = {}
-        new = list({word for own in words for word in own} - self.known.keys())
+        new = list(set().union(*words).difference(self.known))
         for i in range(0, len(new), 1 << 14):
             some = new[i:i + (1 << 14)]
             found = self.tokenizer.encode_batch_fast([word.decode() for word in some], add_special_tokens=False)
