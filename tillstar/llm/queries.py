@@ -9,6 +9,7 @@ from tillstar.llm.boilerplate_lines import drop_boilerplate_lines
 from tillstar.llm.fingerprints import as_hex, fingerprint, likeness, with_next
 from tillstar.llm.lm_scoring import score_documents
 from tillstar.llm.packing import pack_documents
+from tillstar.llm.quality_classifier import learn, score_quality
 from tillstar.llm.simhash import near_duplicates
 from tillstar.llm.suffix_dedup import drop_repeated_strings
 from tillstar.llm.window_dedup import drop_repeated_windows
@@ -61,3 +62,11 @@ def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What every document keeps once the lines that its site repeats are gone."""
     kept = drop_boilerplate_lines(_documents(spark, sf_dir))
     return kept.select("doc_id", "source", "n_lines", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def quality_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely every document is of good quality; a fifth of the ids is not learned from."""
+    fold = "coalesce(crc32(CAST(doc_id AS STRING)) % 5 = 0, false)"
+    documents, labels = _documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/labels.parquet")
+    scored = score_quality(documents, learn(documents, labels.where(f"NOT {fold}"), "quality"))
+    return scored.selectExpr("doc_id", f"{fold} AS held_out", "score", "int(score >= 0.3) AS predicted")
