@@ -20,7 +20,6 @@ def test_accuracy_on_held_out_labels(spark, data_root):
     rows = score_quality(documents, network).join(labels, "doc_id").where("crc32(CAST(doc_id AS STRING)) % 5 = 0").collect()
     right = [(r.score >= 0.3) == bool(r.quality) for r in rows]
     clean = [r.score >= 0.3 for r in rows if r.quality]
-    print(np.mean(right), np.mean(clean), len(rows))
     assert np.mean(right) > 0.95 and np.mean(clean) > 0.98
 
 

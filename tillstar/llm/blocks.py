@@ -93,9 +93,9 @@ def loads(data: np.ndarray) -> np.ndarray:
     return np.ndarray((len(data) + 1,), "<u8", padded, 0, (1,))
 
 
-def words(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def words(block: Block, breaks: np.ndarray = BREAKS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end byte of every word, and the number of words of each document."""
-    gap = BREAKS[block.data]
+    gap = breaks[block.data]
     start, end = ~gap, ~gap
     start[1:] &= gap[:-1]
     end[:-1] &= gap[1:]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.llm.boilerplate_lines import drop_boilerplate_lines
+from tillstar.llm.decontamination import contaminated
 from tillstar.llm.fingerprints import as_hex, fingerprint, likeness, with_next
 from tillstar.llm.lm_scoring import score_documents
 from tillstar.llm.packing import pack_documents
@@ -70,3 +71,8 @@ def quality_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
     documents, labels = _documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/labels.parquet")
     scored = score_quality(documents, learn(documents, labels.where(f"NOT {fold}"), "quality"))
     return scored.selectExpr("doc_id", f"{fold} AS held_out", "score", "int(score >= 0.3) AS predicted")
+
+
+def benchmark_decontamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The benchmark items that documents hold."""
+    return contaminated(_documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
