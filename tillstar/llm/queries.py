@@ -13,6 +13,7 @@ from tillstar.llm.packing import pack_documents
 from tillstar.llm.quality_classifier import learn, score_quality
 from tillstar.llm.simhash import near_duplicates
 from tillstar.llm.suffix_dedup import drop_repeated_strings
+from tillstar.llm.surrogates import with_surrogates
 from tillstar.llm.window_dedup import drop_repeated_windows
 
 
@@ -76,3 +77,8 @@ def quality_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
 def benchmark_decontamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The benchmark items that documents hold."""
     return contaminated(_documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+
+
+def pii_surrogates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with its personal data replaced.  The key serves samples only: keep a secret one for real data."""
+    return with_surrogates(_documents(spark, sf_dir), key=b"sample surrogates")
