@@ -25,6 +25,7 @@ from tillstar.llm.blocks import NULL_ID, Block, blocks, keyed_texts, pack, split
 
 HALF = 16          # a passage is two halves; the next one starts a half later
 SLOTS = 1 << 16
+FREQUENT = 2e-4    # words with a larger share of the corpus carry no weight
 RANK = 512
 ITEMS = 2000       # items searched for at a time
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
@@ -52,7 +53,7 @@ class Terms:
         end = np.minimum(start + 2 * HALF, (first + counts)[doc])
         whole, shared = (np.concatenate([[0], np.cumsum(x)]) for x in (weight**2, np.where(term >= 0, weight**2, 0)))
         energy = whole[end] - whole[start]
-        keep &= shared[end] - shared[start] >= self.near**2 * energy
+        keep &= (energy > 0) & (shared[end] - shared[start] >= self.near**2 * energy)
         keep = np.flatnonzero(keep)
         return Passages(doc[keep], start[keep], end[keep], np.sqrt(energy[keep]), term, weight, hashes, first, counts)
 
@@ -74,7 +75,7 @@ class Passages:
         size = self.end - self.start
         at = np.arange(size.sum()) + np.repeat(self.start - (np.cumsum(size) - size), size)
         passage = np.repeat(np.arange(len(size)), size)
-        own = self.term[at] >= 0
+        own = (self.term[at] >= 0) & (self.weight[at] > 0)
         return passage[own], self.term[at[own]], self.weight[at[own]]
 
     def projected(self, basis: np.ndarray) -> np.ndarray:
@@ -169,14 +170,15 @@ def _items(rows: list) -> tuple[Block, list[np.ndarray]]:
     return hashed(block([r.text.encode() for r in rows])), hashed(block([t.encode() for t in last]))
 
 
-def contaminated(documents: DataFrame, benchmark: DataFrame, near: float = 0.4, share: float = 0.7) -> DataFrame:
+def contaminated(documents: DataFrame, benchmark: DataFrame, near: float = 0.5, share: float = 0.7) -> DataFrame:
     """``doc_id, item_id, cosine, covered`` for every benchmark item in every document.
 
     ``covered`` is the share of the item's words found in order in one place, at
     least ``share``; its last sentence must reach that share as well.  Words are
     lower-cased (A to Z) runs of letters, digits and non-ASCII characters.
 
-    Null and empty texts and items match nothing.  Exact repeats of a row within
+    Null and empty texts and items match nothing, nor do items of nothing but
+    very frequent words (see ``FREQUENT``).  Exact repeats of a row within
     one task give one row; other columns do not matter.  The benchmark is searched
     in blocks of ``ITEMS`` items, so it may be of any size.
     """
@@ -187,7 +189,7 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, near: float = 0.4,
     frequency = np.ones(SLOTS)
     for slot, n in texts.mapInArrow(_frequencies, "slot int, n long").groupBy("slot").sum("n").collect():
         frequency[slot] += n
-    weight = np.log(frequency.sum() / frequency)
+    weight = np.where(frequency > FREQUENT * frequency.sum(), 0, np.log(frequency.sum() / frequency))
     found = None
     for part in range(parts):
         rows = known.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part).orderBy("item_id", "text").collect()
