@@ -41,6 +41,13 @@ def keyed_texts(documents: DataFrame) -> DataFrame:
     )
 
 
+def without(documents: DataFrame, gone: DataFrame) -> DataFrame:
+    """The rows of ``documents`` whose keys (see :func:`keyed_texts`) are not in ``gone``."""
+    keyed = documents.withColumns({"__id": F.coalesce("doc_id", F.lit(NULL_ID)).cast("long"), "__version": F.hash(F.coalesce("text", F.lit("")))})
+    keys = gone.select(F.col("id").alias("__id"), F.col("version").alias("__version"))
+    return keyed.join(keys, ["__id", "__version"], "left_anti").select(*documents.columns)
+
+
 def total_bytes(documents: DataFrame) -> int:
     return documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 

@@ -21,13 +21,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.llm.blocks import NULL_ID, Block, blocks, keyed_texts, pack, split_points, unpack, word_hashes, words
+from tillstar.llm.blocks import NULL_ID, Block, blocks, keyed_texts, pack, split_points, unpack, without, word_hashes, words
+from tillstar.session import checkpoint_root, materialize
 
 HALF = 16          # a passage is two halves; the next one starts a half later
 SLOTS = 1 << 16
 FREQUENT = 2e-4    # words with a larger share of the corpus carry no weight
 RANK = 512
 ITEMS = 2000       # items searched for at a time
+HITS = "id long, version int, item_id long, cosine double, covered double"
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 GAPS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
@@ -150,9 +152,9 @@ def _search(terms, basis, items, share: float):
                 if covered >= share and common_length(answer, around) >= share * len(answer):
                     best = found.get((doc, item_id), (0.0, 0.0))
                     found[doc, item_id] = (max(best[0], float(near[p, i])), max(best[1], covered))
-            rows = [(int(block.ids[d]), int(i), *x) for (d, i), x in found.items()]
-            yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 4, (pa.int64(), pa.int64(), pa.float64(), pa.float64()))],
-                                  ["id", "item_id", "cosine", "covered"])
+            rows = [(int(block.ids[d]), int(block.versions[d]), int(i), *x) for (d, i), x in found.items()]
+            yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 5, (pa.int64(), pa.int32(), pa.int64(), pa.float64(), pa.float64()))],
+                                  ["id", "version", "item_id", "cosine", "covered"])
     return run
 
 
@@ -170,19 +172,9 @@ def _items(rows: list) -> tuple[Block, list[np.ndarray]]:
     return hashed(block([r.text.encode() for r in rows])), hashed(block([t.encode() for t in last]))
 
 
-def contaminated(documents: DataFrame, benchmark: DataFrame, near: float = 0.5, share: float = 0.7) -> DataFrame:
-    """``doc_id, item_id, cosine, covered`` for every benchmark item in every document.
-
-    ``covered`` is the share of the item's words found in order in one place, at
-    least ``share``; its last sentence must reach that share as well.  Words are
-    lower-cased (A to Z) runs of letters, digits and non-ASCII characters.
-
-    Null and empty texts and items match nothing, nor do items of nothing but
-    very frequent words (see ``FREQUENT``).  Exact repeats of a row within
-    one task give one row; other columns do not matter.  The benchmark is searched
-    in blocks of ``ITEMS`` items, so it may be of any size.
-    """
+def _hits(documents: DataFrame, benchmark: DataFrame, near: float, share: float) -> DataFrame:
     spark = documents.sparkSession
+    checkpoint_root(spark)
     texts = keyed_texts(documents)
     known = benchmark.where("item_id IS NOT NULL AND text RLIKE '[A-Za-z0-9\\u0080-\\uffff]'").select("item_id", "text").distinct()
     parts = known.count() // ITEMS + 1
@@ -218,8 +210,29 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, near: float = 0.5,
 
         named = [(r.item_id, item, answer) for r, item, answer in zip(rows, own, answers)]
         task = _search(shared[0], spark.sparkContext.broadcast(basis), spark.sparkContext.broadcast((item_rows @ basis, named)), share)
-        hits = texts.mapInArrow(task, "id long, item_id long, cosine double, covered double")
+        hits = texts.mapInArrow(task, HITS)
         found = hits if found is None else found.union(hits)
     if found is None:
-        found = spark.createDataFrame([], "id long, item_id long, cosine double, covered double")
+        found = spark.createDataFrame([], HITS)
+    return found
+
+
+def contaminated(documents: DataFrame, benchmark: DataFrame, near: float = 0.5, share: float = 0.7) -> DataFrame:
+    """``doc_id, item_id, cosine, covered`` for every benchmark item in every document.
+
+    ``covered`` is the share of the item's words found in order in one place, at
+    least ``share``; its last sentence must reach that share as well.  Words are
+    lower-cased (A to Z) runs of letters, digits and non-ASCII characters.
+
+    Null and empty texts and items match nothing, nor do items of nothing but
+    very frequent words (see ``FREQUENT``).  Exact repeats of a row within
+    one task give one row; other columns do not matter.  The benchmark is searched
+    in blocks of ``ITEMS`` items, so it may be of any size.
+    """
+    found = _hits(documents, benchmark, near, share)
     return found.select(F.nullif("id", F.lit(NULL_ID)).alias("doc_id"), "item_id", "cosine", "covered")
+
+
+def drop_contaminated(documents: DataFrame, benchmark: DataFrame, near: float = 0.5, share: float = 0.7) -> DataFrame:
+    """The rows of ``documents``, unchanged, that hold no benchmark item."""
+    return without(documents, materialize(_hits(documents, benchmark, near, share).select("id", "version").distinct()))

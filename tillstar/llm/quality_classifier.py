@@ -104,19 +104,35 @@ def learn(documents: DataFrame, labels: DataFrame, label: str = "quality", sampl
     return train([r.text.encode() for r in rows], np.array([r.label for r in rows], np.float32))
 
 
+def _scores(network: Network, texts: list[bytes]) -> np.ndarray:
+    scores, first, ends = [np.zeros(0)], 0, np.cumsum([len(t) for t in texts])
+    while first < len(texts):
+        last = max(first + 1, int(np.searchsorted(ends, (ends[first - 1] if first else 0) + SLICE_BYTES)))
+        scores.append(network.scores(texts[first:last]))
+        first = last
+    return np.concatenate(scores)
+
+
 def _score(network):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, scores, first = batch.column("body").to_pylist(), [], 0
-            ends = np.cumsum([len(t) for t in texts])
-            while first < len(texts):
-                last = max(first + 1, int(np.searchsorted(ends, (ends[first - 1] if first else 0) + SLICE_BYTES)))
-                scores.append(network.value.scores(texts[first:last]))
-                first = last
-            yield pa.record_batch([batch.column("id"), pa.array(np.concatenate(scores) if scores else [], pa.float64())], ["id", "score"])
+            scores = _scores(network.value, batch.column("body").to_pylist())
+            yield pa.record_batch([batch.column("id"), pa.array(scores, pa.float64())], ["id", "score"])
     return run
 
 
+def keep_quality(documents: DataFrame, network: Network, least: float = 0.3) -> DataFrame:
+    """The rows of ``documents``, unchanged, that score at least ``least``."""
+    net = documents.sparkSession.sparkContext.broadcast(network)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [(t or "").encode() for t in batch.column("text").to_pylist()]
+            yield batch.filter(pa.array(_scores(net.value, texts) >= least, pa.bool_()))
+
+    return documents.mapInArrow(run, documents.schema)
+
+
 def score_quality(documents: DataFrame, network: Network) -> DataFrame:
     """``doc_id, score`` for every row, from the whole text alone.
 

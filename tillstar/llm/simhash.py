@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.llm.blocks import NULL_ID, keyed_texts, mix, split_points
+from tillstar.llm.blocks import NULL_ID, keyed_texts, mix, split_points, without
 from tillstar.llm.components import components
 from tillstar.session import checkpoint_root, materialize
 
@@ -51,7 +51,7 @@ def _fingerprints(shingle: int, seed: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.array([fingerprint(body.as_py(), shingle, seed) for body in batch.column("body")], np.uint64)
-            yield pa.record_batch([batch.column("id"), pa.array(found.view(np.int64))], ["id", "fingerprint"])
+            yield pa.record_batch([batch.column("id"), batch.column("version"), pa.array(found.view(np.int64))], ["id", "version", "fingerprint"])
     return run
 
 
@@ -125,6 +125,22 @@ def _stars(distance: int):
     return run
 
 
+def _grouped(documents: DataFrame, shingle: int, distance: int, seed: int) -> DataFrame:
+    """``id, version, fingerprint`` of every row with the ``root`` and smallest id of its component."""
+    checkpoint_root(documents.sparkSession)
+    own = materialize(keyed_texts(documents).mapInArrow(_fingerprints(shingle, seed), "id long, version int, fingerprint long"))
+    distinct = materialize(own.groupBy("fingerprint").agg(F.min("id").alias("oldest")))
+    groups = distinct.count() * len(list(combinations(segments(distance), 2))) // GROUP_ROWS + 1
+    links = distinct.select("fingerprint").mapInArrow(_meetings(distance, groups), "group int, key long, fingerprint long") \
+        .groupBy("group").applyInArrow(_stars(distance), "a long, b long")
+    roots = components(links).withColumnRenamed("node", "fingerprint")
+    oldest = roots.join(distinct, "fingerprint").groupBy("root").agg(F.min("oldest").alias("component"))
+    linked = roots.join(oldest, "root").select("fingerprint", "root", "component")
+    of = distinct.join(linked, "fingerprint", "left").select(
+        "fingerprint", F.coalesce("root", "fingerprint").alias("root"), F.coalesce("component", "oldest").alias("component"))
+    return own.join(of, "fingerprint")
+
+
 def near_duplicates(documents: DataFrame, shingle: int = 4, distance: int = 4, seed: int = 42) -> DataFrame:
     """``doc_id, fingerprint, component_id`` of every row.
 
@@ -137,17 +153,24 @@ def near_duplicates(documents: DataFrame, shingle: int = 4, distance: int = 4, s
     has fingerprint zero and links like any other.  Repeated rows each get their
     row.  A null id comes after all others.  Other columns do not matter.
     """
-    checkpoint_root(documents.sparkSession)
-    own = materialize(keyed_texts(documents).select("id", "body").mapInArrow(_fingerprints(shingle, seed), "id long, fingerprint long"))
-    distinct = materialize(own.groupBy("fingerprint").agg(F.min("id").alias("oldest")))
-    groups = distinct.count() * len(list(combinations(segments(distance), 2))) // GROUP_ROWS + 1
-    links = distinct.select("fingerprint").mapInArrow(_meetings(distance, groups), "group int, key long, fingerprint long") \
-        .groupBy("group").applyInArrow(_stars(distance), "a long, b long")
-    roots = components(links).withColumnRenamed("node", "fingerprint")
-    oldest = roots.join(distinct, "fingerprint").groupBy("root").agg(F.min("oldest").alias("component"))
-    linked = roots.join(oldest, "root").select("fingerprint", "component")
-    of = distinct.join(linked, "fingerprint", "left").select("fingerprint", F.coalesce("component", "oldest").alias("component"))
     missing = F.lit(NULL_ID)
-    return own.join(of, "fingerprint").select(
+    return _grouped(documents, shingle, distance, seed).select(
         F.nullif("id", missing).alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         F.nullif("component", missing).alias("component_id"))
+
+
+def drop_near_duplicates(documents: DataFrame, shingle: int = 4, distance: int = 4, seed: int = 42) -> DataFrame:
+    """The rows of ``documents``, unchanged, with one document of each group of near-duplicates.
+
+    The one with the smallest ``doc_id`` stays (then the one with the smallest
+    hash of its text), once if its row repeats.
+    """
+    rows = _grouped(documents, shingle, distance, seed).groupBy("root", "id", "version").count()
+    first = rows.groupBy("root").agg(F.min(F.struct("id", "version")).alias("first"))
+    marked = materialize(rows.join(first, "root").select("id", "version", "count", (F.struct("id", "version") == F.col("first")).alias("stays"))
+                         .where("NOT stays OR count > 1"))
+    kept, repeated = without(documents, marked), marked.where("stays")
+    if repeated.isEmpty():
+        return kept
+    return kept.union(without(documents, keyed_texts(documents).select("id", "version").join(repeated, ["id", "version"], "left_anti"))
+                      .dropDuplicates(["doc_id", "text"]))
