@@ -53,6 +53,10 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[bytes, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)  # tokens that end a word
+        self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.marks = {"": b"", **{mark: self._ids(self.tokenizer.encode(mark, add_special_tokens=False)) for mark in ".,"}}
 
     def __call__(self, texts: list[bytes]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
@@ -61,12 +65,36 @@ class WordTokenizer:
             self.known = {}
         new = list(set().union(*words).difference(self.known))
         for i in range(0, len(new), 1 << 14):
-            some = new[i:i + (1 << 14)]
-            found = self.tokenizer.encode_batch_fast([word.decode() for word in some], add_special_tokens=False)
-            self.known.update((word, array("I", x.ids).tobytes()) for word, x in zip(some, found))
+            self.known.update(self._tokenized(new[i:i + (1 << 14)]))
         return [b"".join(map(self.known.__getitem__, own)) for own in words]
 
 
+    @staticmethod
+    def _ids(encoding) -> bytes:
+        return array("I", encoding.ids).tobytes()
+
+    def _tokenized(self, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        """Ids of each word.  Words of letters alone, a mark after them aside, go in one line: each has one end token."""
+        plain, others = [], []
+        for word in words:
+            text = word.decode()
+            mark = text[-1] if text[-1] in ".," else ""
+            letters = text[:-1] if mark else text
+            if letters.isalpha():
+                plain.append((word, letters, mark))
+            else:
+                others.append(word)
+        line = self.tokenizer.encode_batch_fast([" ".join(letters for _, letters, _ in plain)], add_special_tokens=False)[0].ids
+        ends = np.flatnonzero(self.ends[line]) + 1 if line else np.zeros(0, np.int64)
+        if len(ends) == len(plain):
+            ids, ends = array("I", line).tobytes(), (4 * ends).tolist()
+            yield from ((word, ids[a:b] + self.marks[mark]) for (word, _, mark), a, b in zip(plain, [0, *ends], ends))
+        else:
+            others = words
+        found = self.tokenizer.encode_batch_fast([word.decode() for word in others], add_special_tokens=False)
+        yield from zip(others, map(self._ids, found))
+
+
 @dataclass
 class Packer:
     """Places examples into sequences; pieces come out as soon as a sequence is full."""
