@@ -202,8 +202,8 @@ def _hits(documents: DataFrame, benchmark: DataFrame, near: float, share: float)
         sums = texts.mapInArrow(_sketches(*shared), "term int, row binary").groupBy("term").applyInArrow(_row_sum, "term int, row binary")
         for term, row in sums.collect():
             total[term] = unpack(bytes(row))[0]
-        # Every item weighs as much as a usual direction of the corpus, so that items found once are in the space too.
-        level = max(1.0, np.linalg.norm(total) / np.sqrt(rank))
+        # Every item weighs more than the strongest direction of the corpus, so that items found once are in the space too.
+        level = max(1.0, 2 * np.linalg.norm(total, 2))
         total += level * (item_rows.T @ (item_rows @ probe)) + 1e-6 * level * probe
         lower = np.linalg.cholesky((probe.T @ total + total.T @ probe) / 2 + 1e-6 * level * np.eye(rank))
         basis = np.linalg.svd(np.linalg.solve(lower, total.T).T, full_matrices=False)[0].astype(np.float32)
@@ -217,7 +217,7 @@ def _hits(documents: DataFrame, benchmark: DataFrame, near: float, share: float)
     return found
 
 
-def contaminated(documents: DataFrame, benchmark: DataFrame, near: float = 0.5, share: float = 0.7) -> DataFrame:
+def contaminated(documents: DataFrame, benchmark: DataFrame, near: float = 0.4, share: float = 0.7) -> DataFrame:
     """``doc_id, item_id, cosine, covered`` for every benchmark item in every document.
 
     ``covered`` is the share of the item's words found in order in one place, at
@@ -233,6 +233,6 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, near: float = 0.5,
     return found.select(F.nullif("id", F.lit(NULL_ID)).alias("doc_id"), "item_id", "cosine", "covered")
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, near: float = 0.5, share: float = 0.7) -> DataFrame:
+def drop_contaminated(documents: DataFrame, benchmark: DataFrame, near: float = 0.4, share: float = 0.7) -> DataFrame:
     """The rows of ``documents``, unchanged, that hold no benchmark item."""
     return without(documents, materialize(_hits(documents, benchmark, near, share).select("id", "version").distinct()))
