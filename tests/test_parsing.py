@@ -96,3 +96,11 @@ def test_quoted_split_round_trip(spark):
             assert out == want
 
     check()
+
+
+def test_nothing_may_follow_an_integer_or_strict_date(spark):
+    from tillstar.functions import parsing
+
+    rows = spark.createDataFrame([("5\r", "2019-01-02 03:04:05\r"), ("5\n", "2019-01-02 03:04:05\n")], "n string, at string")
+    found = rows.select(rows.n.rlike(parsing.INTEGER_TEXT), rows.at.rlike(parsing.STRICT_TIMESTAMP)).collect()
+    assert {tuple(r) for r in found} == {(False, False)}

@@ -165,3 +165,16 @@ def test_csv_stream_equals_batch_reader(spark):
     )
     # The same files read in batch get the same line numbers.
     assert_same_rows(rows(landing.read_drop_files(spark, f"{root}/inbox")), rows(table))
+
+
+def test_streams_into_a_loaded_warehouse_lose_nothing(spark, scratch):
+    wh = Warehouse(spark, f"{scratch}/wh")
+    master(spark, wh)
+    sale = spark.createDataFrame([(1, 20190504, 100000, 1, 100, 1, "10.00")],
+                                 "order_id bigint, date_id int, time_id int, product_id bigint, customer_id bigint, quantity_ordered int, total_sale string")
+    wh.append_new("sales", sale.withColumn("total_sale", sale.total_sale.cast("decimal(10,2)")), batch=wh.next_batch())
+    for number, files in enumerate((FILES[:1], FILES[2:])):  # each stream starts with a checkpoint of its own
+        write_lines(spark, f"{scratch}/in{number}", files)
+        star_stream.start_star_stream(spark, f"{scratch}/in{number}", wh, f"{scratch}/ck{number}").awaitTermination()
+    assert {r.order_id for r in wh.table("sales").collect()} == {1, 10, 13, 17, 18}
+    assert wh.next_batch() == 2

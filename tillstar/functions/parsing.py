@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optional sign followed by ASCII digits, nothing else (no padding).
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 # A field of the quoted dialect: a double-quoted run (where "" stands for one
 # quote) or an unquoted run that does not start with a quote.
@@ -22,12 +22,12 @@ QUOTED_LINE = f"^{_FIELD}(?:,{_FIELD})*+$"
 _FIELD_TOKEN = f",({_QUOTED_FIELD}|{_BARE_FIELD}|)"
 
 # A finite decimal number, optionally in exponent notation.
-DECIMAL_TEXT = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 
 # Lenient date: digit runs Y-M-D h:m:s at the start; anything after is ignored.
 LENIENT_TIMESTAMP = r"^([0-9]+)-([0-9]+)-([0-9]+) ([0-9]+):([0-9]+):([0-9]+)"
 # Strict date: exactly yyyy-MM-dd HH:mm:ss.
-STRICT_TIMESTAMP = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+STRICT_TIMESTAMP = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
 
 
 def drop_trailing_empty(fields: Column) -> Column:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tillstar.functions.measures import line_total
 from tillstar.operators import dimensions
 from tillstar.plans.star import Star
 from tillstar.plans.warehouse import Warehouse
@@ -14,7 +16,8 @@ def load_star(wh: Warehouse, star: Star, batch: int) -> dict[str, int]:
     """Append the star's new rows to the warehouse and count them per table.
 
     Customers and products are appended first (stored ids are skipped, never
-    updated), then the dates and times of the new sales, then the sales.
+    updated), then the dates and times of the new sales, then the sales, priced
+    with the stored product.
     The new sales are fixed by a checkpoint before anything is written, so a
     replay of the same batch writes the same rows.
     """
@@ -22,7 +25,9 @@ def load_star(wh: Warehouse, star: Star, batch: int) -> dict[str, int]:
         "customers": wh.append_new("customers", star.customers, batch),
         "products": wh.append_new("products", star.products, batch),
     }
-    new_sales = new_rows(wh, "sales", star.sales, batch)
+    price = wh.table("products").select("product_id", "product_price")
+    new_sales = new_rows(wh, "sales", star.sales, batch).join(price, "product_id").withColumn(
+        "total_sale", line_total(F.col("quantity_ordered"), F.col("product_price")))
     counts["dates"] = wh.append_new("dates", dimensions.date_dimension(new_sales), batch)
     counts["times"] = wh.append_new("times", dimensions.time_dimension(new_sales), batch)
     counts["sales"] = wh.append_new("sales", new_sales, batch)
@@ -56,10 +61,7 @@ def load_drop(wh: Warehouse, lines: DataFrame, batch: int, dialect: str = "plain
     the same batch.  Returns rows written per star table and the number of
     zero-priced sales.
     """
-    from pyspark.sql import functions as F
-
     from tillstar.functions import calendar
-    from tillstar.functions.measures import line_total
     from tillstar.operators.dedup import first_per_key
     from tillstar.sources import landing
 

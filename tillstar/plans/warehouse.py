@@ -15,6 +15,7 @@ answer.  Nothing is ever deleted.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,8 @@ from pyspark.sql import types as T
 from tillstar.session import checkpoint_root
 
 BATCH = "load_batch"
+#: Batch loads have smaller numbers; each stream has a range of this size.
+STREAM_BATCHES = 1 << 32
 
 _L, _I, _S = T.LongType(), T.IntegerType(), T.StringType()
 _MONEY = T.DecimalType(10, 2)
@@ -34,6 +37,7 @@ def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
 
 
 SCHEMAS: dict[str, T.StructType] = {
+    "streams": _schema(("stream_id", _S), ("first_batch", _L)),
     "customers": _schema(("customer_id", _L), ("customer_name", _S), ("gender", _S)),
     "products": _schema(
         ("product_id", _L), ("product_name", _S), ("product_price", _MONEY), ("supplier_id", _L),
@@ -126,10 +130,31 @@ class Warehouse:
                 out.append(int(n.split("=", 1)[1]))
         return sorted(out)
 
+    def _numbers(self) -> list[int]:
+        """The load batches of all tables, quarantine tables included."""
+        fs, root = self._fs_path("")
+        tables = [t.getPath().getName() for t in fs.listStatus(root) if t.isDirectory()] if fs.exists(root) else []
+        return [batch for table in tables for batch in self.batches(table)]
+
     def next_batch(self) -> int:
-        """One more than the largest load batch of any star table."""
-        seen = [b for t in (*STAR_TABLES, "sales_lines") for b in self.batches(t)]
-        return (max(seen) + 1) if seen else 0
+        """A number that no batch load has used in any table."""
+        return max((b for b in self._numbers() if b < STREAM_BATCHES), default=-1) + 1
+
+    def stream_batch(self, checkpoint: str, batch_id: int) -> int:
+        """The load batch of a stream's micro-batch.
+
+        Every stream numbers its micro-batches from 0, so each gets a range of
+        its own, above those of batch loads and earlier streams.  The range
+        belongs to the id that the stream keeps in its checkpoint: a replayed
+        micro-batch gets its old number, a new checkpoint gets new ones.
+        """
+        stream = json.loads(self.spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+        known = self.table("streams").where(F.col("stream_id") == stream).first()
+        if known:
+            return known["first_batch"] + batch_id
+        first = (max(self._numbers(), default=0) // STREAM_BATCHES + 1) * STREAM_BATCHES
+        self.write_batch("streams", self.spark.createDataFrame([(stream, first)], SCHEMAS["streams"]), first)
+        return first + batch_id
 
     # -- reads ------------------------------------------------------------
     def table(self, name: str, schema: T.StructType | None = None, exclude_batch: int | None = None,

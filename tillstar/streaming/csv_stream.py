@@ -53,17 +53,18 @@ def start_transaction_csv_stream(spark: SparkSession, inbox: str, out: Warehouse
 
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = materialize(parse_transaction_batch(batch, dates))
+        number = out.stream_batch(checkpoint, batch_id)
         out.write_batch(
             "transactions",
             parsed.where(F.col("reason").isNull()).select("file_name", "line_no", *landing.TRANSACTION_COLUMNS),
-            batch_id,
+            number,
         )
         out.write_batch(
             "transaction_csv_rejects",
             parsed.where(F.col("reason").isNotNull()).select(
                 "file_name", "line_no", F.lit("transactions").alias("kind"), "line", "reason"
             ),
-            batch_id,
+            number,
         )
 
     writer = (

@@ -131,7 +131,7 @@ def start_star_stream(spark: SparkSession, lines_path: str, wh: Warehouse, check
     def run(batch: DataFrame, batch_id: int) -> None:
         # The micro-batch is read by several plans; a reliable checkpoint
         # evaluates the source and the deduplication state once.
-        load_micro_batch(wh, materialize(batch), batch_id)
+        load_micro_batch(wh, materialize(batch), wh.stream_batch(checkpoint, batch_id))
 
     writer = (
         till_line_stream(spark, lines_path, files_per_trigger)
