@@ -72,20 +72,21 @@ class Passages:
     first: np.ndarray     # first word of each document
     counts: np.ndarray
 
-    def entries(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Passage, term and weight of every shared word."""
+    def entries(self) -> tuple[np.ndarray, np.ndarray]:
+        """Passage and term of every shared word that carries weight."""
         size = self.end - self.start
         at = np.arange(size.sum()) + np.repeat(self.start - (np.cumsum(size) - size), size)
         passage = np.repeat(np.arange(len(size)), size)
         own = (self.term[at] >= 0) & (self.weight[at] > 0)
-        return passage[own], self.term[at[own]], self.weight[at[own]]
+        return passage[own], self.term[at[own]]
 
     def projected(self, basis: np.ndarray) -> np.ndarray:
-        passage, term, weight = self.entries()
+        """Each passage in the space of ``basis``, whose rows hold the weight of their term."""
+        passage, term = self.entries()
         out = np.zeros((len(self.doc), basis.shape[1]), np.float32)
         cuts = split_points(passage)
         if len(passage):
-            out[passage[cuts[:-1]]] = np.add.reduceat(basis[term] * weight[:, None].astype(np.float32), cuts[:-1])
+            out[passage[cuts[:-1]]] = np.add.reduceat(basis.take(term, 0), cuts[:-1])
         return out
 
 
@@ -99,13 +100,12 @@ def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sketch(passages: Passages, probe: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of A'(A probe) for the normalised passages A, by term."""
-    passage, term, weight = passages.entries()
-    weight = (weight / passages.norm[passage]).astype(np.float32)
-    seen = passages.projected(probe) / passages.norm[:, None].astype(np.float32)
+    """Rows of A'(A probe) for the normalised passages A, by term and short of its weight."""
+    passage, term = passages.entries()
+    seen = passages.projected(probe) / (passages.norm[:, None] ** 2).astype(np.float32)
     order = np.argsort(term, kind="stable")
     cuts = split_points(term[order])
-    return term[order[cuts[:-1]]], np.add.reduceat(seen[passage[order]] * weight[order, None], cuts[:-1]) if len(term) else seen[:0]
+    return term[order[cuts[:-1]]], np.add.reduceat(seen.take(passage[order], 0), cuts[:-1]) if len(term) else seen[:0]
 
 
 def _sketches(terms, probe):
@@ -197,11 +197,12 @@ def _hits(documents: DataFrame, benchmark: DataFrame, near: float, share: float)
 
         rank = min(RANK, len(vocabulary), len(rows) + 32)
         probe = np.linalg.qr(np.random.default_rng(0).normal(size=(len(vocabulary), rank)))[0].astype(np.float32)
-        shared = spark.sparkContext.broadcast(terms), spark.sparkContext.broadcast(probe)
+        own_weight = weight[(vocabulary & np.uint64(SLOTS - 1)).astype(np.int64)][:, None].astype(np.float32)
+        shared = spark.sparkContext.broadcast(terms), spark.sparkContext.broadcast(probe * own_weight)
         total = np.zeros(probe.shape)
         sums = texts.mapInArrow(_sketches(*shared), "term int, row binary").groupBy("term").applyInArrow(_row_sum, "term int, row binary")
         for term, row in sums.collect():
-            total[term] = unpack(bytes(row))[0]
+            total[term] = unpack(bytes(row))[0] * own_weight[term]
         # Every item weighs more than the strongest direction of the corpus, so that items found once are in the space too.
         level = max(1.0, 2 * np.linalg.norm(total, 2))
         total += level * (item_rows.T @ (item_rows @ probe)) + 1e-6 * level * probe
@@ -209,7 +210,7 @@ def _hits(documents: DataFrame, benchmark: DataFrame, near: float, share: float)
         basis = np.linalg.svd(np.linalg.solve(lower, total.T).T, full_matrices=False)[0].astype(np.float32)
 
         named = [(r.item_id, item, answer) for r, item, answer in zip(rows, own, answers)]
-        task = _search(shared[0], spark.sparkContext.broadcast(basis), spark.sparkContext.broadcast((item_rows @ basis, named)), share)
+        task = _search(shared[0], spark.sparkContext.broadcast(basis * own_weight), spark.sparkContext.broadcast((item_rows @ basis, named)), share)
         hits = texts.mapInArrow(task, HITS)
         found = hits if found is None else found.union(hits)
     if found is None:
