@@ -55,7 +55,7 @@ def test_order_pair_counts(spark):
 
 def test_named_frequencies_and_top_k(spark):
     lines, products = frames(spark)
-    freq = affinity.named_pair_frequencies(affinity.order_pair_counts(lines), products)
+    freq = affinity.product_affinity(lines, products, k=10_000)
     got = {(r.product_1, r.product_2): r.frequency for r in freq.collect()}
     assert got == dict(brute_force_names())
     assert got[("E", "E")] == 4  # ids 5 and 6 meet in baskets 4 and 6, both ways
@@ -70,3 +70,15 @@ def test_large_basket_method_is_exact(spark):
     for probe in (1, 3, 64):
         got = [tuple(r) for r in affinity.product_affinity_large_baskets(lines, products, k=5, probe=probe).collect()]
         assert got == want
+
+
+def test_a_large_order_is_spread_over_tasks(spark, monkeypatch):
+    lines, products = frames(spark)
+    monkeypatch.setattr(affinity, "BLOCK", 7)  # the basket of 39 products has six blocks
+    test_order_pair_counts(spark)
+    test_named_frequencies_and_top_k(spark)
+    left, right = affinity._sides(lines, "product_id")
+    cells = left.join(right.select(*affinity.CELL, "product_id").withColumnRenamed("product_id", "other"), affinity.CELL)
+    sizes = {tuple(r)[:3]: r["count"] for r in cells.groupBy(*affinity.CELL).count().collect()}
+    assert sum(n for (order, *_), n in sizes.items() if order == 4) == 39 * 39
+    assert sum(order == 4 for order, *_ in sizes) > 25 and max(sizes.values()) < 39 * 39 / 4

@@ -48,7 +48,7 @@ def test_year_filter_reaches_stored_sales(spark, data_root, scratch):
     from tillstar.sources.feeds import Feeds
 
     wh = Warehouse(spark, scratch)
-    load_star(wh, Star.from_feeds(Feeds(spark, f"{data_root}/sf0.01")), batch=0)
+    load_star(wh, Feeds(spark, f"{data_root}/sf0.01"), batch=0)
     star = Star.from_tables(wh.table("customers"), wh.table("products"), wh.table("sales"))
     text = plan_text(reports.top_products_day_type(star.enriched, 2019))
     scan = [line for line in text.splitlines() if "PushedFilters" in line and "date_id" in line]

@@ -10,6 +10,7 @@ import random
 from helpers import assert_same_rows
 from tillstar.operators.dedup import first_per_key
 from tillstar.operators.facts import SalesLoad
+from tillstar.session import stored
 from tillstar.sources.feeds import PURCHASE_LINES
 
 RECEIVED = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)
@@ -75,6 +76,16 @@ def test_sales_under_forced_skew_splitting(spark):
         assert_same_rows(facts, [(k[0], v[3], v[4]) for k, v in want.items()])
         distinct = {r[0] for r in rows}
         assert load.rejects.count() + len(facts) == len(distinct)
+
+        # Dimensions made by an aggregate, as the star makes them: both joins split the hot key.
+        records = spark.createDataFrame(rows, PURCHASE_LINES).repartition(4)
+        stored_load = SalesLoad(records, stored(first_per_key(products, ["product_id"], "store_id"), "products"),
+                                stored(first_per_key(customers, ["customer_id"], "customer_name"), "customers"))
+        picked = stored_load.first_lines
+        assert picked.count() == len(facts)
+        picked.collect()
+        plan = picked._jdf.queryExecution().executedPlan().toString()
+        assert plan.split("Initial Plan")[0].count("SortMergeJoin(skew=true)") == 2
     finally:
         for k, v in old.items():
             if v is None:

@@ -9,6 +9,7 @@ import os
 import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import assert_same_rows
 from tillstar.operators.facts import SalesLoad
@@ -96,7 +97,6 @@ def test_star_stream_equals_batch(spark, files_per_trigger):
     assert_same_rows(rows(wh.table("transaction_rejects")), rows(expected.rejects))
     star = Star.from_tables(wh.table("customers"), wh.table("products"), expected.facts)
     assert_same_rows(rows(star_stream.store_quarterly_sales(wh)), rows(reports.store_quarterly_sales(star.enriched)))
-    assert_same_rows(rows(star_stream.current_store_quarters(wh)), rows(reports.store_quarterly_sales(star.enriched)))
     assert_same_rows(rows(star_stream.revenue_spikes(wh)), rows(reports.revenue_spikes(star.enriched)))
     daily = star.enriched.groupBy("store_id", "date").agg({"total_sale": "sum", "*": "count"})
     assert_same_rows(rows(star_stream.daily_store_revenue(wh)), rows(daily))
@@ -125,6 +125,40 @@ def test_star_stream_restart_and_replay(spark):
     assert_same_rows(rows(wh.table("transaction_rejects")), rows(expected.rejects))
 
 
+def test_micro_batch_stopped_after_any_write(spark, monkeypatch):
+    """Replays agree with what was stored, even if a product was added in between."""
+    lines = spark.createDataFrame([r + (RECEIVED,) for r in FILES[0] + FILES[1]], PURCHASE_LINES)
+    write = Warehouse.write_batch
+    for stop in (1, 4, 5, 6):
+        wh = Warehouse(spark, work_dir(spark, "stopped"))
+        master(spark, wh)
+        left = [stop]
+
+        def stopping(self, *args):
+            written = write(self, *args)
+            left[0] -= 1
+            if not left[0]:
+                raise RuntimeError("stopped for the test")
+            return written
+
+        monkeypatch.setattr(Warehouse, "write_batch", stopping)
+        with pytest.raises(RuntimeError):
+            star_stream.load_micro_batch(wh, lines, 5)
+        monkeypatch.setattr(Warehouse, "write_batch", write)
+        # Product 9, which line 3 names, arrives before the replay.
+        late = wh.table("products").where("product_id = 1").withColumn("product_id", F.lit(9).cast("bigint"))
+        wh.append_new("products", late, batch=1)
+        star_stream.load_micro_batch(wh, lines, 5)
+        assert sorted(r.order_id for r in wh.table("sales").collect()) == [10, 13, 15, 16]
+        assert {(r.line_seq, r.reason) for r in wh.table("transaction_rejects").collect()} == {
+            (2, "duplicate_order"), (3, "unknown_product"), (4, "missing_field"), (6, "duplicate_order"),
+            (7, "unknown_customer")}
+        assert sum(r.sales for r in wh.table("product_day_delta").collect()) == 4
+        assert {r.date_id for r in wh.table("dates").collect()} == {r.date_id for r in wh.table("sales").collect()}
+        star_stream.load_micro_batch(wh, lines, 6)  # the same lines from another stream add nothing
+        assert wh.table("sales").count() == 4 and wh.table("transaction_rejects").count() == 5
+
+
 CSV_FILES = {
     "transactions_000001.csv": [
         "order_id,order_date,product_id,quantity_ordered,customer_id,time_id",

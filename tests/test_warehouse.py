@@ -3,24 +3,34 @@ audit of a loaded warehouse is clean, catalog tables and views see it."""
 
 from __future__ import annotations
 
+import datetime as dt
+from decimal import Decimal
+from types import SimpleNamespace
+
+import pytest
+
 from tillstar.plans import reports
 from tillstar.plans.etl import load_drop, load_star
 from tillstar.plans.sql import create_view, run_select
 from tillstar.plans.star import Star
 from tillstar.plans.warehouse import STAR_TABLES, Warehouse, constraint_audit, create_star_schema
-from tillstar.sources.feeds import Feeds
+from tillstar.sources.feeds import CATALOG_FEED, PURCHASE_LINES, SHOPPERS, Feeds
+
+QUARANTINE = ("transaction_rejects", "drop_transaction_rejects", "rejected_lines")
 
 
 def test_loading_twice_equals_once_and_audit_is_clean(spark, data_root, scratch):
     feeds = Feeds(spark, f"{data_root}/odd")
     wh = Warehouse(spark, scratch)
-    first = load_star(wh, Star.from_feeds(feeds), batch=wh.next_batch())
+    first = load_star(wh, feeds, batch=wh.next_batch())
     assert first["sales"] > 0
     snapshot = {t: sorted(tuple(r) for r in wh.table(t).collect()) for t in STAR_TABLES}
-    again = load_star(wh, Star.from_feeds(feeds), batch=wh.next_batch())
+    again = load_star(wh, feeds, batch=wh.next_batch())
     assert set(again.values()) == {0}
     load_drop(wh, feeds.landing_lines, batch=wh.next_batch())
+    kept = {t: wh.table(t).count() for t in QUARANTINE}
     load_drop(wh, feeds.landing_lines, batch=wh.next_batch())
+    assert kept == {t: wh.table(t).count() for t in QUARANTINE} and all(kept.values())
     audit = {(r.table_name, r.rule): r.violations for r in constraint_audit(wh).collect()}
     # Loading keeps any non-null name and gender, so only overlong values
     # (which the warehouse's column sizes would refuse) may be reported.
@@ -36,7 +46,7 @@ def test_loading_twice_equals_once_and_audit_is_clean(spark, data_root, scratch)
 
 def test_catalog_tables_and_views(spark, data_root, scratch):
     wh = Warehouse(spark, scratch)
-    load_star(wh, Star.from_feeds(Feeds(spark, f"{data_root}/sf0.001")), batch=0)
+    load_star(wh, Feeds(spark, f"{data_root}/sf0.001"), batch=0)
     names = create_star_schema(wh, "retail_test", reset=True)
     assert "retail_test.sales" in names
     n = run_select(spark, "SELECT count(*) AS n FROM retail_test.sales").first().n
@@ -48,8 +58,37 @@ def test_catalog_tables_and_views(spark, data_root, scratch):
     star = Star.from_tables(wh.table("customers"), wh.table("products"), wh.table("sales"))
     want = sorted(tuple(r) for r in reports.store_quarterly_sales(star.enriched).collect())
     assert sorted(tuple(r) for r in view.collect()) == want
-    try:
-        run_select(spark, "DROP TABLE retail_test.sales")
-        raise AssertionError("a statement that is not a query must be refused")
-    except ValueError:
-        pass
+
+
+def test_only_queries_are_run(spark):
+    spark.range(3).createOrReplaceTempView("three")
+    for query, first in (("SELECT ';a' AS x", ";a"), ("/* how many */ SELECT count(*) FROM three;", 3),
+                         ("WITH t AS (SELECT id FROM three) SELECT max(id) FROM t -- the last", 2),
+                         ("FROM three SELECT id ORDER BY id DESC", 2)):
+        assert run_select(spark, query).first()[0] == first
+    for other in ("DROP VIEW three", "WITH t AS (SELECT 1 AS id) INSERT INTO three SELECT * FROM t",
+                  "FROM three INSERT INTO three SELECT id", "SELECT 1; DROP VIEW three"):
+        with pytest.raises(ValueError):
+            run_select(spark, other)
+        with pytest.raises(ValueError):
+            create_view(spark, "never", other)
+
+
+def test_stored_price_and_view_over_later_loads(spark, scratch):
+    """The rows are made up for the test."""
+    product = "product_id bigint, product_name string, product_price decimal(10,2), supplier_id bigint, supplier_name string, store_id bigint, store_name string"
+    wh = Warehouse(spark, scratch)
+    wh.append_new("products", spark.createDataFrame([(1, "Lamp", Decimal("10.00"), 1, "Acme", 1, "North")], product), batch=0)
+    wh.append_new("customers", spark.createDataFrame([(7, "Ada", "Female")], "customer_id bigint, customer_name string, gender string"), batch=0)
+
+    def load(number, order):
+        lines = spark.createDataFrame([(number, order, dt.datetime(2019, 5, 4), 1, 2, 7, 1, None)], PURCHASE_LINES)
+        catalog = spark.createDataFrame([(1, "Lamp", "20.00$", 1, "Acme", 1, "North", 1)], CATALOG_FEED)
+        feeds = SimpleNamespace(shoppers=spark.createDataFrame([], SHOPPERS), catalog_feed=catalog, purchase_lines=lines)
+        return load_star(wh, feeds, wh.next_batch())
+
+    assert load(1, 100) == {"customers": 0, "products": 0, "dates": 1, "times": 1, "sales": 1}
+    reports.create_store_quarterly_view(spark, wh.files("sales"), wh.files("products"), "quarters_test")
+    assert [tuple(r) for r in spark.table("quarters_test").collect()] == [("North", 2, Decimal("20.00"))]
+    load(2, 101)
+    assert [tuple(r) for r in spark.table("quarters_test").collect()] == [("North", 2, Decimal("40.00"))]

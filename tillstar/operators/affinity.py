@@ -4,10 +4,11 @@ Basket lines are line-grain sales, so each (order, product) appears once.
 Pair tables by id count each unordered pair (``product_a < product_b``) with
 a map-side-combined count.  Name-level reports first reduce each order to
 its distinct names with multiplicities and build only pairs with
-``product_1 <= product_2``, mirroring after aggregation.  Every self-join on
-``order_id`` is a shuffle join; when one order is very large, adaptive
-execution splits its partition on both sides, so the pairs of that order are
-built by many tasks.
+``product_1 <= product_2``, mirroring after aggregation.
+
+Pairs grow with the square of an order, so an order is divided into blocks of
+about ``BLOCK`` products by hash, and the pairs of any two blocks are a join key
+of their own: the pairs of a very large order are built by many tasks.
 """
 
 from __future__ import annotations
@@ -17,6 +18,25 @@ from pyspark.sql import functions as F
 
 from tillstar.session import materialize
 
+BLOCK = 500
+CELL = ["order_id", "_row", "_column"]
+
+
+def _sides(lines: DataFrame, item: str) -> tuple[DataFrame, DataFrame]:
+    """Both sides of the join of every order with itself, to be joined on ``CELL``.
+
+    The ``n`` products of an order lie in ``ceil(n / BLOCK)`` blocks.  A product goes
+    to a row of cells on one side and to a column on the other, so any two meet once.
+    """
+    blocks = lines.groupBy("order_id").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("_blocks"))
+    # Most orders have one block; only the others are worth a join.
+    lines = lines.join(blocks.where(F.col("_blocks") > 1), "order_id", "left").withColumn(
+        "_blocks", F.coalesce("_blocks", F.lit(1).cast("long")))
+    own = F.pmod(F.xxhash64(item), F.col("_blocks"))
+    each = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1))
+    return (lines.withColumn("_row", own).withColumn("_column", each).drop("_blocks"),
+            lines.withColumn("_column", own).withColumn("_row", each).drop("_blocks"))
+
 
 def order_pair_counts(basket_lines: DataFrame) -> DataFrame:
     """For every pair of distinct products bought together, the number of
@@ -24,41 +44,16 @@ def order_pair_counts(basket_lines: DataFrame) -> DataFrame:
     lines = basket_lines.select("order_id", "product_id").where(
         F.col("order_id").isNotNull() & F.col("product_id").isNotNull()
     ).distinct()
-    a = lines.select("order_id", F.col("product_id").alias("product_a"))
-    b = lines.select("order_id", F.col("product_id").alias("product_b"))
+    a, b = _sides(lines, "product_id")
     return (
-        a.join(b, "order_id")
+        a.withColumnRenamed("product_id", "product_a")
+        .join(b.withColumnRenamed("product_id", "product_b"), CELL)
         .where(F.col("product_a") < F.col("product_b"))
         .groupBy("product_a", "product_b")
         .agg(F.count(F.lit(1)).alias("orders"))
     )
 
 
-def named_pair_frequencies(pair_counts: DataFrame, products: DataFrame) -> DataFrame:
-    """Pair frequencies by product name, both orientations.
-
-    Every unordered id pair counts once for (name_a, name_b) and once for
-    (name_b, name_a); ids sharing a name can pair with themselves.
-    """
-    names = products.select("product_id", "product_name")
-    named = (
-        pair_counts.join(names.withColumnRenamed("product_id", "product_a").withColumnRenamed("product_name", "name_a"),
-                         "product_a")
-        .join(names.withColumnRenamed("product_id", "product_b").withColumnRenamed("product_name", "name_b"),
-              "product_b")
-    )
-    both = named.select(
-        F.explode(
-            F.array(
-                F.struct(F.col("name_a").alias("product_1"), F.col("name_b").alias("product_2")),
-                F.struct(F.col("name_b").alias("product_1"), F.col("name_a").alias("product_2")),
-            )
-        ).alias("p"),
-        "orders",
-    )
-    return both.groupBy("p.product_1", "p.product_2").agg(F.sum("orders").alias("frequency"))
-
-
 def product_affinity(basket_lines: DataFrame, products: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` product-name pairs bought together most often, both
     orientations listed, ties broken by the names.
@@ -90,13 +85,14 @@ def _name_pair_frequencies(counts: DataFrame) -> DataFrame:
     sharing one name).  Only pairs with ``product_1 <= product_2`` are built
     per order; the mirrored orientation is added after aggregation.
     """
-    a = counts.select("order_id", F.col("product_name").alias("product_1"), F.col("m").alias("m1"))
-    b = counts.select("order_id", F.col("product_name").alias("product_2"), F.col("m").alias("m2"))
+    a, b = _sides(counts, "product_name")
+    a = a.withColumnsRenamed({"product_name": "product_1", "m": "m1"})
+    b = b.withColumnsRenamed({"product_name": "product_2", "m": "m2"})
     weight = F.when(
         F.col("product_1") == F.col("product_2"), F.col("m1") * (F.col("m1") - 1)
     ).otherwise(F.col("m1") * F.col("m2"))
     half = (
-        a.join(b, "order_id")
+        a.join(b, CELL)
         .where(F.col("product_1") <= F.col("product_2"))
         .select("product_1", "product_2", weight.alias("w"))
         .where(F.col("w") > 0)

@@ -6,11 +6,11 @@ number) of its order.  ``grain='order'`` keeps one sale per order id;
 ``grain='line'`` keeps one per (order id, product id), so baskets keep every
 product.
 
-One left join to the product dimension both checks the product and brings its
-price and attributes; the customer check is a second left join against the
-customer keys.  Both joins are plain equi-joins: Spark broadcasts a
-dimension only when adaptive execution measures it under the broadcast
-threshold, and otherwise sort-merges with skew splitting for hot products.
+Lines are checked and picked on narrow numeric columns; product attributes are
+joined to the picked lines only.  All joins are plain equi-joins.  Spark
+broadcasts a dimension only when it knows that it is small; otherwise adaptive
+execution splits hot products and customers, provided that the dimensions are
+stored tables (see :func:`tillstar.session.stored`).
 """
 
 from __future__ import annotations
@@ -28,7 +28,6 @@ from tillstar.operators.dedup import distinct_by, first_per_key
 REQUIRED_FIELDS = ["order_id", "order_ts", "product_id", "quantity_ordered", "customer_id", "time_id"]
 ORDER_FACT_COLUMNS = ["order_id", "date_id", "time_id", "product_id", "customer_id", "quantity_ordered", "total_sale"]
 LINE_FACT_COLUMNS = ["order_id", "product_id", "date_id", "time_id", "customer_id", "quantity_ordered", "total_sale"]
-PRODUCT_ATTRIBUTES = ["product_name", "product_price", "supplier_id", "supplier_name", "store_id", "store_name"]
 GRAIN_KEYS = {"order": ["order_id"], "line": ["order_id", "product_id"]}
 
 # Reasons a till line does not become a sale, in the order they are tested.
@@ -36,7 +35,7 @@ REJECT_REASONS = ("missing_field", "unknown_product", "unknown_customer", "dupli
 
 
 def classify_lines(lines: DataFrame, products: DataFrame, customers: DataFrame, distinct: bool = True) -> DataFrame:
-    """Till lines with product attributes and the first problem found.
+    """Till lines with the first problem found.
 
     ``problem`` is NULL for a line that qualifies as a sale candidate, else
     ``missing_field``, ``unknown_product`` or ``unknown_customer``.  With
@@ -44,7 +43,7 @@ def classify_lines(lines: DataFrame, products: DataFrame, customers: DataFrame,
     """
     needed = lines.select("line_seq", *REQUIRED_FIELDS)
     distinct = distinct_by(needed, "line_seq") if distinct else needed
-    product_side = products.select("product_id", *PRODUCT_ATTRIBUTES, F.lit(True).alias("_known_product"))
+    product_side = products.select("product_id", F.lit(True).alias("_known_product"))
     customer_side = customers.select("customer_id", F.lit(True).alias("_known_customer"))
     missing = F.lit(False)
     for c in REQUIRED_FIELDS:
@@ -76,24 +75,30 @@ class SalesLoad:
         return classify_lines(self.lines, self.products, self.customers)
 
     @cached_property
-    def chosen(self) -> DataFrame:
-        """Qualifying lines that become sales, with keys, totals and attributes.
+    def first_lines(self) -> DataFrame:
+        """The lines that become sales.
 
         Exact copies of a line need no collapsing here: they are equal, so
         the first line per key is the same with or without them, and the
         feed is shuffled once less.
         """
         qualifying = (
-            classify_lines(self.lines, self.products, self.customers, distinct=False)
-            .where(F.col("problem").isNull())
-            .drop("problem")
+            self.lines.select("line_seq", *REQUIRED_FIELDS)
+            .dropna(subset=REQUIRED_FIELDS)
+            .drop("time_id")
+            .join(self.products.select("product_id"), "product_id", "left_semi")
+            .join(self.customers.select("customer_id"), "customer_id", "left_semi")
         )
-        first = first_per_key(qualifying, GRAIN_KEYS[self.grain], "line_seq")
+        return first_per_key(qualifying, GRAIN_KEYS[self.grain], "line_seq")
+
+    @cached_property
+    def chosen(self) -> DataFrame:
+        """Sales with keys, totals and product attributes."""
         ts = F.col("order_ts")
-        return first.select(
+        return self.first_lines.join(self.products, "product_id").select(
             "*",
             calendar.date_key(ts).alias("date_id"),
-            calendar.time_key(ts).alias("time_id_of_day"),
+            calendar.time_key(ts).alias("time_id"),
             line_total(F.col("quantity_ordered"), F.col("product_price")).alias("total_sale"),
             F.to_date(ts).alias("date"),
         )
@@ -103,12 +108,12 @@ class SalesLoad:
         """The sales fact rows (the feed's own ``time_id`` is replaced by the
         time of day of ``order_ts``)."""
         cols = ORDER_FACT_COLUMNS if self.grain == "order" else LINE_FACT_COLUMNS
-        return self.chosen.drop("time_id").withColumnRenamed("time_id_of_day", "time_id").select(*cols)
+        return self.chosen.select(*cols)
 
     @cached_property
     def enriched(self) -> DataFrame:
         """Sales with product attributes and the order date, for reports."""
-        return self.chosen.drop("time_id").withColumnRenamed("time_id_of_day", "time_id").select(
+        return self.chosen.select(
             *(ORDER_FACT_COLUMNS if self.grain == "order" else LINE_FACT_COLUMNS),
             "date",
             "product_name",
@@ -123,7 +128,7 @@ class SalesLoad:
         """Every distinct line that is not a sale, with the first reason that
         applies; facts and rejects cover each line exactly once."""
         return (
-            self.classified.join(self.chosen.select("line_seq"), "line_seq", "left_anti")
+            self.classified.join(self.first_lines.select("line_seq"), "line_seq", "left_anti")
             .select("line_seq", "order_id", F.coalesce("problem", F.lit("duplicate_order")).alias("reason"))
         )
 

@@ -1,46 +1,132 @@
-"""Warehouse loads: the star from feeds or from a CSV drop, dimensions before facts."""
+"""Warehouse loads: feeds, CSV drops and streamed till lines.
+
+All three go through :func:`load_lines`.  It decides what becomes of every
+transaction line, stores that decision in the ``line_outcomes`` table, and
+derives dates, times, sales and rejects from the stored rows.  A load that stops
+after any write and runs again under the same number therefore ends the same,
+even if master data changed in between, and a line that was recorded once is
+never recorded again.
+"""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.functions import calendar
 from tillstar.functions.measures import line_total
 from tillstar.operators import dimensions
-from tillstar.plans.star import Star
-from tillstar.plans.warehouse import Warehouse
+from tillstar.operators.dedup import first_per_key
+from tillstar.operators.facts import REQUIRED_FIELDS, classify_lines
+from tillstar.plans.warehouse import SCHEMAS, Warehouse
 from tillstar.session import materialize
+from tillstar.sources import landing
+from tillstar.sources.feeds import Feeds
+
+log = logging.getLogger(__name__)
+
+#: What tells one transaction line from another.
+ORIGIN = ["file_name", "line_no", "line_hash"]
+
+
+def till_lines(purchase_lines: DataFrame) -> DataFrame:
+    """Lines of the till feed as :func:`load_lines` takes them; they belong to no file."""
+    return purchase_lines.select(
+        F.lit("").alias("file_name"), F.col("line_seq").alias("line_no"),
+        F.xxhash64(*REQUIRED_FIELDS).alias("line_hash"), *REQUIRED_FIELDS,
+    )
+
+
+def _unrecorded(wh: Warehouse, lines: DataFrame, batch: int) -> tuple[DataFrame, DataFrame]:
+    """Distinct lines that no other load recorded, and the stored orders among them.
+
+    Only stored rows within the lines' own ranges of numbers and orders are read:
+    Parquet statistics skip the files of older loads.
+    """
+    outcomes, sales = wh.table("line_outcomes", exclude_batch=batch), wh.table("sales", exclude_batch=batch)
+    if wh.batches("line_outcomes") or wh.batches("sales"):
+        low_line, high_line, low_order, high_order = lines.agg(
+            F.min("line_no"), F.max("line_no"), F.min("order_id"), F.max("order_id")).first()
+        outcomes = outcomes.where(F.col("line_no").between(low_line, high_line))
+        sales = sales.where(F.col("order_id").between(low_order, high_order))
+        # The stored side is reduced to these lines first, so history is not shuffled.
+        recorded = outcomes.select(*ORIGIN).join(lines.select(*ORIGIN), ORIGIN, "left_semi")
+        lines = lines.join(recorded, ORIGIN, "left_anti")
+    lines = materialize(lines.dropDuplicates(ORIGIN))
+    return lines, sales.select("order_id").join(lines.select("order_id"), "order_id", "left_semi")
+
+
+def _outcomes(wh: Warehouse, lines: DataFrame, batch: int, prices: DataFrame) -> DataFrame:
+    """Each new line with its sale, or the reason why it is none."""
+    lines, stored_orders = _unrecorded(wh, lines, batch)
+    classified = classify_lines(
+        lines.select(F.struct(*ORIGIN).alias("line_seq"), *REQUIRED_FIELDS),
+        wh.table("products"), wh.table("customers"), distinct=False,
+    )
+    candidates = classified.where(F.col("problem").isNull()).select("order_id", "line_seq")
+    first = candidates.groupBy("order_id").agg(F.min("line_seq").alias("line_seq")).join(
+        stored_orders, "order_id", "left_anti").select("line_seq", F.lit(True).alias("_sold"))
+    ts = F.col("order_ts")
+    return (
+        classified.join(first, "line_seq", "left")
+        .join(prices.select("product_id", F.col("product_price").alias("_price")), "product_id", "left")
+        .select(
+            "line_seq.*", "order_id",
+            F.when(F.col("_sold").isNull(), F.coalesce("problem", F.lit("duplicate_order"))).alias("reason"),
+            calendar.date_key(ts).alias("date_id"), calendar.time_key(ts).alias("time_id"), "product_id", "customer_id",
+            "quantity_ordered",
+            line_total(F.col("quantity_ordered"), F.coalesce("_price", F.lit(0).cast("decimal(10,2)"))).alias("total_sale"),
+        )
+    )
 
 
-def load_star(wh: Warehouse, star: Star, batch: int) -> dict[str, int]:
-    """Append the star's new rows to the warehouse and count them per table.
+def load_lines(wh: Warehouse, lines: DataFrame, batch: int, prices: DataFrame | None = None) -> DataFrame:
+    """Load transaction lines as one load batch and return their stored outcomes.
 
-    Customers and products are appended first (stored ids are skipped, never
-    updated), then the dates and times of the new sales, then the sales, priced
-    with the stored product.
-    The new sales are fixed by a checkpoint before anything is written, so a
-    replay of the same batch writes the same rows.
+    ``lines`` holds ``file_name, line_no, line_hash`` and the transaction fields.
+    The first line of an order, by file and number, whose product and customer are
+    stored becomes its sale, unless the order is stored.  Its total is the quantity
+    times the price in ``prices`` (default: the stored products), 0.00 for a
+    product that ``prices`` lacks.  Dates and times are appended before sales.
     """
-    counts = {
-        "customers": wh.append_new("customers", star.customers, batch),
-        "products": wh.append_new("products", star.products, batch),
-    }
-    price = wh.table("products").select("product_id", "product_price")
-    new_sales = new_rows(wh, "sales", star.sales, batch).join(price, "product_id").withColumn(
-        "total_sale", line_total(F.col("quantity_ordered"), F.col("product_price")))
-    counts["dates"] = wh.append_new("dates", dimensions.date_dimension(new_sales), batch)
-    counts["times"] = wh.append_new("times", dimensions.time_dimension(new_sales), batch)
-    counts["sales"] = wh.append_new("sales", new_sales, batch)
+    if not wh.has_batch("line_outcomes", batch):
+        prices = wh.table("products") if prices is None else prices
+        wh.write_batch("line_outcomes", _outcomes(wh, lines, batch, prices), batch)
+    outcomes = wh.table("line_outcomes", only_batch=batch)
+    sold = outcomes.where(F.col("reason").isNull())
+    wh.append_new("dates", dimensions.date_dimension(sold), batch, count=False)
+    wh.append_new("times", dimensions.time_dimension(sold), batch, count=False)
+    wh.write_batch("sales", sold.select(*SCHEMAS["sales"].fieldNames()), batch)
+    return outcomes
+
+
+def _report(wh: Warehouse, batch: int, **more: int) -> dict[str, int]:
+    """Rows that a load wrote per table, kept in ``load_counts`` as well."""
+    counts = {name: wh.table(name, only_batch=batch).count() for name in ("customers", "products", "dates", "times", "sales")}
+    counts |= more
+    wh.write_batch("load_counts", wh.spark.createDataFrame(list(counts.items()), SCHEMAS["load_counts"]), batch)
+    log.info("load %s: %s", batch, counts)
     return counts
 
 
-def new_rows(wh: Warehouse, table: str, df: DataFrame, batch: int) -> DataFrame:
-    """Rows of ``df`` whose key is not stored by another load batch, fixed by
-    a reliable checkpoint."""
-    from tillstar.plans.warehouse import KEYS
+def load_star(wh: Warehouse, feeds: Feeds, batch: int) -> dict[str, int]:
+    """Append what the feeds add to the warehouse and count it per table.
+
+    Stored customers and products are never updated, and sales are priced with the
+    stored product.  Lines that become no sale go to ``transaction_rejects``.
+    """
+    wh.append_new("customers", dimensions.customer_dim(feeds.shoppers), batch, count=False)
+    wh.append_new("products", dimensions.product_dim(feeds.catalog_feed), batch, count=False)
+    write_till_rejects(wh, load_lines(wh, till_lines(feeds.purchase_lines), batch), batch)
+    return _report(wh, batch)
 
-    existing = wh.table(table, exclude_batch=batch).select(*KEYS[table])
-    return materialize(df.join(existing, KEYS[table], "left_anti"))
+
+def write_till_rejects(wh: Warehouse, outcomes: DataFrame, batch: int) -> None:
+    """Quarantine the till lines that became no sale."""
+    rejects = outcomes.where(F.col("reason").isNotNull())
+    wh.write_batch("transaction_rejects", rejects.select(F.col("line_no").alias("line_seq"), "order_id", "reason"), batch)
 
 
 def load_drop(wh: Warehouse, lines: DataFrame, batch: int, dialect: str = "plain",
@@ -49,80 +135,29 @@ def load_drop(wh: Warehouse, lines: DataFrame, batch: int, dialect: str = "plain
 
     * customers and products: per id the first parsed line in
       ``(file_name, line_no)`` order; ids already stored are skipped;
-    * sales: parsed transaction lines whose product and customer are stored
-      (before or by this drop); per order id the first such line in drop
-      order, unless the order is already stored.  ``total_sale`` is the
-      quantity times the price of the product's first parsed line in this
-      drop, or 0.00 when the drop has no line for the product;
-    * dates and times of the new sales are appended before the sales.
-
-    Rejected lines and transactions that do not become sales are written to
-    the ``rejected_lines`` and ``drop_transaction_rejects`` quarantine tables of
-    the same batch.  Returns rows written per star table and the number of
-    zero-priced sales.
-    """
-    from tillstar.functions import calendar
-    from tillstar.operators.dedup import first_per_key
-    from tillstar.sources import landing
-
-    pos = F.struct("file_name", "line_no").alias("_pos")
-    customers = first_per_key(
-        landing.ingest(lines, "customers", dialect).select(pos, *landing.CUSTOMER_COLUMNS), ["customer_id"], "_pos"
-    )
-    products = first_per_key(
-        landing.ingest(lines, "products", dialect).select(pos, *landing.PRODUCT_COLUMNS), ["product_id"], "_pos"
-    )
-    counts = {
-        "customers": wh.append_new("customers", customers, batch),
-        "products": wh.append_new("products", products, batch),
-    }
+    * transactions: see :func:`load_lines`.  The price is that of the product's
+      first parsed line in this drop, or 0.00 when the drop has no line for it.
 
-    tx = landing.ingest(lines, "transactions", "plain", dates).select(
-        "file_name", "line_no", pos, *landing.TRANSACTION_COLUMNS
-    )
-    known_products = wh.table("products").select("product_id", F.lit(True).alias("_kp"))
-    known_customers = wh.table("customers").select("customer_id", F.lit(True).alias("_kc"))
-    drop_price = products.select("product_id", F.col("product_price").alias("_drop_price"))
-    classified = (
-        tx.join(known_products, "product_id", "left")
-        .join(known_customers, "customer_id", "left")
-        .withColumn(
-            "reason",
-            F.when(F.col("_kp").isNull(), F.lit("unknown_product")).when(
-                F.col("_kc").isNull(), F.lit("unknown_customer")
-            ),
-        )
-    )
-    first = first_per_key(
-        classified.where(F.col("reason").isNull()).drop("reason", "_kp", "_kc"), ["order_id"], "_pos"
-    )
-    existing = wh.table("sales", exclude_batch=batch).select("order_id")
-    ts = F.col("order_date")
-    new_sales = materialize(
-        first.join(existing, "order_id", "left_anti")
-        .join(drop_price, "product_id", "left")
-        .select(
-            "order_id",
-            calendar.date_key(ts).alias("date_id"),
-            calendar.time_key(ts).alias("time_id"),
-            "product_id",
-            "customer_id",
-            "quantity_ordered",
-            line_total(F.col("quantity_ordered"), F.coalesce("_drop_price", F.lit(0).cast("decimal(10,2)"))).alias(
-                "total_sale"
-            ),
-            F.col("_drop_price").isNull().alias("_zero_priced"),
-            F.col("_pos"),
-        )
-    )
-    counts["dates"] = wh.append_new("dates", dimensions.date_dimension(new_sales), batch)
-    counts["times"] = wh.append_new("times", dimensions.time_dimension(new_sales), batch)
-    counts["sales"] = wh.append_new("sales", new_sales, batch)
-    counts["zero_priced_sales"] = new_sales.where("_zero_priced").count()
-
-    tx_rejects = classified.join(new_sales.select("_pos"), "_pos", "left_anti").select(
-        "file_name", "line_no", "order_id", F.coalesce("reason", F.lit("duplicate_order")).alias("reason")
-    )
-    wh.write_batch("drop_transaction_rejects", tx_rejects, batch)
-    wh.write_batch("rejected_lines", landing.rejected_lines(lines, dialect, dates, "plain"), batch)
-    return counts
+    Lines that do not parse go to ``rejected_lines``, transactions that become no
+    sale to ``drop_transaction_rejects``; a drop loaded again adds no row to
+    either.  Returns rows written per star table and the number of sales priced
+    0.00 for want of a price.
+    """
+    position = F.struct("file_name", "line_no").alias("_pos")
+
+    def first_records(kind: str) -> DataFrame:
+        records = landing.ingest(lines, kind, dialect).select(position, *landing.RECORD_COLUMNS[kind])
+        return first_per_key(records, [landing.KEY_COLUMNS[kind]], "_pos")
+
+    products = materialize(first_records("products"))
+    wh.append_new("customers", first_records("customers"), batch, count=False)
+    wh.append_new("products", products, batch, count=False)
+    parsed = landing.parse_kind(lines, "transactions", "plain", dates).where(F.col("reason").isNull())
+    transactions = parsed.withColumnRenamed("order_date", "order_ts").select(
+        "file_name", "line_no", F.xxhash64("line").alias("line_hash"), *REQUIRED_FIELDS)
+    outcomes = load_lines(wh, transactions, batch, products)
+    rejects = outcomes.where(F.col("reason").isNotNull())
+    wh.write_batch("drop_transaction_rejects", rejects.select("file_name", "line_no", "order_id", "reason"), batch)
+    wh.append_new("rejected_lines", landing.rejected_lines(lines, dialect, dates, "plain"), batch, count=False)
+    unpriced = wh.table("sales", only_batch=batch).join(products, "product_id", "left_anti").count()
+    return _report(wh, batch, zero_priced_sales=unpriced)

@@ -9,12 +9,15 @@ a fresh folder below the session's shared checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstar.operators import affinity, audit, dimensions
 from tillstar.operators.facts import enrich_transactions
 from tillstar.plans import reports
+from tillstar.plans.etl import load_drop, load_star
+from tillstar.plans.sql import run_select
 from tillstar.plans.star import Star
-from tillstar.plans.warehouse import Warehouse
+from tillstar.plans.warehouse import SCHEMAS, STAR_TABLES, Warehouse, constraint_audit
 from tillstar.session import materialize, work_dir
 from tillstar.sources import landing
 from tillstar.sources.feeds import Feeds
@@ -40,13 +43,16 @@ def load_product_dim(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.table("products")
 
 
+def _loaded(spark: SparkSession, source_dir: str, label: str) -> Warehouse:
+    """A new warehouse with the star of the feeds."""
+    wh = Warehouse(spark, work_dir(spark, label))
+    load_star(wh, Feeds(spark, source_dir), batch=wh.next_batch())
+    return wh
+
+
 def load_sales_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order-grain sales loaded into a new warehouse (dimensions first)."""
-    from tillstar.plans.etl import load_star
-
-    wh = Warehouse(spark, work_dir(spark, "sales"))
-    load_star(wh, _star(spark, source_dir), batch=0)
-    return wh.table("sales")
+    return _loaded(spark, source_dir, "sales").table("sales")
 
 
 def load_sales_facts_line_grain(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -58,15 +64,24 @@ def load_sales_facts_line_grain(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def date_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _star(spark, source_dir).dates
+    """Dates of the sales appended to a new warehouse and read back."""
+    wh = Warehouse(spark, work_dir(spark, "dates"))
+    wh.append_new("dates", _star(spark, source_dir).dates, batch=0, count=False)
+    return wh.table("dates")
 
 
 def time_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _star(spark, source_dir).times
+    """Times of day of the sales appended to a new warehouse and read back."""
+    wh = Warehouse(spark, work_dir(spark, "times"))
+    wh.append_new("times", _star(spark, source_dir).times, batch=0, count=False)
+    return wh.table("times")
 
 
 def transaction_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _star(spark, source_dir).load.rejects
+    """The quarantine table of till lines that became no sale."""
+    wh = Warehouse(spark, work_dir(spark, "transaction-rejects"))
+    wh.write_batch("transaction_rejects", _star(spark, source_dir).load.rejects, batch=0)
+    return wh.table("transaction_rejects")
 
 
 def skipped_master_rows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -158,10 +173,8 @@ def product_daily_average(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def store_quarterly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """The quarterly store report as a named view over the loaded star."""
-    star = _star(spark, source_dir)
-    star.sales.createOrReplaceTempView("sales")
-    star.products.createOrReplaceTempView("products")
-    return reports.create_store_quarterly_view(spark, "sales", "products")
+    wh = _loaded(spark, source_dir, "store-quarters")
+    return reports.create_store_quarterly_view(spark, wh.files("sales"), wh.files("products"))
 
 
 def report_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -169,23 +182,20 @@ def report_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_sql(spark: SparkSession, source_dir: str, statement: str | None = None) -> DataFrame:
-    """Run a SELECT over the star registered as views (``customers``,
-    ``products``, ``dates``, ``times``, ``sales``).  Without a statement it
-    lists revenue per store and year."""
+    """Run a SELECT over the star registered as views (``star_customers``,
+    ``star_products``, ``star_dates``, ``star_times``, ``star_sales``).  Without a
+    statement it lists revenue per store and year."""
     star = _star(spark, source_dir)
-    for name, df in (("customers", star.customers), ("products", star.products), ("dates", star.dates),
-                     ("times", star.times), ("sales", star.sales)):
-        df.createOrReplaceTempView(name)
-    from tillstar.plans.sql import run_select
-
+    for name in STAR_TABLES:
+        getattr(star, name).createOrReplaceTempView(f"star_{name}")
     return run_select(spark, statement or DEFAULT_SQL)
 
 
 DEFAULT_SQL = """
 SELECT p.store_name, d.year, count(*) AS sales, sum(s.total_sale) AS revenue
-FROM sales s
-JOIN products p ON s.product_id = p.product_id
-JOIN dates d ON s.date_id = d.date_id
+FROM star_sales s
+JOIN star_products p ON s.product_id = p.product_id
+JOIN star_dates d ON s.date_id = d.date_id
 GROUP BY p.store_name, d.year
 ORDER BY p.store_name, d.year
 """
@@ -197,28 +207,40 @@ def _landing(spark: SparkSession, source_dir: str) -> DataFrame:
     return Feeds(spark, source_dir).landing_lines
 
 
+def _ingest(spark: SparkSession, source_dir: str, kind: str, dialect: str = "plain", dates: str = "lenient") -> DataFrame:
+    """Accepted records of one kind; refused lines are kept in a table of their own."""
+    parsed = landing.parse_kind(_landing(spark, source_dir), kind, dialect, dates)
+    refused = parsed.where(F.col("reason").isNotNull()).withColumn("kind", F.lit(kind))
+    wh = Warehouse(spark, work_dir(spark, f"ingest-{kind}"))
+    wh.write_batch("rejected_lines", refused.select(*SCHEMAS["rejected_lines"].fieldNames()), batch=0)
+    return parsed.where(F.col("reason").isNull()).select("file_name", "line_no", *landing.RECORD_COLUMNS[kind])
+
+
 def ingest_customer_csv(spark: SparkSession, source_dir: str) -> DataFrame:
-    return landing.ingest(_landing(spark, source_dir), "customers", "plain")
+    return _ingest(spark, source_dir, "customers")
 
 
 def ingest_product_csv(spark: SparkSession, source_dir: str) -> DataFrame:
-    return landing.ingest(_landing(spark, source_dir), "products", "plain")
+    return _ingest(spark, source_dir, "products")
 
 
 def ingest_product_csv_quoted(spark: SparkSession, source_dir: str) -> DataFrame:
-    return landing.ingest(_landing(spark, source_dir), "products", "quoted")
+    return _ingest(spark, source_dir, "products", "quoted")
 
 
 def ingest_transaction_csv(spark: SparkSession, source_dir: str) -> DataFrame:
-    return landing.ingest(_landing(spark, source_dir), "transactions", "plain", "lenient")
+    return _ingest(spark, source_dir, "transactions")
 
 
 def ingest_transaction_csv_strict(spark: SparkSession, source_dir: str) -> DataFrame:
-    return landing.ingest(_landing(spark, source_dir), "transactions", "plain", "strict")
+    return _ingest(spark, source_dir, "transactions", dates="strict")
 
 
 def rejected_csv_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    return landing.rejected_lines(_landing(spark, source_dir), "plain", "lenient")
+    """The quarantine table of the drop's lines that do not parse."""
+    wh = Warehouse(spark, work_dir(spark, "rejected-lines"))
+    wh.append_new("rejected_lines", landing.rejected_lines(_landing(spark, source_dir)), batch=0, count=False)
+    return wh.table("rejected_lines")
 
 
 def csv_file_accounting(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -231,8 +253,6 @@ def _counts_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
 
 
 def _etl(spark: SparkSession, source_dir: str, dialect: str) -> DataFrame:
-    from tillstar.plans.etl import load_drop
-
     wh = Warehouse(spark, work_dir(spark, f"etl-{dialect}"))
     counts = load_drop(wh, _landing(spark, source_dir), batch=wh.next_batch(), dialect=dialect)
     return _counts_frame(spark, counts)
@@ -249,13 +269,13 @@ def etl_load_star_quoted(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def incremental_sales_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load the feeds' star, then the CSV drop on top; the sales the drop adds."""
-    from tillstar.plans.etl import load_drop, load_star
+    """Load the feeds' star, then the CSV drop on top; the sales the drop adds.
 
-    wh = Warehouse(spark, work_dir(spark, "incremental"))
-    load_star(wh, _star(spark, source_dir), batch=0)
-    load_drop(wh, _landing(spark, source_dir), batch=1)
-    return wh.table("sales", only_batch=1)
+    The number of sales without a price is logged and kept in ``load_counts``."""
+    wh = _loaded(spark, source_dir, "incremental")
+    drop = wh.next_batch()
+    load_drop(wh, _landing(spark, source_dir), batch=drop)
+    return wh.table("sales", only_batch=drop)
 
 
 # -- export and the report run -------------------------------------------------
@@ -277,7 +297,8 @@ def run_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     from tillstar.plans.run_reports import report_plans
     from tillstar.plans.run_reports import run_reports as run_all
 
-    star, line_star = _star(spark, source_dir), _star(spark, source_dir, grain="line")
+    star = _star(spark, source_dir)
+    line_star = star.at_grain("line")
     # The ten reports share their inputs: the enriched sales and the basket
     # lines are computed once and fixed by a reliable checkpoint.
     star.enriched = materialize(star.enriched)
@@ -317,9 +338,4 @@ def revenue_by_gender(spark: SparkSession, source_dir: str) -> DataFrame:
 def warehouse_constraint_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the star into a new warehouse and audit it against the
     constraints Parquet cannot enforce."""
-    from tillstar.plans.etl import load_star
-    from tillstar.plans.warehouse import constraint_audit
-
-    wh = Warehouse(spark, work_dir(spark, "audit"))
-    load_star(wh, _star(spark, source_dir), batch=0)
-    return constraint_audit(wh)
+    return constraint_audit(_loaded(spark, source_dir, "audit"))

@@ -249,12 +249,14 @@ def store_quarterly_sales(sales: DataFrame) -> DataFrame:
 STORE_QUARTERLY_VIEW = "store_quarterly_sales"
 
 
-def create_store_quarterly_view(spark: SparkSession, sales_view: str, products_view: str,
+def create_store_quarterly_view(spark: SparkSession, sales: str, products: str,
                                 name: str = STORE_QUARTERLY_VIEW) -> DataFrame:
-    """Store the quarterly store report as a named view over registered
-    ``sales`` and ``products`` tables, replacing any view of that name.
+    """Store the quarterly store report as a named view, replacing any view of
+    that name.
 
-    The view is evaluated on every read, so it reflects sales loaded later.
+    ``sales`` and ``products`` are tables as SQL names them.  With the stored
+    files (:meth:`tillstar.plans.warehouse.Warehouse.files`) the view reflects sales
+    loaded later.
     """
     spark.sql(
         f"""
@@ -263,7 +265,7 @@ def create_store_quarterly_view(spark: SparkSession, sales_view: str, products_v
                quarter(make_date(div(s.date_id, 10000), pmod(div(s.date_id, 100), 100), pmod(s.date_id, 100)))
                  AS quarter,
                sum(s.total_sale) AS total_sales
-        FROM `{sales_view}` s JOIN `{products_view}` p ON s.product_id = p.product_id
+        FROM {sales} s JOIN {products} p ON s.product_id = p.product_id
         GROUP BY 1, 2
         """
     )

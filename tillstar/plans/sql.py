@@ -2,29 +2,32 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import ParseException
+
 
-_QUERY_START = re.compile(r"^\s*(?:--[^\n]*\n\s*)*\(*\s*(select|with|from|values|table)\b", re.IGNORECASE)
+def _subquery(statement: str) -> str:
+    """The statement in brackets, where Spark's grammar allows nothing but a query."""
+    return f"(\n{statement.strip().rstrip(';')}\n)"
 
 
 def run_select(spark: SparkSession, statement: str) -> DataFrame:
     """Run one read-only query and return its result as a DataFrame.
 
-    Only statements that start as a query (``SELECT``, ``WITH``, ``FROM``,
-    ``VALUES`` or ``TABLE``) are accepted, so a report string cannot create,
-    drop or insert.  Spark parses, optimises and executes the query.
+    Spark parses the statement as a subquery, so a report string cannot create,
+    drop or insert: anything but a single query is a ``ValueError``.
     """
-    if not _QUERY_START.match(statement) or ";" in statement.strip().rstrip(";"):
-        raise ValueError("run_select accepts a single SELECT statement")
-    return spark.sql(statement.strip().rstrip(";"))
+    try:
+        return spark.sql(f"SELECT * FROM {_subquery(statement)}")
+    except ParseException as error:
+        raise ValueError("only a single SELECT statement is accepted") from error
 
 
 def create_view(spark: SparkSession, name: str, query: str) -> DataFrame:
     """Name a SELECT so it can be selected from, replacing any view of that
     name; the view is evaluated on every read."""
-    if not _QUERY_START.match(query):
-        raise ValueError("a view must be defined by a SELECT statement")
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS {query.strip().rstrip(';')}")
+    try:
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS SELECT * FROM {_subquery(query)}")
+    except ParseException as error:
+        raise ValueError("a view must be defined by a SELECT statement") from error
     return spark.table(name)

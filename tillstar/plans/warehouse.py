@@ -22,8 +22,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillstar.session import checkpoint_root
-
 BATCH = "load_batch"
 #: Batch loads have smaller numbers; each stream has a range of this size.
 STREAM_BATCHES = 1 << 32
@@ -56,6 +54,13 @@ SCHEMAS: dict[str, T.StructType] = {
         ("order_id", _L), ("product_id", _L), ("date_id", _I), ("time_id", _I), ("customer_id", _L),
         ("quantity_ordered", _I), ("total_sale", _MONEY),
     ),
+    # What became of every transaction line: a sale (no reason) or a reject.
+    "line_outcomes": _schema(
+        ("file_name", _S), ("line_no", _L), ("line_hash", _L), ("order_id", _L), ("reason", _S), ("date_id", _I),
+        ("time_id", _I), ("product_id", _L), ("customer_id", _L), ("quantity_ordered", _I), ("total_sale", _MONEY),
+    ),
+    # Rows that each batch load wrote per table.
+    "load_counts": _schema(("table_name", _S), ("rows_loaded", _L)),
     # Quarantine tables.
     "rejected_lines": _schema(
         ("file_name", _S), ("line_no", _L), ("kind", _S), ("line", _S), ("reason", _S),
@@ -75,11 +80,8 @@ SCHEMAS: dict[str, T.StructType] = {
         ("product_id", _L), ("store_id", _L), ("store_name", _S), ("date", T.DateType()),
         ("daily_sales", T.DecimalType(20, 2)), ("sales", _L), ("filled", _L),
     ),
-    "store_quarterly_current": _schema(("store_name", _S), ("quarter", _I), ("total_sales", T.DecimalType(20, 2))),
-    "spike_labels": _schema(
-        ("product_id", _L), ("product_name", _S), ("date", T.DateType()), ("daily_sales", T.DecimalType(20, 2)),
-        ("daily_avg_sales", T.DoubleType()), ("status", _S),
-    ),
+    # The same per store name and quarter.
+    "store_quarter_delta": _schema(("store_name", _S), ("quarter", _I), ("total_sales", T.DecimalType(20, 2))),
 }
 
 KEYS: dict[str, list[str]] = {
@@ -89,6 +91,7 @@ KEYS: dict[str, list[str]] = {
     "times": ["time_id"],
     "sales": ["order_id"],
     "sales_lines": ["order_id", "product_id"],
+    "rejected_lines": ["file_name", "line_no", "line"],
 }
 
 STAR_TABLES = ("customers", "products", "dates", "times", "sales")
@@ -217,17 +220,17 @@ class Warehouse:
         self.write_batch(name, new, batch)
         return self.table(name, schema=schema, only_batch=batch).count() if count else None
 
+    def files(self, name: str) -> str:
+        """A table for use in SQL.  Its files are listed when a query is
+        analysed, so views over it see later loads."""
+        return f"parquet.`{self.path(name)}`"
+
     def register(self, prefix: str = "") -> None:
         """Register the star tables as temporary views (``prefix`` + name)."""
         for name in (*STAR_TABLES, "sales_lines"):
             self.table(name).createOrReplaceTempView(f"{prefix}{name}")
 
 
-def default_root(spark: SparkSession, label: str = "warehouse") -> str:
-    """A warehouse folder below the session's shared checkpoint folder."""
-    return f"{checkpoint_root(spark)}/{label}"
-
-
 def create_star_schema(wh: Warehouse, database: str, reset: bool = False) -> list[str]:
     """Name the warehouse tables in the session catalog as ``database.table``.
 

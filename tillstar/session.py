@@ -66,3 +66,16 @@ def materialize(df: DataFrame) -> DataFrame:
     stage of ``df``, since the shuffle outputs of the first run are reused.
     """
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written as Parquet in a new shared folder and read back.
+
+    Spark knows the size of the files, so it broadcasts the table only where it
+    is small.  Otherwise a join shuffles both sides itself, which adaptive
+    execution needs in order to split hot keys; it cannot do so where a side
+    comes straight from an aggregate on the join key.
+    """
+    path = work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -117,18 +117,6 @@ def ingest(lines: DataFrame, kind: str, dialect: str = "plain", dates: str = "le
     )
 
 
-def ingest_customers(lines: DataFrame, dialect: str = "plain") -> DataFrame:
-    return ingest(lines, "customers", dialect)
-
-
-def ingest_products(lines: DataFrame, dialect: str = "plain") -> DataFrame:
-    return ingest(lines, "products", dialect)
-
-
-def ingest_transactions(lines: DataFrame, dates: str = "lenient", dialect: str = "plain") -> DataFrame:
-    return ingest(lines, "transactions", dialect, dates)
-
-
 def rejected_lines(lines: DataFrame, dialect: str = "plain", dates: str = "lenient",
                    transaction_dialect: str | None = None) -> DataFrame:
     """Every data line the readers refuse: ``file_name, line_no, kind, line,

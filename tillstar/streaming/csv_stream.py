@@ -74,9 +74,3 @@ def start_transaction_csv_stream(spark: SparkSession, inbox: str, out: Warehouse
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
-
-
-PARSED_TRANSACTION_SCHEMA = (
-    "file_name string, line_no bigint, order_id bigint, order_date timestamp_ntz, product_id bigint, "
-    "quantity_ordered int, customer_id bigint, time_id int"
-)

@@ -1,127 +1,68 @@
 """Keep the star schema current from the stream of till lines.
 
-The stream is the transaction feed read as files (Parquet) as they land,
-in arrival order.  Exact copies of a line (same ``line_seq``) are removed by
-Structured Streaming's own deduplication, whose state lives in the
-checkpoint.  Every micro-batch then runs the batch loader on its lines:
-
-* master data is re-read from the warehouse tables in every micro-batch, so
-  products and customers loaded meanwhile are seen;
-* per order the first qualifying line of the micro-batch becomes a sale
-  unless the order is already stored (the sales table is the state of that
-  check, so lines of any age are loaded and nothing is dropped by a
-  watermark);
-* dates and times are appended before sales; lines that do not become sales
-  go to the ``transaction_rejects`` quarantine table;
-* what the micro-batch adds per product and day is stored as its partition
-  of ``product_day_delta``; the quarterly and daily store revenue are sums
-  over these deltas, and spike labels are recomputed only for the products
-  the micro-batch touched.
-
-Every write replaces the micro-batch's own partition and compares keys only
-with other partitions, so a micro-batch replayed after a failure writes the
-same rows again and a restart resumes from the checkpoint.
+The stream is the transaction feed read as files (Parquet) as they land.  Every
+micro-batch goes through the batch loader (:func:`tillstar.plans.etl.load_lines`):
+
+* master data is re-read from the warehouse in every micro-batch, so products
+  and customers loaded meanwhile are seen;
+* the warehouse itself tells which lines and orders are stored.  Lines of any age
+  are loaded once, no watermark drops data, and no state grows in memory;
+* lines that do not become sales go to the ``transaction_rejects`` quarantine table;
+* what the micro-batch adds per product and day, and per store and quarter, is
+  stored as its partition of two tables; the reports here are sums over these.
+
+A micro-batch writes its own partitions, each once, and derives them all from the
+line outcomes that it stored first.  Replayed after a failure it writes what was
+missing; a restart resumes from the checkpoint.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstar.functions.measures import MONEY_SUM, spike_status
-from tillstar.operators import dimensions
-from tillstar.operators.facts import ORDER_FACT_COLUMNS, SalesLoad, enrich_transactions
-from tillstar.plans.warehouse import BATCH, Warehouse
-from tillstar.session import materialize
+from tillstar.functions.calendar import date_of_key
+from tillstar.functions.measures import MONEY_SUM
+from tillstar.operators.facts import enrich_transactions
+from tillstar.plans import reports
+from tillstar.plans.etl import load_lines, till_lines, write_till_rejects
+from tillstar.plans.warehouse import SCHEMAS, Warehouse
 from tillstar.sources.feeds import PURCHASE_LINES
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
 
 def till_line_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Till lines arriving as Parquet files in ``path`` (explicit schema),
-    with exact copies removed."""
+    """Till lines arriving as Parquet files in ``path`` (explicit schema)."""
     reader = spark.readStream.schema(PURCHASE_LINES).option("pathGlobFilter", "*.parquet")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(path).dropDuplicates(["line_seq"])
+    return reader.parquet(path)
 
 
 def load_micro_batch(wh: Warehouse, lines: DataFrame, batch: int) -> None:
-    """Load one micro-batch of distinct till lines into the warehouse."""
-    products = wh.table("products")
-    customers = wh.table("customers")
-    load = SalesLoad(lines, products, customers, grain="order")
-    existing = wh.table("sales", exclude_batch=batch).select("order_id")
-    chosen = load.chosen.join(existing, "order_id", "left_anti")
-    new_sales = materialize(
-        chosen.drop("time_id")
-        .withColumnRenamed("time_id_of_day", "time_id")
-        .select(*ORDER_FACT_COLUMNS, "line_seq", "date", "store_id", "store_name")
-    )
-    wh.append_new("dates", dimensions.date_dimension(new_sales), batch, count=False)
-    wh.append_new("times", dimensions.time_dimension(new_sales), batch, count=False)
-    wh.write_batch("sales", new_sales.select(*ORDER_FACT_COLUMNS), batch)
-    rejects = load.classified.join(new_sales.select("line_seq"), "line_seq", "left_anti").select(
-        "line_seq", "order_id", F.coalesce("problem", F.lit("duplicate_order")).alias("reason")
-    )
-    wh.write_batch("transaction_rejects", rejects, batch)
-    _write_deltas(wh, new_sales, batch)
-    _relabel_spikes(wh, products, batch)
-    wh.write_batch("store_quarterly_current", store_quarterly_sales(wh), batch)
-
-
-def current_store_quarters(wh: Warehouse) -> DataFrame:
-    """The result table of quarterly store revenue as of the last micro-batch
-    (each micro-batch writes a complete version as its own partition)."""
-    versions = wh.batches("store_quarterly_current")
-    if not versions:
-        return wh.table("store_quarterly_current")
-    return wh.table("store_quarterly_current", only_batch=versions[-1]).orderBy("store_name", "quarter")
-
-
-def _write_deltas(wh: Warehouse, new_sales: DataFrame, batch: int) -> None:
-    """Store what the micro-batch adds per product and day; the store
-    aggregates and spike labels are all sums over these rows."""
-    wh.write_batch(
-        "product_day_delta",
-        new_sales.groupBy("product_id", "store_id", "store_name", "date").agg(
+    """Load one micro-batch of till lines into the warehouse."""
+    outcomes = load_lines(wh, till_lines(lines), batch)
+    write_till_rejects(wh, outcomes, batch)
+    daily = (
+        outcomes.where(F.col("reason").isNull())
+        .groupBy("product_id", "date_id")
+        .agg(
             F.sum("total_sale").cast(MONEY_SUM).alias("daily_sales"),
             F.count(F.lit(1)).alias("sales"),
             F.count("total_sale").alias("filled"),
-        ),
-        batch,
+        )
+        .join(wh.table("products").select("product_id", "store_id", "store_name"), "product_id")
+        .withColumn("date", date_of_key(F.col("date_id")))
     )
+    wh.write_batch("product_day_delta", daily.select(*SCHEMAS["product_day_delta"].fieldNames()), batch)
+    wh.write_batch("store_quarter_delta", _store_quarters(wh.table("product_day_delta", only_batch=batch)), batch)
 
 
-def product_day_totals(wh: Warehouse) -> DataFrame:
-    """Current daily revenue per product and day: the sum of all deltas
-    (NULL when no sale of the day has a total)."""
-    return (
-        wh.table("product_day_delta")
-        .groupBy("product_id", "date")
-        .agg(F.sum("daily_sales").alias("_sum"), F.sum("filled").alias("_filled"))
-        .select("product_id", "date", F.when(F.col("_filled") > 0, F.col("_sum")).cast(MONEY_SUM).alias("daily_sales"))
-    )
-
-
-def _relabel_spikes(wh: Warehouse, products: DataFrame, batch: int) -> None:
-    touched = wh.table("product_day_delta", only_batch=batch).select("product_id").distinct()
-    daily = product_day_totals(wh).join(touched, "product_id", "left_semi")
-    w = Window.partitionBy("product_id")
-    labels = (
-        daily.withColumn("_total", F.sum("daily_sales").over(w))
-        .withColumn("_n", F.count("daily_sales").over(w))
-        .join(products.select("product_id", "product_name"), "product_id")
-        .select(
-            "product_id",
-            "product_name",
-            "date",
-            "daily_sales",
-            (F.col("_total").cast("double") / F.col("_n")).alias("daily_avg_sales"),
-            spike_status(F.col("daily_sales"), F.col("_n"), F.col("_total")).alias("status"),
-        )
-    )
-    wh.write_batch("spike_labels", labels, batch)
+def _store_quarters(daily: DataFrame) -> DataFrame:
+    return daily.groupBy("store_name", F.quarter("date").alias("quarter")).agg(
+        F.sum("daily_sales").cast(MONEY_SUM).alias("total_sales"))
 
 
 def start_star_stream(spark: SparkSession, lines_path: str, wh: Warehouse, checkpoint: str,
@@ -129,9 +70,7 @@ def start_star_stream(spark: SparkSession, lines_path: str, wh: Warehouse, check
     """Start the stream that loads till lines into ``wh``."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        # The micro-batch is read by several plans; a reliable checkpoint
-        # evaluates the source and the deduplication state once.
-        load_micro_batch(wh, materialize(batch), wh.stream_batch(checkpoint, batch_id))
+        load_micro_batch(wh, batch, wh.stream_batch(checkpoint, batch_id))
 
     writer = (
         till_line_stream(spark, lines_path, files_per_trigger)
@@ -147,9 +86,9 @@ def start_star_stream(spark: SparkSession, lines_path: str, wh: Warehouse, check
 def store_quarterly_sales(wh: Warehouse) -> DataFrame:
     """Revenue per store name and quarter over everything streamed so far."""
     return (
-        wh.table("product_day_delta")
-        .groupBy("store_name", F.quarter("date").alias("quarter"))
-        .agg(F.sum("daily_sales").cast(MONEY_SUM).alias("total_sales"))
+        wh.table("store_quarter_delta")
+        .groupBy("store_name", "quarter")
+        .agg(F.sum("total_sales").cast(MONEY_SUM).alias("total_sales"))
         .orderBy("store_name", "quarter")
     )
 
@@ -165,15 +104,13 @@ def daily_store_revenue(wh: Warehouse) -> DataFrame:
 
 
 def revenue_spikes(wh: Warehouse) -> DataFrame:
-    """The latest spike labels of every product: those written by the last
-    micro-batch that touched the product."""
-    tagged = wh.table("spike_labels", with_batch=True)
-    latest = tagged.groupBy("product_id").agg(F.max(BATCH).alias(BATCH))
-    return (
-        tagged.join(latest, ["product_id", BATCH])
-        .drop(BATCH)
-        .orderBy("product_id", "date")
-    )
+    """Spike labels of every product and day over everything streamed so far.
+
+    A new sale moves its product's mean and may change the label of any earlier
+    day, so labels are worked out from the daily sums when they are read.
+    """
+    daily = wh.table("product_day_delta").withColumnRenamed("daily_sales", "total_sale")
+    return reports.revenue_spikes(daily.join(wh.table("products").select("product_id", "product_name"), "product_id"))
 
 
 def start_enrich_stream(spark: SparkSession, lines_path: str, products: DataFrame, customers: DataFrame,
@@ -186,9 +123,10 @@ def start_enrich_stream(spark: SparkSession, lines_path: str, products: DataFram
     sort-merged rather than broadcast.  The result is written by the
     exactly-once Parquet file sink.
     """
-    enriched = enrich_transactions(
-        till_line_stream(spark, lines_path, files_per_trigger), products, customers, distinct=False
-    )
+    # The line numbers seen so far are the stream's state; RocksDB keeps them out of executor memory.
+    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    lines = till_line_stream(spark, lines_path, files_per_trigger).dropDuplicates(["line_seq"])
+    enriched = enrich_transactions(lines, products, customers, distinct=False)
     writer = (
         enriched.writeStream.format("parquet")
         .option("path", out_path)
