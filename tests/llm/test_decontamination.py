@@ -50,3 +50,12 @@ def test_odd_rows(spark, docs):
     frame = docs([(7, None), (8, ""), (None, "so one two three four the answer is five"), (9, "one two three four and no more")])
     assert [(r.doc_id, r.item_id) for r in contaminated(frame.selectExpr("*", "1 AS id", "2 AS item_id"), items).collect()] == [(None, 1)]
     assert contaminated(docs([]), items).count() == 0 and contaminated(frame, items.limit(0)).count() == 0
+
+
+def test_copies_of_thousands_of_items(spark, docs):
+    rng = random.Random(4)
+    words = [f"w{i}" for i in range(6000)]
+    items = [(i, " ".join(rng.choices(words, k=32))) for i in range(2500)]
+    rows = [(n, " ".join(" ".join(rng.choices(words, k=24)) + " " + text for _, text in items[n * 10:n * 10 + 10])) for n in range(250)]
+    got = {(r.doc_id, r.item_id) for r in contaminated(docs(rows), spark.createDataFrame(items, "item_id long, text string")).collect()}
+    assert got == {(i // 10, i) for i, _ in items}

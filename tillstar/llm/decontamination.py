@@ -28,7 +28,8 @@ HALF = 16          # a passage is two halves; the next one starts a half later
 SLOTS = 1 << 16
 FREQUENT = 2e-4    # words with a larger share of the corpus carry no weight
 RANK = 512
-ITEMS = 2000       # items searched for at a time
+ITEMS = 2000       # items held at a time
+TOGETHER = 400     # passages of items that share a space; over RANK of them would not fit
 HITS = "id long, version int, item_id long, cosine double, covered double"
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 GAPS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
@@ -142,16 +143,22 @@ def _search(terms, basis, items, share: float):
         directions, known = items.value
         for block in blocks(batches):
             found: dict[tuple[int, int], tuple[float, float]] = {}
+            compared: dict[tuple[int, int, int], float] = {}
             passages = terms.value.passages(block)
             near = passages.projected(basis.value) @ directions.T / passages.norm[:, None].astype(np.float32)
             for p, i in zip(*np.nonzero(near >= terms.value.near)):
-                doc, (item_id, item, answer) = int(passages.doc[p]), known[i]
+                doc, (number, offset, item_id, item, answer) = int(passages.doc[p]), known[i]
                 first, last = passages.first[doc], passages.first[doc] + passages.counts[doc]
-                around = passages.hashes[max(first, passages.start[p] - len(item)):min(last, passages.end[p] + len(item))]
-                covered = common_length(item, around) / len(item)
-                if covered >= share and common_length(answer, around) >= share * len(answer):
+                begin = passages.start[p] - offset  # of the whole item, if this is a copy
+                place = doc, number, int(begin - first) // HALF
+                if place not in compared:
+                    slack = min(len(item), 4 * HALF + len(item) // 4)
+                    around = passages.hashes[max(first, begin - slack):max(first, min(last, begin + max(len(item), 2 * HALF) + slack))]
+                    covered = common_length(item, around) / len(item)
+                    compared[place] = covered if covered >= share and common_length(answer, around) >= share * len(answer) else 0.0
+                if compared[place]:
                     best = found.get((doc, item_id), (0.0, 0.0))
-                    found[doc, item_id] = (max(best[0], float(near[p, i])), max(best[1], covered))
+                    found[doc, item_id] = (max(best[0], float(near[p, i])), max(best[1], compared[place]))
             rows = [(int(block.ids[d]), int(block.versions[d]), int(i), *x) for (d, i), x in found.items()]
             yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 5, (pa.int64(), pa.int32(), pa.int64(), pa.float64(), pa.float64()))],
                                   ["id", "version", "item_id", "cosine", "covered"])
@@ -172,6 +179,45 @@ def _items(rows: list) -> tuple[Block, list[np.ndarray]]:
     return hashed(block([r.text.encode() for r in rows])), hashed(block([t.encode() for t in last]))
 
 
+def _passages(rows: list) -> list[tuple[np.ndarray, tuple]]:
+    """The words of every passage of the items, with the item's number, the passage's place in it, and the item."""
+    out = []
+    for number, (row, item, answer) in enumerate(zip(rows, *_items(rows))):
+        offset = 0
+        for passage in [item]:
+            out.append((passage, (number, offset, row.item_id, item, answer)))
+            offset += len(passage)
+    return out
+
+
+def _found(texts: DataFrame, passages: list[tuple[np.ndarray, tuple]], weight: np.ndarray, near: float, share: float) -> DataFrame:
+    """Hits of items by way of these passages of theirs, which share a space."""
+    spark = texts.sparkSession
+    own, named = zip(*passages)
+    vocabulary = np.unique(np.concatenate(own))
+    terms = Terms(vocabulary, weight, near)
+    item_rows = np.zeros((len(own), len(vocabulary)), np.float32)
+    for i, hashes in enumerate(own):
+        np.add.at(item_rows[i], np.searchsorted(vocabulary, hashes), weight[(hashes & np.uint64(SLOTS - 1)).astype(np.int64)])
+    item_rows /= np.maximum(np.linalg.norm(item_rows, axis=1, keepdims=True), 1e-9)
+
+    rank = min(RANK, len(vocabulary), len(own) + 32)
+    probe = np.linalg.qr(np.random.default_rng(0).normal(size=(len(vocabulary), rank)))[0].astype(np.float32)
+    own_weight = weight[(vocabulary & np.uint64(SLOTS - 1)).astype(np.int64)][:, None].astype(np.float32)
+    shared = spark.sparkContext.broadcast(terms), spark.sparkContext.broadcast(probe * own_weight)
+    total = np.zeros(probe.shape)
+    sums = texts.mapInArrow(_sketches(*shared), "term int, row binary").groupBy("term").applyInArrow(_row_sum, "term int, row binary")
+    for term, row in sums.collect():
+        total[term] = unpack(bytes(row))[0] * own_weight[term]
+    # Every item weighs far more than the strongest direction of the corpus, so that all of them are in the space whole.
+    level = max(1.0, 100 * np.linalg.norm(total, 2))
+    total += level * (item_rows.T @ (item_rows @ probe)) + 1e-6 * level * probe
+    lower = np.linalg.cholesky((probe.T @ total + total.T @ probe) / 2 + 1e-6 * level * np.eye(rank))
+    basis = np.linalg.svd(np.linalg.solve(lower, total.T).T, full_matrices=False)[0].astype(np.float32)
+    task = _search(shared[0], spark.sparkContext.broadcast(basis * own_weight), spark.sparkContext.broadcast((item_rows @ basis, named)), share)
+    return texts.mapInArrow(task, HITS)
+
+
 def _hits(documents: DataFrame, benchmark: DataFrame, near: float, share: float) -> DataFrame:
     spark = documents.sparkSession
     checkpoint_root(spark)
@@ -182,40 +228,12 @@ def _hits(documents: DataFrame, benchmark: DataFrame, near: float, share: float)
     for slot, n in texts.mapInArrow(_frequencies, "slot int, n long").groupBy("slot").sum("n").collect():
         frequency[slot] += n
     weight = np.where(frequency > FREQUENT * frequency.sum(), 0, np.log(frequency.sum() / frequency))
-    found = None
+    found = spark.createDataFrame([], HITS)
     for part in range(parts):
-        rows = known.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part).orderBy("item_id", "text").collect()
-        if not rows:
-            continue
-        own, answers = _items(rows)
-        vocabulary = np.unique(np.concatenate(own))
-        terms = Terms(vocabulary, weight, near)
-        item_rows = np.zeros((len(rows), len(vocabulary)), np.float32)
-        for i, hashes in enumerate(own):
-            np.add.at(item_rows[i], np.searchsorted(vocabulary, hashes), weight[(hashes & np.uint64(SLOTS - 1)).astype(np.int64)])
-        item_rows /= np.maximum(np.linalg.norm(item_rows, axis=1, keepdims=True), 1e-9)
-
-        rank = min(RANK, len(vocabulary), len(rows) + 32)
-        probe = np.linalg.qr(np.random.default_rng(0).normal(size=(len(vocabulary), rank)))[0].astype(np.float32)
-        own_weight = weight[(vocabulary & np.uint64(SLOTS - 1)).astype(np.int64)][:, None].astype(np.float32)
-        shared = spark.sparkContext.broadcast(terms), spark.sparkContext.broadcast(probe * own_weight)
-        total = np.zeros(probe.shape)
-        sums = texts.mapInArrow(_sketches(*shared), "term int, row binary").groupBy("term").applyInArrow(_row_sum, "term int, row binary")
-        for term, row in sums.collect():
-            total[term] = unpack(bytes(row))[0] * own_weight[term]
-        # Every item weighs more than the strongest direction of the corpus, so that items found once are in the space too.
-        level = max(1.0, 2 * np.linalg.norm(total, 2))
-        total += level * (item_rows.T @ (item_rows @ probe)) + 1e-6 * level * probe
-        lower = np.linalg.cholesky((probe.T @ total + total.T @ probe) / 2 + 1e-6 * level * np.eye(rank))
-        basis = np.linalg.svd(np.linalg.solve(lower, total.T).T, full_matrices=False)[0].astype(np.float32)
-
-        named = [(r.item_id, item, answer) for r, item, answer in zip(rows, own, answers)]
-        task = _search(shared[0], spark.sparkContext.broadcast(basis * own_weight), spark.sparkContext.broadcast((item_rows @ basis, named)), share)
-        hits = texts.mapInArrow(task, HITS)
-        found = hits if found is None else found.union(hits)
-    if found is None:
-        found = spark.createDataFrame([], HITS)
-    return found
+        passages = _passages(known.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part).orderBy("item_id", "text").collect())
+        for first in range(0, len(passages), TOGETHER):
+            found = found.union(_found(texts, passages[first:first + TOGETHER], weight, near, share))
+    return found.groupBy("id", "version", "item_id").agg(F.max("cosine").alias("cosine"), F.max("covered").alias("covered"))
 
 
 def contaminated(documents: DataFrame, benchmark: DataFrame, near: float = 0.4, share: float = 0.7) -> DataFrame:
@@ -226,9 +244,9 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, near: float = 0.4,
     lower-cased (A to Z) runs of letters, digits and non-ASCII characters.
 
     Null and empty texts and items match nothing, nor do items of nothing but
-    very frequent words (see ``FREQUENT``).  Exact repeats of a row within
-    one task give one row; other columns do not matter.  The benchmark is searched
-    in blocks of ``ITEMS`` items, so it may be of any size.
+    very frequent words (see ``FREQUENT``).  Exact repeats of a row give one
+    row; other columns do not matter.  ``TOGETHER`` items are searched for at a
+    time, so the benchmark may be of any size.
     """
     found = _hits(documents, benchmark, near, share)
     return found.select(F.nullif("id", F.lit(NULL_ID)).alias("doc_id"), "item_id", "cosine", "covered")
