@@ -59,3 +59,14 @@ def test_copies_of_thousands_of_items(spark, docs):
     rows = [(n, " ".join(" ".join(rng.choices(words, k=24)) + " " + text for _, text in items[n * 10:n * 10 + 10])) for n in range(250)]
     got = {(r.doc_id, r.item_id) for r in contaminated(docs(rows), spark.createDataFrame(items, "item_id long, text string")).collect()}
     assert got == {(i // 10, i) for i, _ in items}
+
+
+def test_copies_of_long_items(spark, docs):
+    rng = random.Random(5)
+    words = [f"w{i}" for i in range(6000)]
+    items = [(n, " ".join(rng.choices(words, k=n))) for n in (33, 70, 250, 900, 3000)]
+    around = [" ".join(rng.choices(words, k=200)) for _ in range(6)]
+    half = " ".join(items[3][1].split()[:450])
+    rows = [(n, f"{before} {text} {before}") for before, (n, text) in zip(around, items)] + [(1, f"{around[5]} {half}")]
+    got = sorted((r.doc_id, r.item_id) for r in contaminated(docs(rows), spark.createDataFrame(items, "item_id long, text string")).collect())
+    assert got == [(n, n) for n, _ in items]

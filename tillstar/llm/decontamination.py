@@ -184,7 +184,7 @@ def _passages(rows: list) -> list[tuple[np.ndarray, tuple]]:
     out = []
     for number, (row, item, answer) in enumerate(zip(rows, *_items(rows))):
         offset = 0
-        for passage in [item]:
+        for passage in np.array_split(item, -(-len(item) // (2 * HALF))):
             out.append((passage, (number, offset, row.item_id, item, answer)))
             offset += len(passage)
     return out
@@ -245,8 +245,9 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, near: float = 0.4,
 
     Null and empty texts and items match nothing, nor do items of nothing but
     very frequent words (see ``FREQUENT``).  Exact repeats of a row give one
-    row; other columns do not matter.  ``TOGETHER`` items are searched for at a
-    time, so the benchmark may be of any size.
+    row; other columns do not matter.  Items are searched for by passages as long
+    as those of the documents, ``TOGETHER`` of them at a time, so items and the
+    benchmark may be of any size.
     """
     found = _hits(documents, benchmark, near, share)
     return found.select(F.nullif("id", F.lit(NULL_ID)).alias("doc_id"), "item_id", "cosine", "covered")
