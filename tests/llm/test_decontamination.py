@@ -70,3 +70,12 @@ def test_copies_of_long_items(spark, docs):
     rows = [(n, f"{before} {text} {before}") for before, (n, text) in zip(around, items)] + [(1, f"{around[5]} {half}")]
     got = sorted((r.doc_id, r.item_id) for r in contaminated(docs(rows), spark.createDataFrame(items, "item_id long, text string")).collect())
     assert got == [(n, n) for n, _ in items]
+
+
+def test_an_item_in_most_documents(spark, docs):
+    rng = random.Random(6)
+    words = [f"w{i}" for i in range(9000)]
+    items = [(i, " ".join(rng.choices(words, k=25))) for i in range(3)]
+    rows = [(n, " ".join(rng.choices(words, k=60) + [items[0][1]] * (n % 4 > 0) + rng.choices(words, k=60))) for n in range(3000)]
+    got = {(r.doc_id, r.item_id) for r in contaminated(docs(rows), spark.createDataFrame(items, "item_id long, text string")).collect()}
+    assert got == {(n, 0) for n in range(3000) if n % 4}

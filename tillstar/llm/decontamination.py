@@ -14,19 +14,22 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.llm.blocks import NULL_ID, Block, blocks, keyed_texts, pack, split_points, unpack, without, word_hashes, words
+from tillstar.llm.blocks import NULL_ID, Block, blocks, keyed_texts, mix, pack, split_points, unpack, without, word_hashes, words
 from tillstar.session import checkpoint_root, materialize
 
 HALF = 16          # a passage is two halves; the next one starts a half later
 SLOTS = 1 << 16
-FREQUENT = 2e-4    # words with a larger share of the corpus carry no weight
+FREQUENT = 2e-4    # words with a larger share of the corpus weigh less, by the square of the excess
+SLIGHT = 1e-4      # words of a passage with less than this part of its squared weight, all together, are not looked at
+SLICE = 2000       # passages projected at a time
+CONTEXTS = 64      # one in so many contexts is looked at to tell how many a word has
 RANK = 512
 ITEMS = 2000       # items held at a time
 TOGETHER = 400     # passages of items that share a space; over RANK of them would not fit
@@ -73,12 +76,17 @@ class Passages:
     first: np.ndarray     # first word of each document
     counts: np.ndarray
 
+    def slices(self) -> Iterator["Passages"]:
+        for at in range(0, len(self.doc), SLICE):
+            own = slice(at, at + SLICE)
+            yield replace(self, doc=self.doc[own], start=self.start[own], end=self.end[own], norm=self.norm[own])
+
     def entries(self) -> tuple[np.ndarray, np.ndarray]:
-        """Passage and term of every shared word that carries weight."""
+        """Passage and term of every shared word that tells in its passage."""
         size = self.end - self.start
         at = np.arange(size.sum()) + np.repeat(self.start - (np.cumsum(size) - size), size)
         passage = np.repeat(np.arange(len(size)), size)
-        own = (self.term[at] >= 0) & (self.weight[at] > 0)
+        own = (self.term[at] >= 0) & (self.weight[at] >= (self.norm * np.sqrt(SLIGHT / (2 * HALF)))[passage])
         return passage[own], self.term[at[own]]
 
     def projected(self, basis: np.ndarray) -> np.ndarray:
@@ -91,13 +99,37 @@ class Passages:
         return out
 
 
-def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often words occur, and beside it (``context`` not null) a sample of the contexts they occur in."""
+    schema = pa.schema({"slot": pa.int32(), "context": pa.int64(), "n": pa.int64()})
     counts = np.zeros(SLOTS, np.int64)
     for block in blocks(batches):
-        starts, ends, _ = words(block, GAPS)
+        starts, ends, sizes = words(block, GAPS)
         hashes = word_hashes(LOWER[block.data], starts, ends)
-        counts += np.bincount((hashes & np.uint64(SLOTS - 1)).astype(np.int64), minlength=SLOTS)
-    yield pa.record_batch([pa.array(np.arange(SLOTS, dtype=np.int32)), pa.array(counts)], ["slot", "n"])
+        slots = (hashes & np.uint64(SLOTS - 1)).astype(np.int32)
+        counts += np.bincount(slots, minlength=SLOTS)
+        before, after = np.roll(hashes, 1), np.roll(hashes, -1)
+        edges = np.cumsum(sizes)[sizes > 0]
+        before[edges - sizes[sizes > 0]] = after[edges - 1] = 0
+        context = mix(mix(mix(before) + hashes) + after)
+        at = np.flatnonzero(context % np.uint64(CONTEXTS) == 0)
+        at = at[np.unique(context[at], return_index=True)[1]]
+        yield pa.record_batch([pa.array(slots[at]), pa.array(context[at].view(np.int64)), pa.array(np.ones(len(at), np.int64))], schema=schema)
+    yield pa.record_batch([pa.array(np.arange(SLOTS, dtype=np.int32)), pa.nulls(SLOTS, pa.int64()), pa.array(counts)], schema=schema)
+
+
+def _weights(texts: DataFrame) -> np.ndarray:
+    """The weight of words by the low bits of their hash.
+
+    A word counts once for each pair of neighbours it has, so copies of a passage
+    do not make its words frequent.
+    """
+    counts = texts.mapInArrow(_counts, "slot int, context long, n long").groupBy("slot", "context").agg(F.sum("n").alias("n"))
+    frequency = np.ones(SLOTS)
+    for slot, n, contexts in counts.groupBy("slot").agg(F.sum(F.when(F.col("context").isNull(), F.col("n"))), F.count("context")).collect():
+        frequency[slot] += min(n, CONTEXTS * (contexts + 1))
+    share = frequency / frequency.sum()
+    return -np.log(share) * np.minimum(1, FREQUENT / share) ** 2
 
 
 def _sketch(passages: Passages, probe: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -113,8 +145,9 @@ def _sketches(terms, probe):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(probe.value.shape, np.float32)
         for block in blocks(batches):
-            term, rows = _sketch(terms.value.passages(block), probe.value)
-            total[term] += rows
+            for passages in terms.value.passages(block).slices():
+                term, rows = _sketch(passages, probe.value)
+                total[term] += rows
         used = np.flatnonzero(total.any(1))
         yield pa.record_batch([pa.array(used, pa.int32()), pa.array([pack(row) for row in total[used]], pa.binary())], ["term", "row"])
     return run
@@ -144,21 +177,21 @@ def _search(terms, basis, items, share: float):
         for block in blocks(batches):
             found: dict[tuple[int, int], tuple[float, float]] = {}
             compared: dict[tuple[int, int, int], float] = {}
-            passages = terms.value.passages(block)
-            near = passages.projected(basis.value) @ directions.T / passages.norm[:, None].astype(np.float32)
-            for p, i in zip(*np.nonzero(near >= terms.value.near)):
-                doc, (number, offset, item_id, item, answer) = int(passages.doc[p]), known[i]
-                first, last = passages.first[doc], passages.first[doc] + passages.counts[doc]
-                begin = passages.start[p] - offset  # of the whole item, if this is a copy
-                place = doc, number, int(begin - first) // HALF
-                if place not in compared:
-                    slack = min(len(item), 4 * HALF + len(item) // 4)
-                    around = passages.hashes[max(first, begin - slack):max(first, min(last, begin + max(len(item), 2 * HALF) + slack))]
-                    covered = common_length(item, around) / len(item)
-                    compared[place] = covered if covered >= share and common_length(answer, around) >= share * len(answer) else 0.0
-                if compared[place]:
-                    best = found.get((doc, item_id), (0.0, 0.0))
-                    found[doc, item_id] = (max(best[0], float(near[p, i])), max(best[1], compared[place]))
+            for passages in terms.value.passages(block).slices():
+                near = passages.projected(basis.value) @ directions.T / passages.norm[:, None].astype(np.float32)
+                for p, i in zip(*np.nonzero(near >= terms.value.near)):
+                    doc, (number, offset, item_id, item, answer) = int(passages.doc[p]), known[i]
+                    first, last = passages.first[doc], passages.first[doc] + passages.counts[doc]
+                    begin = passages.start[p] - offset  # of the whole item, if this is a copy
+                    place = doc, number, int(begin - first) // HALF
+                    if place not in compared:
+                        slack = min(len(item), 4 * HALF + len(item) // 4)
+                        around = passages.hashes[max(first, begin - slack):max(first, min(last, begin + max(len(item), 2 * HALF) + slack))]
+                        covered = common_length(item, around) / len(item)
+                        compared[place] = covered if covered >= share and common_length(answer, around) >= share * len(answer) else 0.0
+                    if compared[place]:
+                        best = found.get((doc, item_id), (0.0, 0.0))
+                        found[doc, item_id] = (max(best[0], float(near[p, i])), max(best[1], compared[place]))
             rows = [(int(block.ids[d]), int(block.versions[d]), int(i), *x) for (d, i), x in found.items()]
             yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 5, (pa.int64(), pa.int32(), pa.int64(), pa.float64(), pa.float64()))],
                                   ["id", "version", "item_id", "cosine", "covered"])
@@ -184,7 +217,7 @@ def _passages(rows: list) -> list[tuple[np.ndarray, tuple]]:
     out = []
     for number, (row, item, answer) in enumerate(zip(rows, *_items(rows))):
         offset = 0
-        for passage in np.array_split(item, -(-len(item) // (2 * HALF))):
+        for passage in np.array_split(item, -(-len(item) // (4 * HALF))):
             out.append((passage, (number, offset, row.item_id, item, answer)))
             offset += len(passage)
     return out
@@ -224,10 +257,7 @@ def _hits(documents: DataFrame, benchmark: DataFrame, near: float, share: float)
     texts = keyed_texts(documents)
     known = benchmark.where("item_id IS NOT NULL AND text RLIKE '[A-Za-z0-9\\u0080-\\uffff]'").select("item_id", "text").distinct()
     parts = known.count() // ITEMS + 1
-    frequency = np.ones(SLOTS)
-    for slot, n in texts.mapInArrow(_frequencies, "slot int, n long").groupBy("slot").sum("n").collect():
-        frequency[slot] += n
-    weight = np.where(frequency > FREQUENT * frequency.sum(), 0, np.log(frequency.sum() / frequency))
+    weight = _weights(texts)
     found = spark.createDataFrame([], HITS)
     for part in range(parts):
         passages = _passages(known.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part).orderBy("item_id", "text").collect())
@@ -243,10 +273,11 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, near: float = 0.4,
     least ``share``; its last sentence must reach that share as well.  Words are
     lower-cased (A to Z) runs of letters, digits and non-ASCII characters.
 
-    Null and empty texts and items match nothing, nor do items of nothing but
-    very frequent words (see ``FREQUENT``).  Exact repeats of a row give one
-    row; other columns do not matter.  Items are searched for by passages as long
-    as those of the documents, ``TOGETHER`` of them at a time, so items and the
+    Null and empty texts and items match nothing.  Very frequent words weigh little
+    (see ``FREQUENT``), so an item of nothing but such words is found only where
+    few rarer words stand beside it.  Exact repeats of a row give one
+    row; other columns do not matter.  Items are searched for by passages of up
+    to twice the length of those of the documents, ``TOGETHER`` of them at a time, so items and the
     benchmark may be of any size.
     """
     found = _hits(documents, benchmark, near, share)
