@@ -1,7 +1,9 @@
 """Removal of the lines that a site repeats over its pages.
 
 For each host, the pages that contain a line are divided by all its pages.  Lines
-over the given share are boilerplate and leave every page of that host.
+over the given share are boilerplate and leave every page of that host.  Copies of
+a page count once, and a page that would lose nearly all its text keeps it: whether
+such a page is one too many is for a comparison of whole documents to say.
 """
 
 from __future__ import annotations
@@ -11,6 +13,8 @@ from pyspark.sql import functions as F
 
 #: A list of boilerplate lines goes to all executors up to this many lines.
 BROADCAST_LINES = 200_000
+#: A page that would keep a smaller share of its text stays whole.
+LEAST_KEPT = 0.1
 
 
 def _lines(text: str) -> Column:
@@ -29,7 +33,8 @@ def boilerplate(pages: DataFrame, ratio: float = 0.05, least_pages: int = 5) ->
     never count.
     """
     blank = F.xxhash64(F.lit(""))
-    each = pages.select("source", F.explode(F.array_distinct(F.transform(_lines("text"), _hash))).alias("line")).where(F.col("line") != blank)
+    pages = pages.select("source", F.transform(_lines("text"), _hash).alias("hashes")).distinct()
+    each = pages.select("source", F.explode(F.array_distinct("hashes")).alias("line")).where(F.col("line") != blank)
     counts = each.groupBy("source", "line").count().where(F.col("count") >= least_pages)
     totals = pages.groupBy("source").agg(F.count("*").alias("pages"))
     common = counts.alias("c").join(totals.alias("t"), F.expr("c.source <=> t.source")).where(F.col("count") > ratio * F.col("pages"))
@@ -42,7 +47,8 @@ def drop_boilerplate_lines(pages: DataFrame, ratio: float = 0.05, least_pages: i
     Adds ``n_lines`` and ``n_removed``, in place of columns of those names.
     ``source`` names the host; rows without one form a host of their own.  Lines
     are compared without the spaces around them.  A null text stays null and has
-    no lines; repeated rows count as pages each.
+    no lines.  A page keeps all its lines if less than ``LEAST_KEPT`` of its text
+    would be left.
     """
     found = boilerplate(pages, ratio, least_pages).cache()
     small = (found.agg(F.sum(F.size("lines"))).first()[0] or 0) <= BROADCAST_LINES
@@ -52,7 +58,8 @@ def drop_boilerplate_lines(pages: DataFrame, ratio: float = 0.05, least_pages: i
     others = [c for c in pages.columns if c not in ("n_lines", "n_removed")]
     count = F.when(F.col("text").isNull(), 0).otherwise(F.size(_lines("text")))
     marked = pages.select(*others).join(F.broadcast(found) if small else found, F.expr("source <=> _host"), "left") \
-        .withColumn("_kept", kept)
+        .withColumn("_kept", kept) \
+        .withColumn("_kept", F.when(F.length(F.array_join("_kept", "")) < LEAST_KEPT * F.length("text"), _lines("text")).otherwise(F.col("_kept")))
     return marked.select(*[F.when(F.col("text").isNotNull(), F.array_join("_kept", "\n")).alias("text") if c == "text" else F.col(c) for c in others],
                          count.cast("long").alias("n_lines"),
                          F.when(F.col("text").isNull(), 0).otherwise(count - F.size("_kept")).cast("long").alias("n_removed"))
