@@ -40,3 +40,14 @@ def test_odd_rows(docs):
     assert sorted((r.doc_id or 0, r.next_text) for r in got) == [(0, "a"), (1, "a"), (1, "b")]
     assert with_next(docs([(5, "x")])).first().next_text == "x"
     assert with_next(docs([])).count() == 0
+
+
+def test_likeness_of_long_texts(spark):
+    rng = random.Random(2)
+    rows = []
+    for size in (600, 3000, 20000):
+        own, other = ([f"S{rng.random()}." for _ in range(size)] for _ in range(2))
+        rows += [(" ".join(own), " ".join(own[:size // 2] + other[size // 2:]), 1 / 3), (" ".join(own), " ".join(other), 0.0)]
+    got = spark.createDataFrame(rows, "a string, b string, share double").select(likeness(fingerprint(F.col("a")), fingerprint(F.col("b"))), "share").collect()
+    assert all(abs(found - share) < 0.2 for found, share in got)
+    assert all(half > none + 0.05 for (half, _), (none, _) in zip(got[::2], got[1::2]))

@@ -6,7 +6,8 @@ or out by adding or subtracting its fingerprint (:func:`combined`).
 
 Places of the vector: the number of sentences; ``SPREAD`` sums to which each
 sentence adds in one place only, so texts that share sentences agree in many
-places; ``WIDE`` sums to which every paragraph adds, which tell texts apart.
+places; as many sums again for a quarter of the sentences, a sixteenth and so on
+(``LEVELS`` in all), which still agree for long texts; ``WIDE`` sums to which every paragraph adds, which tell texts apart.
 """
 
 from __future__ import annotations
@@ -14,7 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WIDE, SPREAD = 8, 64
+WIDE, SPREAD, LEVELS = 8, 64, 7
+#: Sums that must agree for a level to tell how many sentences differ.
+LEAST_AGREEING = 8
 MASK = 0xFFFFFFFF
 #: Documents that lie together while each looks at its neighbour.
 BLOCK_ROWS, MOST_BLOCKS = 2000, 16384
@@ -38,9 +41,13 @@ def fingerprint(text: Column) -> Column:
         return F.array(*[x for own in hashes for x in (_sum(own, lambda h: h.bitwiseAND(F.lit(MASK))), _sum(own, lambda h: F.shiftrightunsigned(h, 32)))])
 
     def spread(hashes: Column) -> Column:
-        places = F.transform(F.sequence(F.lit(0), F.lit(SPREAD - 1)), lambda place: _sum(
-            F.filter(hashes, lambda h: h.bitwiseAND(F.lit(SPREAD - 1)) == place), lambda h: F.shiftrightunsigned(h, 32)))
-        return F.concat(F.array(F.size(hashes).cast("long")), places)
+        def places(own: Column) -> Column:
+            return F.transform(F.sequence(F.lit(0), F.lit(SPREAD - 1)), lambda place: _sum(
+                F.filter(own, lambda h: h.bitwiseAND(F.lit(SPREAD - 1)) == place), lambda h: F.shiftrightunsigned(h, 32)))
+
+        sampled = [F.filter(hashes, lambda h: h.bitwiseAND(F.lit((4**level - 1) * SPREAD)) == 0) for level in range(1, LEVELS)]
+        return F.concat(F.array(F.size(hashes).cast("long")), places(hashes), *[
+            F.when(F.size(own) == 0, F.array_repeat(F.lit(0).cast("long"), SPREAD)).otherwise(_once(own, places)) for own in sampled])
 
     sentences = F.transform(F.split(text, r"(?<=[.!?]) |\n", -1), lambda s: F.xxhash64(s))
     return F.concat(_once(sentences, spread), _once(F.split(text, "\n", -1), wide))
@@ -54,13 +61,18 @@ def combined(a: Column, b: Column, insert: bool = True) -> Column:
 def likeness(a: Column, b: Column) -> Column:
     """Estimated share of common sentences, 0 to 1; 1 for equal fingerprints only.
 
-    The sums that still agree tell how many sentences differ.
+    The sums that still agree tell how many sentences differ, at the first level
+    where enough of them do.
     """
-    spread = F.zip_with(F.slice(a, 2, SPREAD), F.slice(b, 2, SPREAD), lambda x, y: (x == y).cast("int"))
-    agree = F.aggregate(spread, F.lit(0), lambda total, x: total + x)
-    differing = F.when(agree > 0, F.lit(-float(SPREAD)) * F.log(agree / F.lit(SPREAD)))
+    def differing_at(level: int) -> Column:
+        first = 2 + level * SPREAD
+        spread = F.zip_with(F.slice(a, first, SPREAD), F.slice(b, first, SPREAD), lambda x, y: (x == y).cast("int"))
+        return _once(F.aggregate(spread, F.lit(0), lambda total, x: total + x), lambda agree: F.when(
+            agree >= LEAST_AGREEING, F.lit(-float(SPREAD * 4**level)) * F.log(agree / F.lit(SPREAD))))
+
+    differing = F.coalesce(*map(differing_at, range(LEVELS)))
     both = a[0] + b[0]
-    share = F.greatest(F.lit(0.0), F.least(F.lit(0.999), (both - differing) / (both + differing)))
+    share = _once(differing, lambda d: F.greatest(F.lit(0.0), F.least(F.lit(0.999), (both - d) / (both + d))))
     return F.when(a == b, F.lit(1.0)).otherwise(F.coalesce(share, F.lit(0.0)))
 
 
