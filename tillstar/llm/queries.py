@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.llm.boilerplate_lines import drop_boilerplate_lines
+from tillstar.llm.byte_bpe import decode_documents, encode_documents
 from tillstar.llm.decontamination import contaminated
+from tillstar.llm.divergence import source_divergence
 from tillstar.llm.fingerprints import as_hex, fingerprint, likeness, with_next
 from tillstar.llm.lm_scoring import score_documents
 from tillstar.llm.packing import pack_documents
@@ -82,3 +84,16 @@ def benchmark_decontamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 def pii_surrogates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with its personal data replaced.  The key serves samples only: keep a secret one for real data."""
     return with_surrogates(_documents(spark, sf_dir), key=b"sample surrogates")
+
+
+def byte_bpe(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text that they decode to."""
+    decoded = decode_documents(encode_documents(_documents(spark, sf_dir)))
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                          F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def divergence(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What sets the sources of each language apart."""
+    return source_divergence(_documents(spark, sf_dir))
