@@ -9,7 +9,6 @@ from tillstar.llm.boilerplate_lines import drop_boilerplate_lines
 from tillstar.llm.byte_bpe import decode_documents, encode_documents
 from tillstar.llm.decontamination import contaminated
 from tillstar.llm.divergence import source_divergence
-from tillstar.llm.fingerprints import as_hex, fingerprint, likeness, with_next
 from tillstar.llm.lm_scoring import score_documents
 from tillstar.llm.packing import pack_documents
 from tillstar.llm.quality_classifier import learn, score_quality
@@ -51,17 +50,6 @@ def lm_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
     return score_documents(_documents(spark, sf_dir), held_out="crc32(CAST(doc_id AS STRING)) % 5 = 1")
 
 
-def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Fingerprints of every document and of a copy whose second half comes from the next one."""
-    half = F.floor(F.char_length("text") / 2).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), F.char_length("text") - half), F.substring("next_text", F.lit(1), half))
-    rows = with_next(_documents(spark, sf_dir)).withColumn("edited", edited).withColumn("edited_vector", fingerprint(F.col("edited")))
-    return rows.select(
-        "doc_id", F.char_length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-        as_hex(F.col("vector")).alias("fingerprint"), as_hex(F.col("edited_vector")).alias("edited_fingerprint"),
-        likeness(F.col("vector"), F.col("edited_vector")).alias("near_edited"), likeness(F.col("vector"), F.col("next_vector")).alias("near_next"))
-
-
 def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What every document keeps once the lines that its site repeats are gone."""
     kept = drop_boilerplate_lines(_documents(spark, sf_dir))
