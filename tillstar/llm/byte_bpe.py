@@ -9,16 +9,15 @@ back to all the places that hold it:
   so a word that fills a third of the corpus is one entry per group;
 * the table answers every group with the ids of its words, in their order.
 
-A word starts at a space that follows something else than white space.  No token
-crosses such a place, whatever is left or right of it, so a word has the same ids
-everywhere.
+A word starts with the white space that follows something else.  No token crosses
+such a place, whatever is left or right of it, so a word has the same ids everywhere.
+Within a group words are told apart by 64-bit hashes: among ``n`` distinct words
+expect fewer than ``n * n / 2**65`` pairs that are taken for one.
 """
 
 from __future__ import annotations
 
 import os
-import re
-import zlib
 from collections.abc import Iterator
 from functools import cache
 
@@ -27,23 +26,45 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.llm.blocks import pack, squeeze, total_bytes, unpack, unsqueeze
+from tillstar.llm.blocks import pack, split_points, squeeze, total_bytes, unpack, unsqueeze, word_hashes
 
 GROUP_BYTES = 16 << 20
-#: Characters that are white space to some Unicode tables and not to others count as white space here.
-_SPACE = r"\s\u180e\u200b\ufeff"
-_CUT = re.compile(f"(?<=[^{_SPACE}])(?= )")
-_JOINABLE = re.compile(f" .*[^{_SPACE}]", re.DOTALL)
-_LINE = 1 << 13
+_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+_LINE_BYTES = 1 << 17
 
 
-def split_words(text: str) -> list[str]:
-    """The words of a text, each with the white space before it; joined they are the text."""
-    return _CUT.split(text) if text else []
+def _solid(data: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Whether the characters that end at these bytes are surely not white space.
+
+    True for printing ASCII characters, and by their first byte for those of two, three
+    and four bytes.  Ranges that hold any Unicode white space are left out.
+    """
+    def first(size: int, low: int, high: int) -> np.ndarray:
+        lead = data[np.maximum(last - size + 1, 0)]
+        return (lead >= low) & (lead <= high)
+
+    follows = (data[last] & 0xC0) == 0x80
+    return first(1, 0x21, 0x7E) | (follows & (first(2, 0xC3, 0xDF) | first(3, 0xE4, 0xED) | first(4, 0xF0, 0xF4)))
+
+
+def split_words(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where the words of texts that lie one after another start, and the end.  Every byte is in one word."""
+    space = np.flatnonzero(_SPACE[data])
+    space = space[space > 0]
+    return np.unique(np.concatenate([offsets, space[_solid(data, space - 1)]])).astype(np.int64)
 
 
-def byte_pieces(vocabulary: dict[str, int]) -> list[bytes]:
+def gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Stretches of ``values`` one after another."""
+    before = np.cumsum(sizes) - sizes
+    return values[np.repeat(starts - before, sizes) + np.arange(int(sizes.sum()))]
+
+
+def byte_pieces(definition: str) -> list[bytes]:
     """The bytes of every id.  Vocabularies write bytes that do not print as characters from 256 on."""
+    from tokenizers import Tokenizer
+
+    vocabulary = Tokenizer.from_str(definition).get_vocab(with_added_tokens=True)
     shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     byte_of = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(sorted({*range(256)}.difference(shown)))}
     pieces = [b""] * (max(vocabulary.values()) + 1)
@@ -62,28 +83,36 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.pieces = byte_pieces(self.tokenizer.get_vocab(with_added_tokens=True))
-        self.sizes = np.array([len(piece) for piece in self.pieces], np.int64)
-
-    def __call__(self, words: list[str]) -> list[np.ndarray]:
-        """Words that may follow each other in a text are encoded as lines of many, and parted by their bytes."""
-        out: list = [None] * len(words)
-        joined, single = [], []
-        for i, word in enumerate(words):
-            (joined if _JOINABLE.fullmatch(word) else single).append(i)
-        for i, encoding in zip(single, self.tokenizer.encode_batch([words[i] for i in single], add_special_tokens=False)):
-            out[i] = np.array(encoding.ids, np.uint32)
-        for first in range(0, len(joined), _LINE):
-            own = joined[first:first + _LINE]
-            ids = np.array(self.tokenizer.encode("".join(words[i] for i in own), add_special_tokens=False).ids, np.uint32)
-            ends = np.cumsum([len(words[i].encode()) for i in own])
-            reached = np.cumsum(self.sizes[ids])
+        self.sizes = np.array([len(piece) for piece in byte_pieces(definition)], np.int64)
+
+    def __call__(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All ids in order of the words, and how many each word has.
+
+        Words that start with white space and end without follow each other as they
+        would in a text, so they are encoded in lines and parted by their bytes.
+        """
+        joined = _SPACE[data[starts]] & _solid(data, starts + sizes - 1)
+        counts, own = np.zeros(len(starts), np.int64), []
+        order = np.concatenate([np.flatnonzero(joined), np.flatnonzero(~joined)])
+        lines = order[:joined.sum()]
+        for part in np.split(lines, np.flatnonzero(np.diff(np.cumsum(sizes[lines]) // _LINE_BYTES)) + 1) if len(lines) else []:
+            line = gather(data, starts[part], sizes[part]).tobytes().decode()
+            ids = np.array(self.tokenizer.encode(line, add_special_tokens=False).ids, np.uint32)
+            ends, reached = np.cumsum(sizes[part]), np.cumsum(self.sizes[ids])
             cuts = np.searchsorted(reached, ends) + 1
             if cuts[-1] != len(ids) or (reached[cuts - 1] != ends).any():
                 raise ValueError("the vocabulary does not keep every byte of a text")
-            for i, part in zip(own, np.split(ids, cuts[:-1])):
-                out[i] = part
-        return out
+            counts[part] = np.diff(cuts, prepend=0)
+            own.append(ids)
+        alone = order[len(lines):]
+        texts = [data[a:a + n].tobytes().decode() for a, n in zip(starts[alone], sizes[alone])]
+        for i, encoding in zip(alone, self.tokenizer.encode_batch(texts, add_special_tokens=False)):
+            own.append(np.array(encoding.ids, np.uint32))
+            counts[i] = len(own[-1])
+        ids = np.concatenate([np.zeros(0, np.uint32), *own])
+        first = np.empty(len(starts), np.int64)
+        first[order] = np.cumsum(counts[order]) - counts[order]
+        return gather(ids, first, counts), counts
 
 
 @cache
@@ -91,59 +120,62 @@ def _encoder(definition: str) -> WordEncoder:
     return WordEncoder(definition)
 
 
-def _distinct(texts: list[str], tables: int) -> Iterator[tuple[int, list[str]]]:
-    """The distinct words of some texts for each part of the word table, in an order that depends on them alone."""
-    parts: dict[int, list[str]] = {}
-    for word in sorted(set().union(*map(split_words, texts))):
-        parts.setdefault(zlib.crc32(word.encode()) % tables, []).append(word)
-    yield from parts.items()
+class _Words:
+    """The words of a group of texts: ``each`` points from every word to its entry among the distinct ones.
 
+    Distinct words are in order of their part of the word table and of their hash, so
+    the order depends on the texts alone.
+    """
 
-def _bodies(table: pa.Table) -> list[str]:
-    return [unsqueeze(body.as_py()).decode() for body in table["body"]]
+    def __init__(self, table: pa.Table, tables: int):
+        bodies = [unsqueeze(body.as_py()) for body in table["body"]]
+        self.offsets = np.concatenate([[0], np.cumsum([len(body) for body in bodies])]).astype(np.int64)
+        self.data = np.frombuffer(b"".join(bodies), np.uint8)
+        self.bounds = split_words(self.data, self.offsets)
+        hashes, first, each = np.unique(word_hashes(self.data, self.bounds[:-1], self.bounds[1:]), return_index=True, return_inverse=True)
+        part = (hashes % np.uint64(tables)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        self.each, self.part, self.first = place[each], part[order], first[order]
 
 
 def _ask(tables: int):
     def run(group: pa.Table) -> pa.Table:
-        asked = list(_distinct(_bodies(group), tables))
-        packed = []
-        for _, words in asked:
-            raw = [word.encode() for word in words]
-            packed.append(pack(np.array([len(w) for w in raw], np.uint32), np.frombuffer(b"".join(raw), np.uint8)))
-        return pa.table({"part": pa.array([part for part, _ in asked], pa.int32()),
-                         "home": pa.array([group["home"][0].as_py()] * len(asked), pa.int32()), "words": pa.array(packed, pa.binary())})
+        words = _Words(group, tables)
+        cuts, packed = split_points(words.part), []
+        for own in np.split(words.first, cuts[1:-1]) if len(words.first) else []:
+            sizes = words.bounds[own + 1] - words.bounds[own]
+            packed.append(pack(sizes.astype(np.uint32), gather(words.data, words.bounds[own], sizes)))
+        return pa.table({"part": pa.array(words.part[cuts[:-1]] if packed else [], pa.int32()),
+                         "home": pa.array([group["home"][0].as_py()] * len(packed), pa.int32()), "words": pa.array(packed, pa.binary())})
     return run
 
 
 def _answer(definition):
     def run(group: pa.Table) -> pa.Table:
-        asked = []
-        for packed in group["words"]:
-            sizes, data = unpack(packed.as_py())
-            ends, raw = np.cumsum(sizes).tolist(), data.tobytes()
-            asked.append([raw[a:b].decode() for a, b in zip([0, *ends], ends)])
-        distinct = list(set().union(*asked))
-        ids = dict(zip(distinct, _encoder(definition.value)(distinct)))
-        answers = []
-        for words in asked:
-            own = [ids[word] for word in words]
-            answers.append(pack(np.array([len(x) for x in own], np.uint32), np.concatenate(own)))
+        asked = [unpack(packed.as_py()) for packed in group["words"]]
+        data, sizes = np.concatenate([raw for _, raw in asked]), np.concatenate([sizes for sizes, _ in asked]).astype(np.int64)
+        starts = np.cumsum(sizes) - sizes
+        _, first, each = np.unique(word_hashes(data, starts, starts + sizes), return_index=True, return_inverse=True)
+        ids, counts = _encoder(definition.value)(data, starts[first], sizes[first])
+        at, answers = np.cumsum(counts) - counts, []
+        for own in np.split(each, np.cumsum([len(sizes) for sizes, _ in asked])[:-1]):
+            answers.append(pack(counts[own].astype(np.uint32), gather(ids, at[own], counts[own])))
         return pa.table({"home": group["home"], "part": group["part"], "ids": pa.array(answers, pa.binary())})
     return run
 
 
 def _place(tables: int):
     def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        bodies, ids = _bodies(texts), {}
-        packed = dict(zip(answers["part"].to_pylist(), answers["ids"]))
-        for part, words in _distinct(bodies, tables):
-            counts, data = unpack(packed[part].as_py())
-            ends, raw = (4 * np.cumsum(counts, dtype=np.int64)).tolist(), data.tobytes()
-            ids.update(zip(words, (raw[a:b] for a, b in zip([0, *ends], ends))))
-        found = [b"".join(map(ids.__getitem__, split_words(body))) for body in bodies]
-        ends = np.concatenate([[0], np.cumsum([len(own) // 4 for own in found])]).astype(np.int32)
-        values = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(found))])
-        return pa.table({"doc_id": texts["doc_id"], "ids": pa.ListArray.from_arrays(pa.array(ends), values)})
+        words = _Words(texts, tables)
+        answers = [unpack(packed.as_py()) for packed in answers.sort_by("part")["ids"]]
+        counts = np.concatenate([np.zeros(0, np.int64), *[counts for counts, _ in answers]]).astype(np.int64)
+        ids = np.concatenate([np.zeros(0, np.uint32), *[ids for _, ids in answers]])
+        sizes = counts[words.each]
+        found = gather(ids, (np.cumsum(counts) - counts)[words.each], sizes)
+        ends = np.concatenate([[0], np.cumsum(sizes)])[np.searchsorted(words.bounds, words.offsets)]
+        return pa.table({"doc_id": texts["doc_id"], "ids": pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(found.view(np.int32)))})
     return run
 
 
@@ -153,9 +185,9 @@ def _squeezed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch.column("home"), batch.column("doc_id"), pa.array(bodies, pa.binary())], batch.schema.names)
 
 
-def _definition(documents: DataFrame, tokenizer_file: str | None):
+def _definition(tokenizer_file: str | None) -> str:
     with open(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
-        return documents.sparkSession.sparkContext.broadcast(f.read())
+        return f.read()
 
 
 def encode_documents(documents: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
@@ -177,17 +209,23 @@ def encode_documents(documents: DataFrame, tokenizer_file: str | None = None) ->
     texts = documents.select(
         F.pmod(F.xxhash64("doc_id", body), F.lit(groups)).cast("int").alias("home"), F.col("doc_id").cast("long").alias("doc_id"),
         body.cast("binary").alias("body")).mapInArrow(_squeezed, "home int, doc_id long, body binary")
+    definition = documents.sparkSession.sparkContext.broadcast(_definition(tokenizer_file))
     asked = texts.groupBy("home").applyInArrow(_ask(groups), "part int, home int, words binary")
-    answers = asked.groupBy("part").applyInArrow(_answer(_definition(documents, tokenizer_file)), "home int, part int, ids binary")
+    answers = asked.groupBy("part").applyInArrow(_answer(definition), "home int, part int, ids binary")
     return texts.groupBy("home").cogroup(answers.groupBy("home")).applyInArrow(_place(groups), "doc_id long, ids array<int>")
 
 
-def _join_pieces(definition):
+def _join_pieces(pieces):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = _encoder(definition.value).pieces
+        data = np.frombuffer(b"".join(pieces.value), np.uint8)
+        sizes = np.array([*map(len, pieces.value), 0], np.int64)  # the last one is for ids that the vocabulary lacks
+        starts = np.cumsum(sizes) - sizes
         for batch in batches:
-            texts = [b"".join([pieces[i] for i in ids if i < len(pieces)]).decode("utf-8", "replace")
-                     for ids in (own.values.to_numpy().tolist() if own.is_valid else [] for own in batch.column("ids"))]
+            texts = []
+            for own in batch.column("ids"):
+                ids = own.values.to_numpy(zero_copy_only=False) if own.is_valid else np.zeros(0, np.int32)
+                ids = np.where((ids >= 0) & (ids < len(sizes)), ids, len(sizes) - 1)
+                texts.append(gather(data, starts[ids], sizes[ids]).tobytes().decode("utf-8", "replace"))
             yield pa.record_batch([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
     return run
 
@@ -200,4 +238,5 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str | None = None) -> D
     that the vocabulary lacks are left out, and null ids are an empty text.
     """
     rows = encoded.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("ids").cast("array<int>").alias("ids"))
-    return rows.mapInArrow(_join_pieces(_definition(encoded, tokenizer_file)), "doc_id long, ids array<int>, text string")
+    pieces = encoded.sparkSession.sparkContext.broadcast(byte_pieces(_definition(tokenizer_file)))
+    return rows.mapInArrow(_join_pieces(pieces), "doc_id long, ids array<int>, text string")
