@@ -110,7 +110,7 @@ def _source_distances(counts: DataFrame, groups: DataFrame) -> DataFrame:
     )
     value = F.expr(f"terms * abs({_chance('n', 'total')} - {_chance('m', 'item_total')})")
     distances = cells.join(pairs, [*GROUP, "item"]).groupBy(*GROUP, "item").agg(F.sum(value).alias("value"))
-    both = distances.unionByName(distances.select("lang", F.col("item").alias("source"), F.col("source").alias("item"), "value"))
+    both = distances.selectExpr("lang", "value", "inline(array(struct(source, item), struct(item AS source, source AS item)))")
     rank = F.row_number().over(Window.partitionBy(*GROUP).orderBy(F.desc("value"), "item"))
     return both.select(*GROUP, F.lit("pair").alias("part"), "item", "value", rank.alias("rank"))
 
