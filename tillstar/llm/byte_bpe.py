@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tillstar.llm.blocks import pack, split_points, squeeze, total_bytes, unpack, unsqueeze, word_hashes
 
-GROUP_BYTES = 16 << 20
+GROUP_BYTES = 8 << 20
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _LINE_BYTES = 1 << 17
 
@@ -51,13 +51,17 @@ def split_words(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Where the words of texts that lie one after another start, and the end.  Every byte is in one word."""
     space = np.flatnonzero(_SPACE[data])
     space = space[space > 0]
-    return np.unique(np.concatenate([offsets, space[_solid(data, space - 1)]])).astype(np.int64)
+    start = np.zeros(len(data) + 1, bool)
+    start[offsets] = start[space[_solid(data, space - 1)]] = True
+    return np.flatnonzero(start)
 
 
 def gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Stretches of ``values`` one after another."""
-    before = np.cumsum(sizes) - sizes
-    return values[np.repeat(starts - before, sizes) + np.arange(int(sizes.sum()))]
+    kind = np.int32 if len(values) + sizes.sum() < 2**31 else np.int64
+    places = np.repeat((starts - np.cumsum(sizes) + sizes).astype(kind), sizes)
+    places += np.arange(len(places), dtype=kind)
+    return values[places]
 
 
 def byte_pieces(definition: str) -> list[bytes]:
