@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tillstar.operators import affinity
 from tillstar.plans import reports
-from tillstar.plans.etl import load_drop
+from tillstar.plans.etl import load_drop, quarantine, retry_quarantine
+from tillstar.plans.run_reports import load_and_report, run_reports
 from tillstar.plans.star import Star
 from tillstar.plans.warehouse import Warehouse
 
@@ -116,6 +117,79 @@ def test_rerun_adds_nothing(spark, plain):
     assert wh.table("sales").count() == before
 
 
+def drop_of(spark, **files):
+    rows = [(f"inbox/{kind}_000001.csv", i + 1, line) for kind, lines in files.items() for i, line in enumerate(["header", *lines])]
+    return spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
+
+
+LATE = [
+    "1,2019-01-05 10:00:00,10,1,1,7",   # product 10 arrives later
+    "1,2019-01-05 10:00:00,11,2,1,7",   # never the first line of its order
+    "2,2019-02-01 09:00:30,10,3,2,7",   # customer 2 arrives after the product
+    "3,2019-03-01 10:00:00,99,1,1,7",   # product 99 never arrives
+    "4,2019-03-02 10:00:00,12,1,1,7",   # sold at once
+]
+
+
+def test_quarantined_lines_are_sold_once_their_master_data_is_there(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    load_drop(wh, drop_of(spark, customers=["1,Ada,Female"], products=["12,Fan,4.25$,3,Cool,2,South"], transactions=LATE), wh.next_batch())
+
+    def state():
+        return {(r.line_no, r.reason) for r in quarantine(wh).collect()}
+
+    def retried():
+        batch = wh.next_batch()
+        retry_quarantine(wh, batch)
+        return sorted(tuple(r) for r in wh.table("sales", only_batch=batch).collect())
+
+    unknown = "unknown_product"
+    assert state() == {(2, unknown), (3, unknown), (4, unknown), (5, unknown)}
+    assert retried() == []
+    more = drop_of(spark, products=["10,Lamp,10.00$,1,Acme,1,North", "11,Desk,25.50$,2,Bolt,1,North"])
+    load_drop(wh, more, wh.next_batch())
+    assert retried() == [(1, 20190105, 100000, 10, 1, 1, Decimal("10.00"))]
+    assert state() == {(2, None), (3, "duplicate_order"), (4, "unknown_customer"), (5, unknown)}
+    load_drop(wh, drop_of(spark, customers=["2,Ben,Male"]), wh.next_batch())
+    assert retried() == [(2, 20190201, 90030, 10, 2, 3, Decimal("30.00"))]
+    assert retried() == []
+    assert state() == {(2, None), (3, "duplicate_order"), (4, None), (5, unknown)}
+    assert {r.date_id for r in wh.table("dates").collect()} == {20190105, 20190201, 20190302}
+    assert wh.table("sales").count() == wh.table("times").count() + 1 == 3
+
+
+def test_a_drop_loaded_again_with_its_products_sells_its_orders(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    without = drop_of(spark, customers=["1,Ada,Female"], transactions=LATE[:1])
+    assert load_drop(wh, without, wh.next_batch())["sales"] == 0
+    whole = drop_of(spark, customers=["1,Ada,Female"], products=["10,Lamp,10.00$,1,Acme,1,North"], transactions=LATE[:1])
+    assert [load_drop(wh, whole, wh.next_batch())["sales"] for _ in range(2)] == [1, 0]
+    assert wh.table("sales").first().total_sale == Decimal("10.00")
+
+
+def test_half_years_without_any_known_total(spark):
+    """The product's only sale has a total too large to be stored."""
+    sales = spark.createDataFrame([("Lamp", dt.date(2019, 3, 1), None, 5)],
+                                  "product_name string, date date, total_sale decimal(10,2), quantity_ordered int")
+    assert tuple(reports.half_year_sales(sales).first()) == ("Lamp", None, Decimal("0.00"), 5, 0, None, 5)
+
+
+def test_report_run_counts_rows_and_goes_on_after_a_failure(spark, scratch):
+    rows = spark.createDataFrame([("two\nlines", Decimal("1.50")), ("x", None)], "name string, total_sales decimal(10,2)")
+    plans = [("first", lambda: rows), ("broken", lambda: rows.select("missing")), ("last", lambda: rows.drop("total_sales"))]
+    assert [tuple(r) for r in run_reports(spark, plans, scratch).collect()] == [
+        ("first", 2, Decimal("1.50"), "ok"), ("broken", None, None, "failed"), ("last", 2, None, "ok")]
+
+
+def test_load_and_report_twice(spark, scratch):
+    wh = Warehouse(spark, f"{scratch}/wh")
+    first, again = ({r.report: (r.rows, r.revenue) for r in load_and_report(wh, drop_lines(spark), f"{scratch}/{n}").collect()} for n in "ab")
+    assert first == again and len(first) == 10
+    assert first["half_year_sales"] == (2, Decimal("196.50"))
+    assert first["revenue_rollup"] == (6, Decimal("786.00"))   # the same total on four levels
+    assert first["product_affinity"] == (2, None)              # order 100 holds two products
+
+
 def test_replayed_batch_writes_same_rows(spark, plain):
     wh, _ = plain
     before = sorted(tuple(r) for r in wh.table("sales").collect())

@@ -93,6 +93,15 @@ CASES = {
     "warehouse_constraint_audit": (jobs.warehouse_constraint_audit, report_sql.WAREHOUSE_CONSTRAINT_AUDIT_SQL,
                                    "string string bigint"),
     "export_report_tsv": (jobs.export_report_tsv, report_sql.EXPORT_REPORT_TSV_SQL, "bigint string"),
+    "replay_quarantine": (jobs.replay_quarantine, report_sql.REPLAY_QUARANTINE_SQL, f"bigint int int bigint bigint int {MONEY}"),
+    "product_dimension_history": (jobs.product_dimension_history, report_sql.PRODUCT_DIMENSION_HISTORY_SQL,
+                                  f"bigint int bigint bigint string {MONEY} bigint string bigint string"),
+    "supplier_consolidation": (jobs.supplier_consolidation, report_sql.SUPPLIER_CONSOLIDATION_SQL,
+                               f"bigint string bigint bigint {SUM}"),
+    "store_day_revenue_by_year": (jobs.store_day_revenue_by_year, report_sql.STORE_DAY_REVENUE_BY_YEAR_SQL,
+                                  f"bigint date int {SUM} bigint double"),
+    "customer_cohort_retention": (jobs.customer_cohort_retention, report_sql.CUSTOMER_COHORT_RETENTION_SQL,
+                                  "date int bigint bigint double"),
     "run_reports": (jobs.run_reports, report_sql.RUN_REPORTS_SQL, "string bigint string"),
 }
 

@@ -19,7 +19,7 @@ from tillstar.plans.warehouse import Warehouse
 from tillstar.session import work_dir
 from tillstar.sources import landing
 from tillstar.sources.feeds import PURCHASE_LINES
-from tillstar.streaming import csv_stream, star_stream
+from tillstar.streaming import affinity_stream, csv_stream, star_stream
 
 T0 = dt.datetime(2019, 5, 4, 10, 0, 0)
 RECEIVED = dt.datetime(2019, 5, 4, 12, 0, 0, tzinfo=dt.timezone.utc)
@@ -212,3 +212,18 @@ def test_streams_into_a_loaded_warehouse_lose_nothing(spark, scratch):
         star_stream.start_star_stream(spark, f"{scratch}/in{number}", wh, f"{scratch}/ck{number}").awaitTermination()
     assert {r.order_id for r in wh.table("sales").collect()} == {1, 10, 13, 17, 18}
     assert wh.next_batch() == 2
+
+
+def test_pair_counts_stay_current(spark, scratch):
+    """Late lines pair with earlier ones of their order, and a replay adds nothing."""
+    wh = Warehouse(spark, f"{scratch}/wh")
+    master(spark, wh)
+    late = [[(20, 17, T0, 1, 1, 100, 5), (21, 10, T0, 1, 9, 100, 5), (22, 13, T0, 3, 1, 101, 5)]]
+    write_lines(spark, f"{scratch}/in", FILES + late)
+    affinity_stream.start_affinity_stream(spark, f"{scratch}/in", wh, f"{scratch}/ck", files_per_trigger=1).awaitTermination()
+    want = {(1, 2): 3, (1, 3): 1, (2, 3): 2}   # orders 10, 17 and 18; order 10; orders 10 and 13
+    assert {(r.product_a, r.product_b): r.orders for r in affinity_stream.pair_counts(wh).collect()} == want
+    replay = spark.createDataFrame([r + (RECEIVED,) for r in late[0]], PURCHASE_LINES)
+    affinity_stream.add_micro_batch(wh, replay, max(wh.batches("baskets")))
+    affinity_stream.add_micro_batch(wh, replay, max(wh.batches("baskets")) + 1)
+    assert {(r.product_a, r.product_b): r.orders for r in affinity_stream.pair_counts(wh).collect()} == want

@@ -13,7 +13,7 @@ from tillstar.plans import reports
 from tillstar.plans.etl import load_drop, load_star
 from tillstar.plans.sql import create_view, run_select
 from tillstar.plans.star import Star
-from tillstar.plans.warehouse import STAR_TABLES, Warehouse, constraint_audit, create_star_schema
+from tillstar.plans.warehouse import STAR_TABLES, Warehouse, constraint_audit, create_star_schema, describe_star_schema
 from tillstar.sources.feeds import CATALOG_FEED, PURCHASE_LINES, SHOPPERS, Feeds
 
 QUARANTINE = ("transaction_rejects", "drop_transaction_rejects", "rejected_lines")
@@ -60,11 +60,28 @@ def test_catalog_tables_and_views(spark, data_root, scratch):
     assert sorted(tuple(r) for r in view.collect()) == want
 
 
+def test_catalog_tables_are_made_afresh(spark, data_root, scratch):
+    wh = Warehouse(spark, scratch)
+    create_star_schema(wh, "retail_fresh", reset=True)
+    assert {r.table_rows for r in describe_star_schema(spark, "retail_fresh").collect()} == {0}
+    load_star(wh, Feeds(spark, f"{data_root}/sf0.001"), batch=0)
+    for reset in (False, True, False):  # later loads are added once, and old rows never remain
+        create_star_schema(wh, "retail_fresh", reset)
+        found = [tuple(r) for r in describe_star_schema(spark, "retail_fresh").collect()]
+        counts = {t: wh.table(t).count() for t in STAR_TABLES}
+        assert found == [(t, f.name, i, f.dataType.simpleString(), counts[t]) for t in STAR_TABLES
+                         for i, f in enumerate(wh.table(t).schema.fields, 1)]
+    empty = Warehouse(spark, f"{scratch}/empty")
+    create_star_schema(empty, "retail_fresh", reset=True)
+    assert spark.table("retail_fresh.sales").count() == 0
+
+
 def test_only_queries_are_run(spark):
     spark.range(3).createOrReplaceTempView("three")
     for query, first in (("SELECT ';a' AS x", ";a"), ("/* how many */ SELECT count(*) FROM three;", 3),
                          ("WITH t AS (SELECT id FROM three) SELECT max(id) FROM t -- the last", 2),
-                         ("FROM three SELECT id ORDER BY id DESC", 2)):
+                         ("FROM three SELECT id ORDER BY id DESC", 2), ("SELECT 1 AS a; -- done", 1),
+                         ("SELECT ';--y' AS a; /* ; */ -- done; really", ";--y")):
         assert run_select(spark, query).first()[0] == first
     for other in ("DROP VIEW three", "WITH t AS (SELECT 1 AS id) INSERT INTO three SELECT * FROM t",
                   "FROM three INSERT INTO three SELECT id", "SELECT 1; DROP VIEW three"):

@@ -40,6 +40,15 @@ def date_of_key(date_id: Column) -> Column:
     )
 
 
+def timestamp_of_keys(date_id: Column, time_id: Column) -> Column:
+    """The wall-clock time that a date key and a time key stand for."""
+    def part(key: Column, unit: int, size: int = 100) -> Column:
+        return F.pmod(F.floor(key / unit), F.lit(size)).cast("int")
+
+    return F.make_timestamp_ntz(F.floor(date_id / 10000).cast("int"), part(date_id, 100), part(date_id, 1),
+                                part(time_id, 10000), part(time_id, 100), part(time_id, 1))
+
+
 def weekday_name(d: Column) -> Column:
     """Full English weekday name, ``Monday`` to ``Sunday``."""
     return F.date_format(d, "EEEE")

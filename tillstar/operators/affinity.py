@@ -54,6 +54,22 @@ def order_pair_counts(basket_lines: DataFrame) -> DataFrame:
     )
 
 
+def pairs_with(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    """What ``new`` products of orders add to the pair counts: their pairs with each
+    other and with the ``earlier`` products of the same orders.  No product of an order
+    may be in both."""
+    lines = new.withColumn("new", F.lit(True)).unionByName(earlier.withColumn("new", F.lit(False)))
+    a, b = _sides(lines, "product_id")
+    once = ~F.col("_new") | (F.col("product_id") < F.col("_other"))
+    return (
+        a.where("new").drop("new")
+        .join(b.select(*CELL, F.col("product_id").alias("_other"), F.col("new").alias("_new")), CELL)
+        .where(once & (F.col("product_id") != F.col("_other")))
+        .groupBy(F.least("product_id", "_other").alias("product_a"), F.greatest("product_id", "_other").alias("product_b"))
+        .agg(F.count(F.lit(1)).alias("orders"))
+    )
+
+
 def product_affinity(basket_lines: DataFrame, products: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` product-name pairs bought together most often, both
     orientations listed, ties broken by the names.

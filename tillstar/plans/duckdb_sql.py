@@ -99,18 +99,13 @@ REVENUE_ROLLUP_SQL = with_star(
 )
 
 HALF_YEAR_SALES_SQL = with_star(
-    """, h AS (
-      SELECT product_name,
-        coalesce(sum(CASE WHEN month(date) <= 6 THEN total_sale END), 0) AS h1r,
-        coalesce(sum(CASE WHEN month(date) > 6 THEN total_sale END), 0) AS h2r,
-        coalesce(sum(CASE WHEN month(date) <= 6 THEN quantity_ordered END), 0) AS h1q,
-        coalesce(sum(CASE WHEN month(date) > 6 THEN quantity_ordered END), 0) AS h2q
-      FROM facts GROUP BY 1
-    )
-    SELECT product_name, CAST(h1r AS DECIMAL(20,2)) AS H1_revenue, CAST(h2r AS DECIMAL(20,2)) AS H2_revenue,
-           CAST(h1q AS BIGINT) AS H1_quantity, CAST(h2q AS BIGINT) AS H2_quantity,
-           CAST(h1r + h2r AS DECIMAL(20,2)) AS total_revenue, CAST(h1q + h2q AS BIGINT) AS total_quantity
-    FROM h"""
+    """SELECT product_name,
+           CAST(sum(CASE WHEN month(date) <= 6 THEN total_sale ELSE 0 END) AS DECIMAL(20,2)) AS H1_revenue,
+           CAST(sum(CASE WHEN month(date) > 6 THEN total_sale ELSE 0 END) AS DECIMAL(20,2)) AS H2_revenue,
+           CAST(sum(CASE WHEN month(date) <= 6 THEN quantity_ordered ELSE 0 END) AS BIGINT) AS H1_quantity,
+           CAST(sum(CASE WHEN month(date) > 6 THEN quantity_ordered ELSE 0 END) AS BIGINT) AS H2_quantity,
+           CAST(sum(total_sale) AS DECIMAL(20,2)) AS total_revenue, CAST(sum(quantity_ordered) AS BIGINT) AS total_quantity
+    FROM facts GROUP BY 1"""
 )
 
 DAILY_PRODUCT_SALES_SQL = with_star(
@@ -150,7 +145,7 @@ REPORT_RECONCILIATION_SQL = with_star(
     r AS (
       SELECT 'supplier_contribution' AS report, CAST(sum(total_sale) AS DECIMAL(38,2)) AS report_total FROM facts
       UNION ALL SELECT 'seasonal_sales', CAST(sum(total_sale) AS DECIMAL(38,2)) FROM facts
-      UNION ALL SELECT 'half_year_sales', CAST(coalesce(sum(total_sale), 0) AS DECIMAL(38,2)) FROM facts
+      UNION ALL SELECT 'half_year_sales', CAST(sum(total_sale) AS DECIMAL(38,2)) FROM facts
       UNION ALL SELECT 'store_quarterly_sales', CAST(sum(total_sale) AS DECIMAL(38,2)) FROM facts
       UNION ALL SELECT 'revenue_rollup', CAST(sum(total_sale) AS DECIMAL(38,2)) FROM facts
     )
@@ -196,6 +191,76 @@ stored_sales AS (SELECT order_id FROM facts),
 {_DROP_SALES}
 SELECT order_id, date_id, time_id, product_id, customer_id, quantity_ordered, total_sale FROM drop_sales"""
 
+# The warehouse after a drop alone, and then with the master data of the feeds.
+_DROP_THEN_FEEDS = f"""{STAR_CTES}, {DROP_CTES},
+stored_customers AS (SELECT customer_id FROM first_drop_customers),
+stored_products AS (SELECT product_id FROM first_drop_products),
+stored_sales AS (SELECT CAST(NULL AS BIGINT) AS order_id WHERE false),
+{_DROP_SALES},
+all_customers AS (SELECT customer_id FROM customer_dim UNION SELECT customer_id FROM first_drop_customers),
+all_products AS (
+  SELECT product_id, product_price FROM first_drop_products
+  UNION ALL SELECT product_id, product_price FROM product_dim WHERE product_id NOT IN (SELECT product_id FROM first_drop_products)
+)"""
+
+
+def _sales_of(lines: str, ts: str, order: str) -> str:
+    """The sales that lines add to those of the drop, at the stored price."""
+    return f"""SELECT t.order_id, CAST(year({ts}) * 10000 + month({ts}) * 100 + day({ts}) AS INTEGER) AS date_id,
+       CAST(hour({ts}) * 10000 + minute({ts}) * 100 + second({ts}) AS INTEGER) AS time_id,
+       t.product_id, t.customer_id, t.quantity_ordered,
+       TRY_CAST(CAST(t.quantity_ordered AS DECIMAL(18,0)) * p.product_price AS DECIMAL(10,2)) AS total_sale
+FROM {lines} t JOIN all_products p ON t.product_id = p.product_id
+WHERE t.customer_id IN (SELECT customer_id FROM all_customers) AND t.order_id NOT IN (SELECT order_id FROM drop_sales)
+  AND t.quantity_ordered IS NOT NULL AND {ts} IS NOT NULL AND t.time_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY t.order_id ORDER BY {order}) = 1"""
+
+
+REPLAY_QUARANTINE_SQL = f"WITH {_DROP_THEN_FEEDS} {_sales_of('drop_transactions', 'order_date', 'file_name, line_no')}"
+
+STREAM_INTO_LOADED_WAREHOUSE_SQL = f"""WITH {_DROP_THEN_FEEDS}, streamed AS ({_sales_of('lines', 'order_ts', 'line_seq')})
+SELECT * FROM drop_sales UNION ALL SELECT * FROM streamed"""
+
+PRODUCT_DIMENSION_HISTORY_SQL = with_star(
+    """, valid AS (
+      SELECT *, lag((product_name, product_price, supplier_id, supplier_name, store_id, store_name))
+                  OVER (PARTITION BY product_id ORDER BY feed_seq) AS before
+      FROM product_rows WHERE filled AND product_price IS NOT NULL
+    ), opened AS (
+      SELECT * FROM valid
+      WHERE before IS NULL OR before <> (product_name, product_price, supplier_id, supplier_name, store_id, store_name)
+    )
+    SELECT product_id, CAST(row_number() OVER w AS INTEGER) AS version, feed_seq AS valid_from, lead(feed_seq) OVER w AS valid_to,
+           product_name, product_price, supplier_id, supplier_name, store_id, store_name
+    FROM opened WINDOW w AS (PARTITION BY product_id ORDER BY feed_seq)"""
+)
+
+STORE_DAY_REVENUE_BY_YEAR_SQL = with_star(
+    """, d AS (
+      SELECT store_id, date, CAST(year(date) AS INTEGER) AS year, CAST(sum(total_sale) AS DECIMAL(20,2)) AS revenue, count(*) AS sales
+      FROM facts GROUP BY 1, 2
+    )
+    SELECT *, CAST(revenue AS DOUBLE) / nullif(CAST(sum(revenue) OVER (PARTITION BY store_id, year) AS DOUBLE), 0) AS year_share FROM d"""
+)
+
+CUSTOMER_COHORT_RETENTION_SQL = with_star(
+    """, f AS (SELECT customer_id, date, CAST(date_trunc('month', min(date) OVER (PARTITION BY customer_id)) AS DATE) AS cohort_month FROM facts),
+    c AS (SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size FROM f GROUP BY 1)
+    SELECT cohort_month, CAST(date_diff('month', cohort_month, date) AS INTEGER) AS months_since, count(DISTINCT customer_id) AS customers,
+           cohort_size, count(DISTINCT customer_id) / cohort_size AS retention
+    FROM f JOIN c USING (cohort_month) GROUP BY 1, 2, 4"""
+)
+
+SUPPLIER_CONSOLIDATION_SQL = f"""WITH RECURSIVE {STAR_CTES},
+names AS (SELECT DISTINCT supplier_id, supplier_name FROM product_dim),
+links AS (SELECT DISTINCT a.supplier_id AS id, b.supplier_id AS other FROM names a JOIN names b USING (supplier_name)),
+reached AS (SELECT id, other FROM links UNION SELECT r.id, l.other FROM reached r JOIN links l ON r.other = l.id),
+roots AS (SELECT id AS supplier_id, min(other) AS supplier_group FROM reached GROUP BY 1),
+revenue AS (SELECT supplier_group, CAST(sum(total_sale) AS DECIMAL(20,2)) AS total_revenue FROM facts JOIN roots USING (supplier_id) GROUP BY 1)
+SELECT supplier_group, min(supplier_name) AS supplier_name, count(DISTINCT supplier_id) AS supplier_ids,
+       count(DISTINCT supplier_name) AS supplier_names, any_value(total_revenue) AS total_revenue
+FROM names JOIN roots USING (supplier_id) LEFT JOIN revenue USING (supplier_group) GROUP BY 1"""
+
 DAILY_STORE_REVENUE_SQL = with_star(
     """SELECT store_id, date, CAST(sum(total_sale) AS DECIMAL(20,2)) AS revenue, count(*) AS sales
     FROM facts GROUP BY 1, 2"""

@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from tillstar.operators import affinity, audit, dimensions
 from tillstar.operators.facts import enrich_transactions
-from tillstar.plans import reports
-from tillstar.plans.etl import load_drop, load_star
+from tillstar.operators.history import product_history
+from tillstar.operators.suppliers import consolidated_suppliers
+from tillstar.plans import reports, warehouse
+from tillstar.plans.etl import load_drop, load_master, load_star, retry_quarantine
 from tillstar.plans.sql import run_select
 from tillstar.plans.star import Star
 from tillstar.plans.warehouse import SCHEMAS, STAR_TABLES, Warehouse, constraint_audit
-from tillstar.session import materialize, work_dir
+from tillstar.session import materialize, stored, work_dir
 from tillstar.sources import landing
 from tillstar.sources.feeds import Feeds
 
@@ -92,15 +94,15 @@ def skipped_master_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 def enrich_transactions_job(spark: SparkSession, source_dir: str) -> DataFrame:
     feeds = Feeds(spark, source_dir)
     return enrich_transactions(
-        feeds.purchase_lines, dimensions.product_dim(feeds.catalog_feed), dimensions.customer_dim(feeds.shoppers)
-    )
+        feeds.purchase_lines, stored(dimensions.product_dim(feeds.catalog_feed), "products"),
+        stored(dimensions.customer_dim(feeds.shoppers), "customers"))
 
 
 def feed_constraint_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     feeds = Feeds(spark, source_dir)
     return audit.feed_constraint_audit(
         feeds.shoppers, feeds.catalog_feed, feeds.purchase_lines,
-        dimensions.product_dim(feeds.catalog_feed), dimensions.customer_dim(feeds.shoppers),
+        stored(dimensions.product_dim(feeds.catalog_feed), "products"), stored(dimensions.customer_dim(feeds.shoppers), "customers"),
     )
 
 
@@ -108,6 +110,25 @@ def master_data_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     return audit.master_data_conflicts(dimensions.product_dim(Feeds(spark, source_dir).catalog_feed))
 
 
+def create_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The star of the feeds as catalog tables ``retail_star.*``, made afresh and described."""
+    warehouse.create_star_schema(_loaded(spark, source_dir, "schema"), "retail_star", reset=True)
+    return warehouse.describe_star_schema(spark, "retail_star")
+
+
+def supplier_consolidation(spark: SparkSession, source_dir: str) -> DataFrame:
+    star = _star(spark, source_dir)
+    return consolidated_suppliers(star.products, star.enriched)
+
+
+def product_dimension_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of every product, stored beside the products dimension."""
+    wh, feed = Warehouse(spark, work_dir(spark, "history")), Feeds(spark, source_dir).catalog_feed
+    wh.append_new("products", dimensions.product_dim(feed), batch=0, count=False)
+    wh.write_batch("product_history", product_history(feed), batch=0)
+    return wh.table("product_history")
+
+
 # -- reports ----------------------------------------------------------------
 
 def top_products_day_type(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -278,6 +299,17 @@ def incremental_sales_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.table("sales", only_batch=drop)
 
 
+def replay_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the CSV drop, then the feeds' customers and products; the sales that
+    quarantined transactions become with them."""
+    wh = Warehouse(spark, work_dir(spark, "replay"))
+    load_drop(wh, _landing(spark, source_dir), batch=wh.next_batch())
+    load_master(wh, Feeds(spark, source_dir), batch=wh.next_batch())
+    retry = wh.next_batch()
+    retry_quarantine(wh, retry)
+    return wh.table("sales", only_batch=retry)
+
+
 # -- export and the report run -------------------------------------------------
 
 def export_report_tsv(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -304,7 +336,15 @@ def run_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     star.enriched = materialize(star.enriched)
     line_star.sales = materialize(line_star.sales)
     plans = report_plans(star, line_star)
-    return run_all(spark, plans, work_dir(spark, "reports"))
+    return run_all(spark, plans, work_dir(spark, "reports")).drop("revenue")
+
+
+def etl_and_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the CSV drop into a new warehouse and run all ten reports on its tables."""
+    from tillstar.plans.run_reports import load_and_report
+
+    wh = Warehouse(spark, work_dir(spark, "etl-reports"))
+    return load_and_report(wh, _landing(spark, source_dir), work_dir(spark, "reports")).drop("status")
 
 
 def product_affinity_approx(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -335,6 +375,18 @@ def revenue_by_gender(spark: SparkSession, source_dir: str) -> DataFrame:
     return profiles.revenue_by_gender(star.enriched, star.customers)
 
 
+def store_day_revenue_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tillstar.plans import profiles
+
+    return profiles.store_day_revenue_by_year(_star(spark, source_dir).enriched)
+
+
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tillstar.plans import profiles
+
+    return profiles.customer_cohort_retention(_star(spark, source_dir).enriched)
+
+
 def warehouse_constraint_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the star into a new warehouse and audit it against the
     constraints Parquet cannot enforce."""

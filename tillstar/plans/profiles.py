@@ -3,12 +3,13 @@
 * basket sizes decide how expensive product-pair counting is;
 * arrival delays show how late till lines reach the warehouse, which is why
   the stream keeps no watermark;
-* revenue by customer gender is the report the customer dimension feeds.
+* revenue by customer gender is the report the customer dimension feeds;
+* store days with their share of the year, and how many customers come back.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.measures import MONEY_SUM
@@ -78,3 +79,33 @@ def revenue_by_gender(sales: DataFrame, customers: DataFrame) -> DataFrame:
         )
         .orderBy("year", "gender_group")
     )
+
+
+def store_day_revenue_by_year(sales: DataFrame) -> DataFrame:
+    """Revenue and sales per store and day, with the day's share of the store's year.
+
+    Days without sales are absent.  The share is NULL where the day has no revenue or
+    the year's revenue is NULL or 0.
+    """
+    daily = sales.groupBy("store_id", "date").agg(
+        F.sum("total_sale").cast(MONEY_SUM).alias("revenue"), F.count(F.lit(1)).alias("sales"))
+    year = F.sum("revenue").over(Window.partitionBy("store_id", "year"))  # a row per day at most
+    return daily.withColumn("year", F.year("date")).select(
+        "store_id", "date", "year", "revenue", "sales",
+        F.try_divide(F.col("revenue").cast("double"), year.cast("double")).alias("year_share"))
+
+
+def customer_cohort_retention(sales: DataFrame) -> DataFrame:
+    """How many customers who first bought in a month have a sale in each month since.
+
+    Customers are reduced to their months before anything is joined, so a customer
+    with a large share of all sales is a few rows.
+    """
+    months = sales.select("customer_id", F.trunc("date", "month").alias("month")).distinct()
+    first = months.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    since = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
+    counts = months.join(first, "customer_id").groupBy("cohort_month", since.alias("months_since")).agg(
+        F.count(F.lit(1)).alias("customers"))
+    # Everybody has a sale in the first month.
+    size = F.first("customers").over(Window.partitionBy("cohort_month").orderBy("months_since"))
+    return counts.withColumn("cohort_size", size).withColumn("retention", F.col("customers") / F.col("cohort_size"))

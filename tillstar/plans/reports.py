@@ -15,7 +15,7 @@ already aggregated rows and are partitioned by store, supplier or product.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions import calendar
@@ -168,24 +168,28 @@ def revenue_rollup(sales: DataFrame) -> DataFrame:
 
 def half_year_sales(sales: DataFrame) -> DataFrame:
     """Revenue and units per product name in each half of the year, pooled
-    over years.  An empty half is 0; NULL totals are ignored."""
+    over years.
+
+    A half without sales is 0.  NULL totals are ignored, and a sum of nothing but
+    NULL totals is NULL.
+    """
     h1 = calendar.is_first_half(F.col("date"))
-    zero_money = F.lit(0).cast(MONEY_SUM)
-    agg = sales.groupBy("product_name").agg(
-        F.coalesce(F.sum(F.when(h1, F.col("total_sale"))), zero_money).alias("H1_revenue"),
-        F.coalesce(F.sum(F.when(~h1, F.col("total_sale"))), zero_money).alias("H2_revenue"),
-        F.coalesce(F.sum(F.when(h1, F.col("quantity_ordered"))), F.lit(0).cast("bigint")).alias("H1_quantity"),
-        F.coalesce(F.sum(F.when(~h1, F.col("quantity_ordered"))), F.lit(0).cast("bigint")).alias("H2_quantity"),
+
+    def within(half: Column, value: str) -> Column:
+        return F.sum(F.when(half, F.col(value)).otherwise(F.lit(0)))
+
+    return (
+        sales.groupBy("product_name")
+        .agg(
+            _money(within(h1, "total_sale")).alias("H1_revenue"),
+            _money(within(~h1, "total_sale")).alias("H2_revenue"),
+            within(h1, "quantity_ordered").alias("H1_quantity"),
+            within(~h1, "quantity_ordered").alias("H2_quantity"),
+            _revenue().alias("total_revenue"),
+            F.sum("quantity_ordered").alias("total_quantity"),
+        )
+        .orderBy("product_name")
     )
-    return agg.select(
-        "product_name",
-        _money(F.col("H1_revenue")).alias("H1_revenue"),
-        _money(F.col("H2_revenue")).alias("H2_revenue"),
-        "H1_quantity",
-        "H2_quantity",
-        _money(F.col("H1_revenue") + F.col("H2_revenue")).alias("total_revenue"),
-        (F.col("H1_quantity") + F.col("H2_quantity")).alias("total_quantity"),
-    ).orderBy("product_name")
 
 
 def daily_product_sales(sales: DataFrame) -> DataFrame:

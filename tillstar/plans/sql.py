@@ -2,32 +2,46 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
+from typing import TypeVar
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import ParseException
 
+T = TypeVar("T")
+
+
+#: What may follow the semicolon that ends a statement.
+_NOTHING = re.compile(r"(?:[\s;]|--[^\n]*(?:\n|$)|/\*.*?\*/)*", re.DOTALL)
 
-def _subquery(statement: str) -> str:
-    """The statement in brackets, where Spark's grammar allows nothing but a query."""
-    return f"(\n{statement.strip().rstrip(';')}\n)"
+
+def _as_subquery(statement: str, run: Callable[[str], T]) -> T:
+    """``run`` the statement in brackets, where Spark's grammar allows nothing but a query.
+
+    A semicolon cannot stand there, so the text before each one that may end the
+    statement is tried too; Spark's parser tells whether it is one.
+    """
+    ends = [i for i, c in enumerate(statement) if c == ";" and _NOTHING.fullmatch(statement, i + 1)]
+    for end in (len(statement), *reversed(ends)):
+        try:
+            return run(f"(\n{statement[:end]}\n)")
+        except ParseException as error:
+            refused = error
+    raise ValueError("only a single SELECT statement is accepted") from refused
 
 
 def run_select(spark: SparkSession, statement: str) -> DataFrame:
     """Run one read-only query and return its result as a DataFrame.
 
-    Spark parses the statement as a subquery, so a report string cannot create,
-    drop or insert: anything but a single query is a ``ValueError``.
+    A report string cannot create, drop or insert: anything but a single query is a
+    ``ValueError``.
     """
-    try:
-        return spark.sql(f"SELECT * FROM {_subquery(statement)}")
-    except ParseException as error:
-        raise ValueError("only a single SELECT statement is accepted") from error
+    return _as_subquery(statement, lambda query: spark.sql(f"SELECT * FROM {query}"))
 
 
 def create_view(spark: SparkSession, name: str, query: str) -> DataFrame:
     """Name a SELECT so it can be selected from, replacing any view of that
     name; the view is evaluated on every read."""
-    try:
-        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS SELECT * FROM {_subquery(query)}")
-    except ParseException as error:
-        raise ValueError("a view must be defined by a SELECT statement") from error
+    _as_subquery(query, lambda text: spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS SELECT * FROM {text}"))
     return spark.table(name)

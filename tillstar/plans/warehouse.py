@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillstar.session import work_dir
+
 BATCH = "load_batch"
 #: Batch loads have smaller numbers; each stream has a range of this size.
 STREAM_BATCHES = 1 << 32
@@ -58,6 +60,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "line_outcomes": _schema(
         ("file_name", _S), ("line_no", _L), ("line_hash", _L), ("order_id", _L), ("reason", _S), ("date_id", _I),
         ("time_id", _I), ("product_id", _L), ("customer_id", _L), ("quantity_ordered", _I), ("total_sale", _MONEY),
+        ("retried", T.BooleanType()),
     ),
     # Rows that each batch load wrote per table.
     "load_counts": _schema(("table_name", _S), ("rows_loaded", _L)),
@@ -80,7 +83,15 @@ SCHEMAS: dict[str, T.StructType] = {
         ("product_id", _L), ("store_id", _L), ("store_name", _S), ("date", T.DateType()),
         ("daily_sales", T.DecimalType(20, 2)), ("sales", _L), ("filled", _L),
     ),
-    # The same per store name and quarter.
+    # Products that each micro-batch adds to orders, and what they add to the pair counts.
+    "baskets": _schema(("order_id", _L), ("product_id", _L)),
+    "pair_delta": _schema(("product_a", _L), ("product_b", _L), ("orders", _L)),
+    # Every version of a product, beside the first one in ``products``.
+    "product_history": _schema(
+        ("product_id", _L), ("version", _I), ("valid_from", _L), ("valid_to", _L), ("product_name", _S),
+        ("product_price", _MONEY), ("supplier_id", _L), ("supplier_name", _S), ("store_id", _L), ("store_name", _S),
+    ),
+    # The same as product_day_delta per store name and quarter.
     "store_quarter_delta": _schema(("store_name", _S), ("quarter", _I), ("total_sales", T.DecimalType(20, 2))),
 }
 
@@ -232,38 +243,34 @@ class Warehouse:
 
 
 def create_star_schema(wh: Warehouse, database: str, reset: bool = False) -> list[str]:
-    """Name the warehouse tables in the session catalog as ``database.table``.
+    """Publish the star as tables ``database.name`` that the session catalog owns.
 
-    Creates the database if absent and one Parquet table per star table
-    (partitioned by load batch) over the warehouse folders, so SQL users can
-    query ``database.sales``.  With ``reset`` the catalog entries are dropped
-    and created again; the data in the folders is never deleted.  Partitions
-    written after this call are picked up by :func:`refresh_star_schema`.
+    Creates the database if absent, and the five tables; with ``reset`` existing ones
+    are dropped with their rows first.  Then appends the warehouse's rows whose key a
+    table lacks, dimensions before sales, so without ``reset`` only what was loaded
+    since is added.  Readers see appended rows at once.
     """
     spark = wh.spark
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    created = []
-    for name in (*STAR_TABLES, "sales_lines"):
-        qualified = f"`{database}`.`{name}`"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{work_dir(spark, 'catalog')}'")
+    for name in STAR_TABLES:
+        table = f"`{database}`.`{name}`"
         if reset:
-            spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+            spark.sql(f"DROP TABLE IF EXISTS {table}")
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in SCHEMAS[name].fields)
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {qualified} ({columns}, `{BATCH}` BIGINT) USING parquet "
-            f"PARTITIONED BY (`{BATCH}`) LOCATION '{wh.path(name)}'"
-        )
-        created.append(f"{database}.{name}")
-    refresh_star_schema(wh, database)
-    return created
-
-
-def refresh_star_schema(wh: Warehouse, database: str) -> None:
-    """Make catalog tables see load batches written since they were named."""
-    for name in (*STAR_TABLES, "sales_lines"):
-        qualified = f"`{database}`.`{name}`"
-        if wh.batches(name):
-            wh.spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
-        wh.spark.sql(f"REFRESH TABLE {qualified}")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet")
+        published = spark.table(table).select(*KEYS[name])
+        wh.table(name).join(published, KEYS[name], "left_anti").select(*SCHEMAS[name].fieldNames()).write.insertInto(table)
+    return [f"{database}.{name}" for name in STAR_TABLES]
+
+
+def describe_star_schema(spark: SparkSession, database: str) -> DataFrame:
+    """The star's tables as the catalog holds them: one row per column, with the table's row count."""
+    rows = []
+    for name in STAR_TABLES:
+        table = spark.table(f"`{database}`.`{name}`")
+        count = table.count()
+        rows += [(name, f.name, i, f.dataType.simpleString(), count) for i, f in enumerate(table.schema.fields, 1)]
+    return spark.createDataFrame(rows, "table_name string, column_name string, position int, data_type string, table_rows bigint")
 
 
 def constraint_audit(wh: Warehouse) -> DataFrame:

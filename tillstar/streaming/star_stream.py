@@ -18,6 +18,8 @@ missing; a restart resumes from the checkpoint.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -41,6 +43,18 @@ def till_line_stream(spark: SparkSession, path: str, files_per_trigger: int | No
     return reader.parquet(path)
 
 
+def run_batches(lines: DataFrame, wh: Warehouse, checkpoint: str, load: Callable[[Warehouse, DataFrame, int], None],
+                available_now: bool) -> StreamingQuery:
+    """Start a stream that gives every micro-batch to ``load`` with its load-batch number."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        load(wh, batch, wh.stream_batch(checkpoint, batch_id))
+
+    writer = lines.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start()
+
+
 def load_micro_batch(wh: Warehouse, lines: DataFrame, batch: int) -> None:
     """Load one micro-batch of till lines into the warehouse."""
     outcomes = load_lines(wh, till_lines(lines), batch)
@@ -68,17 +82,7 @@ def _store_quarters(daily: DataFrame) -> DataFrame:
 def start_star_stream(spark: SparkSession, lines_path: str, wh: Warehouse, checkpoint: str,
                       files_per_trigger: int | None = 1, available_now: bool = True) -> StreamingQuery:
     """Start the stream that loads till lines into ``wh``."""
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        load_micro_batch(wh, batch, wh.stream_batch(checkpoint, batch_id))
-
-    writer = (
-        till_line_stream(spark, lines_path, files_per_trigger)
-        .writeStream.foreachBatch(run)
-        .option("checkpointLocation", checkpoint)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    return run_batches(till_line_stream(spark, lines_path, files_per_trigger), wh, checkpoint, load_micro_batch, available_now)
 
 
 # -- results kept current by the stream ---------------------------------------
