@@ -16,12 +16,15 @@ answer.  Nothing is ever deleted.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillstar.plans.merging import Span
 from tillstar.session import work_dir
 
 BATCH = "load_batch"
@@ -108,15 +111,24 @@ KEYS: dict[str, list[str]] = {
 STAR_TABLES = ("customers", "products", "dates", "times", "sales")
 
 # Columns each file of a table is sorted by when written.
-CLUSTER_BY: dict[str, list[str]] = {"sales": ["date_id"], "sales_lines": ["date_id"]}
+CLUSTER_BY: dict[str, list[str]] = {"sales": ["date_id"], "sales_lines": ["date_id"], "line_outcomes": ["line_no"],
+                                    "baskets": ["order_id"]}
 
 
 class Warehouse:
-    """Parquet tables below ``root``, appended idempotently by load batch."""
+    """Parquet tables below ``root``, appended idempotently by load batch.
+
+    A batch lies in ``<table>/load_batch=<number>/attempt=<n>``.  Only an attempt with
+    Spark's success mark counts, so a half-written batch is neither read nor taken for
+    a finished one; the next attempt gets a folder of its own.  Older batches may have
+    been merged (see :mod:`tillstar.plans.merging`).
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._states: dict[str, list[Span]] = {}
+        self._committed: dict[tuple[str, int], str] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -132,23 +144,61 @@ class Warehouse:
         fs, p = self._fs_path(name)
         return bool(fs.exists(p))
 
-    def batches(self, name: str) -> list[int]:
-        """Load batches present in a table (from its partition folders)."""
-        if not self.exists(name):
-            return []
+    def _folders(self, name: str) -> list[str]:
+        fs, p = self._fs_path(name)
+        return sorted(f.getPath().getName() for f in fs.listStatus(p) if f.isDirectory()) if fs.exists(p) else []
+
+    def bytes_of(self, name: str) -> int:
         fs, p = self._fs_path(name)
-        out = []
-        for status in fs.listStatus(p):
-            n = status.getPath().getName()
-            if status.isDirectory() and n.startswith(f"{BATCH}="):
-                out.append(int(n.split("=", 1)[1]))
-        return sorted(out)
+        return fs.getContentSummary(p).getLength()
+
+    def tables(self) -> list[str]:
+        """The tables written so far."""
+        return [name for name in self._folders("") if name in SCHEMAS]
+
+    def _started(self, name: str) -> list[int]:
+        """Load batches that a write was started for."""
+        return sorted(int(n.split("=", 1)[1]) for n in self._folders(name) if n.startswith(f"{BATCH}="))
+
+    def committed(self, name: str, batch: int) -> str | None:
+        """The folder of a batch's finished write."""
+        if (name, batch) not in self._committed:
+            folder = f"{name}/{BATCH}={batch}"
+            done = [f"{folder}/{n}" for n in self._folders(folder) if self.exists(f"{folder}/{n}/_SUCCESS")]
+            if not done:
+                return None
+            self._committed[name, batch] = done[0]  # finished writes never change
+        return self._committed[name, batch]
+
+    def merged(self, name: str) -> list[Span]:
+        """The chunks of the table's latest finished merge and the batches they hold."""
+        for state in reversed([n for n in self._folders(f"{name}.merged") if n.startswith("state-")]):
+            folder = f"{name}.merged/{state}"
+            if folder not in self._states and self.exists(f"{folder}/_SUCCESS"):
+                self._states[folder] = [Span(*row) for row in self.spark.read.parquet(self.path(folder)).collect()]
+            if folder in self._states:
+                return self._states[folder]
+        return []
+
+    def write_state(self, name: str, state: DataFrame) -> None:
+        """Store what a finished merge has made of the table."""
+        number = sum(n.startswith("state-") for n in self._folders(f"{name}.merged"))
+        state.write.parquet(self.path(f"{name}.merged/state-{number:09d}-{uuid.uuid4().hex[:12]}"))
+
+    def loose_batches(self, name: str) -> list[int]:
+        """Finished load batches that no merge holds."""
+        merged = self.merged(name)
+        rest = [b for b in self._started(name) if not any(s.first <= b <= s.last for s in merged)]
+        return [b for b in rest if self.committed(name, b)]
+
+    def batches(self, name: str) -> list[int]:
+        """Finished load batches of a table."""
+        held = [batch for span in self.merged(name) for batch in range(span.first, span.last + 1)]
+        return sorted({*held, *self.loose_batches(name)})
 
     def _numbers(self) -> list[int]:
-        """The load batches of all tables, quarantine tables included."""
-        fs, root = self._fs_path("")
-        tables = [t.getPath().getName() for t in fs.listStatus(root) if t.isDirectory()] if fs.exists(root) else []
-        return [batch for table in tables for batch in self.batches(table)]
+        """The load batches started in any table, quarantine tables included."""
+        return [batch for table in self._folders("") for batch in self._started(table)]
 
     def next_batch(self) -> int:
         """A number that no batch load has used in any table."""
@@ -176,29 +226,41 @@ class Warehouse:
         """A stored table, without its batch column unless ``with_batch``;
         empty if never written."""
         schema = schema or SCHEMAS[name]
-        full = T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType())])
-        if not self.batches(name):
-            return self.spark.createDataFrame([], full if with_batch else schema)
-        df = self.spark.read.schema(full).parquet(self.path(name))
-        if exclude_batch is not None:
-            df = df.where(F.col(BATCH) != exclude_batch)
+        if only_batch is not None and self.committed(name, only_batch):
+            chunks, loose = [], [only_batch]
+        else:
+            chunks = sorted({span.chunk for span in self.merged(name)})
+            loose = [batch for batch in self.loose_batches(name) if batch != exclude_batch]
+        df = self.read_parts(name, chunks, loose, schema)
         if only_batch is not None:
             df = df.where(F.col(BATCH) == only_batch)
+        elif chunks and exclude_batch is not None:
+            df = df.where(F.col(BATCH) != exclude_batch)
         return df if with_batch else df.select(*schema.fieldNames())
 
+    def read_parts(self, name: str, chunks: list[str], batches: list[int], schema: T.StructType | None = None) -> DataFrame:
+        """The rows of some merged chunks and load batches, with their batch number."""
+        schema = schema or SCHEMAS[name]
+        full = T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType())])
+        reader, parts = self.spark.read.schema(full), []
+        if chunks:
+            parts.append(reader.parquet(*[self.path(f"{name}.merged/{chunk}") for chunk in chunks]))
+        if batches:
+            parts.append(reader.option("basePath", self.path(name)).parquet(*[self.path(self.committed(name, b)) for b in batches]))
+        if not parts:
+            return self.spark.createDataFrame([], full)
+        return reduce(DataFrame.unionByName, [part.select(*full.fieldNames()) for part in parts])
+
     # -- writes -----------------------------------------------------------
     def has_batch(self, name: str, batch: int) -> bool:
-        fs, p = self._fs_path(name)
-        jvm = self.spark.sparkContext._jvm
-        return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(p, f"{BATCH}={batch}")))
+        return bool(self.committed(name, batch)) or any(s.first <= batch <= s.last for s in self.merged(name))
 
     def write_batch(self, name: str, df: DataFrame, batch: int) -> bool:
         """Write ``df`` as load batch ``batch`` of a table, once.
 
-        The batch's partition folder appears only when its write commits, so
-        a batch already present was written completely by an earlier attempt
-        of the same (deterministic) load and is left as it is: a replay
-        neither duplicates nor deletes anything.  Returns whether it wrote.
+        A batch already present was written completely by an earlier attempt of the
+        same (deterministic) load and is left as it is: a replay neither duplicates nor
+        deletes anything.  Returns whether it wrote.
 
         Tables with a clustering column (``date_id`` for sales) are sorted by
         it within each file, so Parquet statistics let date filters skip
@@ -208,13 +270,9 @@ class Warehouse:
             return False
         if name in CLUSTER_BY:
             df = df.sortWithinPartitions(*CLUSTER_BY[name])
-        (
-            df.withColumn(BATCH, F.lit(batch).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH)
-            .parquet(self.path(name))
-        )
+        folder = f"{name}/{BATCH}={batch}"
+        df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(
+            self.path(f"{folder}/attempt={len(self._folders(folder))}"))
         return True
 
     def append_new(self, name: str, df: DataFrame, batch: int, keys: Sequence[str] | None = None,

@@ -29,9 +29,12 @@ from tillstar.functions.measures import MONEY_SUM
 from tillstar.operators.facts import enrich_transactions
 from tillstar.plans import reports
 from tillstar.plans.etl import load_lines, till_lines, write_till_rejects
+from tillstar.plans.merging import merge_warehouse
 from tillstar.plans.warehouse import SCHEMAS, Warehouse
 from tillstar.sources.feeds import PURCHASE_LINES
 
+#: Micro-batches between two merges of the warehouse's small writes.
+MERGE_EVERY = 100
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
@@ -44,11 +47,14 @@ def till_line_stream(spark: SparkSession, path: str, files_per_trigger: int | No
 
 
 def run_batches(lines: DataFrame, wh: Warehouse, checkpoint: str, load: Callable[[Warehouse, DataFrame, int], None],
-                available_now: bool) -> StreamingQuery:
-    """Start a stream that gives every micro-batch to ``load`` with its load-batch number."""
+                available_now: bool, merge_every: int = MERGE_EVERY) -> StreamingQuery:
+    """Start a stream that gives every micro-batch to ``load`` with its load-batch number.
+    The warehouse's small writes are merged after every ``merge_every`` micro-batches."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
         load(wh, batch, wh.stream_batch(checkpoint, batch_id))
+        if batch_id % merge_every == merge_every - 1:
+            merge_warehouse(wh)
 
     writer = lines.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -80,9 +86,11 @@ def _store_quarters(daily: DataFrame) -> DataFrame:
 
 
 def start_star_stream(spark: SparkSession, lines_path: str, wh: Warehouse, checkpoint: str,
-                      files_per_trigger: int | None = 1, available_now: bool = True) -> StreamingQuery:
+                      files_per_trigger: int | None = 1, available_now: bool = True,
+                      merge_every: int = MERGE_EVERY) -> StreamingQuery:
     """Start the stream that loads till lines into ``wh``."""
-    return run_batches(till_line_stream(spark, lines_path, files_per_trigger), wh, checkpoint, load_micro_batch, available_now)
+    return run_batches(till_line_stream(spark, lines_path, files_per_trigger), wh, checkpoint, load_micro_batch, available_now,
+                       merge_every)
 
 
 # -- results kept current by the stream ---------------------------------------
