@@ -39,7 +39,6 @@ def test_ids_survive_and_little_is_padded(spark, docs, data_root):
     rows = sample + [(10_000 + i, t) for i, t in enumerate(ODD)]
     found, sequences = packed(docs(rows).repartition(3))
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    tokenizer.encode_special_tokens = True
     want = tokenizer.encode_batch([t or "" for _, t in rows], add_special_tokens=False)
     assert rejoined(found) == {i: [*x.ids, 2] for (i, _), x in zip(rows, want)}
     lengths = [sum(r.length for r in own) for own in sequences.values()]

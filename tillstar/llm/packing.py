@@ -12,7 +12,9 @@ powers of two, which need no padding.
 
 from __future__ import annotations
 
+import json
 import os
+import string
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -23,10 +25,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.llm.blocks import NULL_ID
+from tillstar.llm.blocks import BLOCK_BYTES, NULL_ID, Block, split_points, word_hashes, words
+from tillstar.llm.byte_bpe import gather
 
 POOL = 2048
 CACHED_WORDS = 1_500_000
+#: ASCII marks that no token joins with letters before them; an apostrophe may be.
+MARKS = string.punctuation.replace("'", "").encode()
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -43,56 +48,92 @@ class WordTokenizer:
     """Token ids of whole texts, looked up word by word.
 
     For lower-case vocabularies that drop white space and never join across it.
-    Words are tokenized once and kept, up to ``CACHED_WORDS``.
+    Words are tokenized once and kept, up to ``CACHED_WORDS``.  Texts that may hold a
+    special token are tokenized whole.
     """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        # ASCII letters need no normalizing, and only white space parts them.
+        self.plain = Tokenizer.from_str(json.dumps(json.loads(definition) | {"normalizer": None}))
+        self.plain.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
         self.known: dict[bytes, bytes] = {}
+        self.marks: dict[bytes, bytes] = {}
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.special = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)  # tokens that end a word
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.marks = {"": b"", **{mark: self._ids(self.tokenizer.encode(mark, add_special_tokens=False)) for mark in ".,"}}
 
     def __call__(self, texts: list[bytes]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        words = [text.lower().split() for text in texts]
+        out, first = [], 0
+        for last in [*split_points(np.cumsum([len(text) for text in texts]) // BLOCK_BYTES)[1:]]:
+            out += self._look_up(texts[first:last])
+            first = last
+        return out
+
+    def _look_up(self, texts: list[bytes]) -> list[bytes]:
+        """Every distinct word of the texts is looked up once; a 64-bit hash tells words apart."""
+        lower = [text.lower() for text in texts]
+        whole = {i for i, text in enumerate(lower) if any(token in text for token in self.special)}
+        lower = [b"" if i in whole else text for i, text in enumerate(lower)]
+        rows = np.arange(len(texts))
+        block = Block(rows, rows, np.frombuffer(b"".join(lower), np.uint8), np.concatenate([[0], np.cumsum([len(text) for text in lower])]))
+        if not len(block.data):
+            return [self._encode(text.decode()) if i in whole else b"" for i, text in enumerate(texts)]
+        starts, ends, counts = words(block)
+        _, first, each = np.unique(word_hashes(block.data, starts, ends), return_index=True, return_inverse=True)
+        raw = block.data.tobytes()
+        distinct = [raw[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())]
         if len(self.known) > CACHED_WORDS:
             self.known = {}
-        new = list(set().union(*words).difference(self.known))
+        new = [word for word in distinct if word not in self.known]
         for i in range(0, len(new), 1 << 14):
-            self.known.update(self._tokenized(new[i:i + (1 << 14)]))
-        return [b"".join(map(self.known.__getitem__, own)) for own in words]
-
-
-    @staticmethod
-    def _ids(encoding) -> bytes:
-        return array("I", encoding.ids).tobytes()
-
-    def _tokenized(self, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
-        """Ids of each word.  Words of letters alone, a mark after them aside, go in one line: each has one end token."""
-        plain, others = [], []
-        for word in words:
-            text = word.decode()
-            mark = text[-1] if text[-1] in ".," else ""
-            letters = text[:-1] if mark else text
-            if letters.isalpha():
-                plain.append((word, letters, mark))
-            else:
-                others.append(word)
-        line = self.tokenizer.encode_batch_fast([" ".join(letters for _, letters, _ in plain)], add_special_tokens=False)[0].ids
+            self._learn(new[i:i + (1 << 14)])
+        found = [self.known[word] for word in distinct]
+        sizes = np.array([len(own) // 4 for own in found], np.int64)
+        ids = gather(np.frombuffer(b"".join(found), np.uint32), (np.cumsum(sizes) - sizes)[each], sizes[each]).tobytes()
+        cuts = (4 * np.concatenate([[0], np.cumsum(sizes[each])])[np.concatenate([[0], np.cumsum(counts)])]).tolist()
+        return [self._encode(text.decode()) if i in whole else ids[cuts[i]:cuts[i + 1]] for i, text in enumerate(texts)]
+
+    def _encode(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _line(self, tokenizer, words: list[bytes]) -> None:
+        """Words of letters go in one line: each has one end token.  Where that fails, one by one."""
+        line = tokenizer.encode_batch_fast([b" ".join(words).decode()], add_special_tokens=False)[0].ids
         ends = np.flatnonzero(self.ends[line]) + 1 if line else np.zeros(0, np.int64)
-        if len(ends) == len(plain):
+        if len(ends) == len(words):
             ids, ends = array("I", line).tobytes(), (4 * ends).tolist()
-            yield from ((word, ids[a:b] + self.marks[mark]) for (word, _, mark), a, b in zip(plain, [0, *ends], ends))
+            self.known.update((word, ids[a:b]) for word, a, b in zip(words, [0, *ends], ends))
         else:
-            others = words
-        found = self.tokenizer.encode_batch_fast([word.decode() for word in others], add_special_tokens=False)
-        yield from zip(others, map(self._ids, found))
+            self.known.update((word, self._encode(word.decode())) for word in words)
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Keep the ids of new words.  Marks after letters are tokens of their own, so both are looked up apart."""
+        plain, letters, marked = set(), set(), []
+        for word in words:
+            stem = word.rstrip(MARKS)
+            if stem not in self.known:
+                if stem.isalpha():
+                    plain.add(stem)
+                elif stem.decode().isalpha():
+                    letters.add(stem)
+                else:
+                    self.known[word] = self._encode(word.decode())
+                    continue
+            if len(stem) < len(word):
+                marked.append((word, stem))
+        self._line(self.plain, list(plain))
+        self._line(self.tokenizer, list(letters))
+        for word, stem in marked:
+            mark = word[len(stem):]
+            if mark not in self.marks:
+                self.marks[mark] = self._encode(mark.decode())
+            self.known[word] = self.known[stem] + self.marks[mark]
 
 
 @dataclass
