@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import string
 from array import array
 from collections.abc import Iterator
@@ -25,16 +26,21 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.llm.blocks import BLOCK_BYTES, NULL_ID, Block, split_points, word_hashes, words
+from tillstar.llm.blocks import NULL_ID, Block, split_points, word_hashes, words
 from tillstar.llm.byte_bpe import gather
 
 POOL = 2048
 CACHED_WORDS = 1_500_000
+LOOKUP_BYTES = 8 << 20
 #: ASCII marks that no token joins with letters before them; an apostrophe may be.
 MARKS = string.punctuation.replace("'", "").encode()
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
+#: Lower-case letters of one character each in every normal form that composes.
+LATIN = re.compile("[a-z\u00df-\u00f6\u00f8-\u00ff]+")
+
+
 @dataclass(frozen=True)
 class Limits:
     """What one sequence holds at most."""
@@ -54,12 +60,17 @@ class WordTokenizer:
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer, pre_tokenizers
+        from tokenizers import Tokenizer, models, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_str(definition)
-        # ASCII letters need no normalizing, and only white space parts them.
-        self.plain = Tokenizer.from_str(json.dumps(json.loads(definition) | {"normalizer": None}))
+        # Lower-case letters need no normalizing, only white space parts them, and new words are in no cache.
+        model = json.loads(definition)["model"]
+        merges = [tuple(pair.split(" ")) if isinstance(pair, str) else tuple(pair) for pair in model["merges"]]
+        self.plain, self.latin = (Tokenizer(models.BPE(
+            vocab=model["vocab"], merges=merges, end_of_word_suffix=model["end_of_word_suffix"], cache_capacity=0)) for _ in range(2))
         self.plain.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        self.latin.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         self.known: dict[bytes, bytes] = {}
         self.marks: dict[bytes, bytes] = {}
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
@@ -70,7 +81,7 @@ class WordTokenizer:
     def __call__(self, texts: list[bytes]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         out, first = [], 0
-        for last in [*split_points(np.cumsum([len(text) for text in texts]) // BLOCK_BYTES)[1:]]:
+        for last in [*split_points(np.cumsum([len(text) for text in texts]) // LOOKUP_BYTES)[1:]]:
             out += self._look_up(texts[first:last])
             first = last
         return out
@@ -90,10 +101,12 @@ class WordTokenizer:
         distinct = [raw[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())]
         if len(self.known) > CACHED_WORDS:
             self.known = {}
-        new = [word for word in distinct if word not in self.known]
+        found = list(map(self.known.get, distinct))
+        new = [i for i, own in enumerate(found) if own is None]
         for i in range(0, len(new), 1 << 14):
-            self._learn(new[i:i + (1 << 14)])
-        found = [self.known[word] for word in distinct]
+            self._learn([distinct[k] for k in new[i:i + (1 << 14)]])
+        for i in new:
+            found[i] = self.known[distinct[i]]
         sizes = np.array([len(own) // 4 for own in found], np.int64)
         ids = gather(np.frombuffer(b"".join(found), np.uint32), (np.cumsum(sizes) - sizes)[each], sizes[each]).tobytes()
         cuts = (4 * np.concatenate([[0], np.cumsum(sizes[each])])[np.concatenate([[0], np.cumsum(counts)])]).tolist()
@@ -114,20 +127,24 @@ class WordTokenizer:
 
     def _learn(self, words: list[bytes]) -> None:
         """Keep the ids of new words.  Marks after letters are tokens of their own, so both are looked up apart."""
-        plain, letters, marked = set(), set(), []
+        plain, letters, marked = {word for word in words if word.isalpha()}, set(), []
+        latin = set()
         for word in words:
+            if word in plain:
+                continue
             stem = word.rstrip(MARKS)
             if stem not in self.known:
                 if stem.isalpha():
                     plain.add(stem)
-                elif stem.decode().isalpha():
-                    letters.add(stem)
+                elif (text := stem.decode()).isalpha():
+                    (latin if LATIN.fullmatch(text) else letters).add(stem)
                 else:
                     self.known[word] = self._encode(word.decode())
                     continue
             if len(stem) < len(word):
                 marked.append((word, stem))
         self._line(self.plain, list(plain))
+        self._line(self.latin, list(latin))
         self._line(self.tokenizer, list(letters))
         for word, stem in marked:
             mark = word[len(stem):]
