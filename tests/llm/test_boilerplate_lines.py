@@ -40,3 +40,9 @@ def test_copies_keep_their_text(spark):
     near = [(200 + i, "b", "\n".join(f"line {k} of a text with a new date on each page" for k in range(20)) + f"\n{i}") for i in range(20)]
     got = {r.doc_id: r.text for r in drop_boilerplate_lines(pages(spark, others + copies + near)).collect()}
     assert got == {i: t.removeprefix("menu\n") for i, _, t in others + copies + near}
+
+
+def test_no_page_is_spared_where_no_share_must_stay(spark):
+    rows = pages(spark, [(i, "a", "menu" if i < 3 else f"menu\nown {i}") for i in range(9)])
+    kept = drop_boilerplate_lines(rows, 0.1, 2, least_kept=0).collect()
+    assert {r.doc_id: r.text for r in kept} == {i: "" if i < 3 else f"own {i}" for i in range(9)}

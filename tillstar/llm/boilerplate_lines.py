@@ -2,8 +2,7 @@
 
 For each host, the pages that contain a line are divided by all its pages.  Lines
 over the given share are boilerplate and leave every page of that host.  Copies of
-a page count once, and a page that would lose nearly all its text keeps it: whether
-such a page is one too many is for a comparison of whole documents to say.
+a page count once.
 """
 
 from __future__ import annotations
@@ -13,8 +12,6 @@ from pyspark.sql import functions as F
 
 #: A list of boilerplate lines goes to all executors up to this many lines.
 BROADCAST_LINES = 200_000
-#: A page that would keep a smaller share of its text stays whole.
-LEAST_KEPT = 0.1
 
 
 def _lines(text: str) -> Column:
@@ -41,14 +38,15 @@ def boilerplate(pages: DataFrame, ratio: float = 0.05, least_pages: int = 5) ->
     return common.groupBy("c.source").agg(F.collect_list("line").alias("lines"))
 
 
-def drop_boilerplate_lines(pages: DataFrame, ratio: float = 0.05, least_pages: int = 5) -> DataFrame:
+def drop_boilerplate_lines(pages: DataFrame, ratio: float = 0.05, least_pages: int = 5, least_kept: float = 0.1) -> DataFrame:
     """All rows and columns of ``pages`` with boilerplate lines taken out of ``text``.
 
     Adds ``n_lines`` and ``n_removed``, in place of columns of those names.
     ``source`` names the host; rows without one form a host of their own.  Lines
     are compared without the spaces around them.  A null text stays null and has
-    no lines.  A page keeps all its lines if less than ``LEAST_KEPT`` of its text
-    would be left.
+    no lines.  A page keeps all its lines if a smaller share than ``least_kept`` of its
+    text would be left; a comparison of whole documents may then judge the page.
+    With 0 every boilerplate line goes.
     """
     found = boilerplate(pages, ratio, least_pages).cache()
     small = (found.agg(F.sum(F.size("lines"))).first()[0] or 0) <= BROADCAST_LINES
@@ -59,7 +57,7 @@ def drop_boilerplate_lines(pages: DataFrame, ratio: float = 0.05, least_pages: i
     count = F.when(F.col("text").isNull(), 0).otherwise(F.size(_lines("text")))
     marked = pages.select(*others).join(F.broadcast(found) if small else found, F.expr("source <=> _host"), "left") \
         .withColumn("_kept", kept) \
-        .withColumn("_kept", F.when(F.length(F.array_join("_kept", "")) < LEAST_KEPT * F.length("text"), _lines("text")).otherwise(F.col("_kept")))
+        .withColumn("_kept", F.when(F.length(F.array_join("_kept", "")) < least_kept * F.length("text"), _lines("text")).otherwise(F.col("_kept")))
     return marked.select(*[F.when(F.col("text").isNotNull(), F.array_join("_kept", "\n")).alias("text") if c == "text" else F.col(c) for c in others],
                          count.cast("long").alias("n_lines"),
                          F.when(F.col("text").isNull(), 0).otherwise(count - F.size("_kept")).cast("long").alias("n_removed"))

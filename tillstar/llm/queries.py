@@ -51,8 +51,8 @@ def lm_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What every document keeps once the lines that its site repeats are gone."""
-    kept = drop_boilerplate_lines(_documents(spark, sf_dir))
+    """What every document keeps once the lines that its site repeats are gone, however few pages hold them."""
+    kept = drop_boilerplate_lines(_documents(spark, sf_dir), least_pages=2, least_kept=0)
     return kept.select("doc_id", "source", "n_lines", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
