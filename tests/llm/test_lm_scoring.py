@@ -1,11 +1,7 @@
 import math
-from collections import Counter
-
-import numpy as np
-import pyarrow as pa
+from collections import Counter, defaultdict
 
 from tillstar.llm import suffix_tree
-from tillstar.llm.blocks import keyed_texts, total_bytes
 from tillstar.llm.lm_scoring import score_documents
 
 HELD = "doc_id % 5 = 1"
@@ -35,14 +31,40 @@ def test_counts_and_baseline(spark, docs, data_root):
     assert {r.doc_id % 5 for r in held} == {1}
 
 
-def test_probabilities_add_up(docs):
-    frame = docs([(i, "ab ba abba " * i) for i in range(30)])
-    tree = suffix_tree.fit(keyed_texts(frame), total_bytes(frame), frequency=1e-3)
-    seen = np.bincount(tree.code, minlength=tree.log10.shape[1])
-    assert np.allclose((10.0 ** tree.log10 * seen).sum(1), 1, atol=1e-4)
-    texts = pa.record_batch([pa.array([b"abba ab", b"bbbb aa", b""], pa.binary())], ["body"])
-    scores = tree.scores(next(suffix_tree.streams(texts)))
-    assert scores[0] > scores[1] and (scores < 0).all()
+def plain_tree(texts):
+    """The suffix tree by its definition, as dictionaries: a function from context and next byte to a probability."""
+    after = defaultdict(Counter)
+    for text in texts:
+        for i in range(suffix_tree.DEPTH, len(text)):
+            for depth in range(suffix_tree.SHORTEST, suffix_tree.DEPTH + 1):
+                after[text[i - depth:i]][text[i]] += 1
+    share = lambda context, byte: after[context][byte] / after[context].total()
+    kept = {c for c in after if len(c) == suffix_tree.SHORTEST}
+    for context, own in list(after.items()):
+        if len(context) > suffix_tree.SHORTEST and own.total() >= suffix_tree.LEAST:
+            if sum(n * math.log(share(context, b) / share(context[1:], b)) for b, n in own.items()) >= suffix_tree.DIVERGENCE:
+                kept |= {context[i:] for i in range(len(context) - suffix_tree.SHORTEST)}
+
+    def chance(context, byte):
+        if len(context) < suffix_tree.SHORTEST:
+            return 1 / 256
+        if context not in kept:
+            return chance(context[1:], byte)
+        weight = suffix_tree.SMOOTHING * len(after[context])
+        return (after[context][byte] + weight * chance(context[1:], byte)) / (after[context].total() + weight)
+    return chance
+
+
+def test_scores_equal_those_of_a_plain_tree(docs, data_root, spark):
+    sample = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").select("doc_id", "text").limit(60)
+    rows = [tuple(r) for r in sample.collect()] + [(9001, None), (9006, "abra cadabra " * 40), (9007, "abra cadabra " * 30)]
+    padded = {i: b"\n" * suffix_tree.DEPTH + b"".join(w + b" " for w in (t or "").encode().lower().split()) + b"\n" for i, t in rows}
+    chance = plain_tree([t for i, t in padded.items() if i % 5 != 1])
+    for r in score_documents(docs(rows).repartition(3), HELD).collect():
+        text = padded[r.doc_id]
+        want = sum(math.log10(chance(text[i - suffix_tree.DEPTH:i], text[i])) for i in range(suffix_tree.DEPTH, len(text)))
+        assert abs(r.score - want) <= suffix_tree.GRAIN * len(text) / 2 + 1e-6
+    assert all(abs(sum(chance(c, b) for b in range(256)) - 1) < 1e-9 for c in (b"\n" * 7, b" cadabr", b"zzzzzzz"))
 
 
 def test_odd_rows(docs):

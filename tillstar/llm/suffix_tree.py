@@ -1,32 +1,41 @@
 """A probabilistic suffix tree over the bytes of normalised text.
 
-The tree predicts each byte from the longest context that it kept.  A context is
-kept when it is frequent enough and what follows it diverges enough from what
-follows the next shorter one.  Each distribution is smoothed with that of the
-shorter context, down to a uniform one.
+The tree predicts each byte from the longest context that it kept.  A context of up
+to ``DEPTH`` bytes is kept when it was seen ``LEAST`` times and what follows it
+diverges enough from what follows the next shorter one.  Each distribution is
+smoothed with that of the shorter context, down to a uniform one.
 
 A text is read as its lower-cased words, a space after each, and one line feed at
 the end, so the probabilities of all texts add up to one.
+
+The tree grows with the corpus and is nowhere whole.  It is parted by the last
+``SHORTEST`` bytes of a context: contexts that end alike lie together, and with them
+all that the test and the smoothing of a context need.  Texts bring the distinct
+strings of ``DEPTH`` + 1 bytes that they hold and get a probability for each.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from tillstar.llm.blocks import loads, mix, pack, split_points, steps, unpack
 
-#: Bytes of the longest context, with the next byte seven in all.
-DEPTH = 6
-GROUP_BYTES = 64 << 20
-HELD_GRAMS = 6_000_000
-SLICE_BYTES = 4 << 20
+#: Bytes of the longest context; with the next byte they fill a 64-bit integer.
+DEPTH = 7
+SHORTEST = 3
+HELD_GRAMS = 4_000_000
+SLICE_BYTES = 16 << 20
+LEAST = 2
+#: Nats that a context must save over all its occurrences.
+DIVERGENCE = 2.0
 #: Weight of the shorter context's distribution, for each distinct byte that follows.
-SMOOTHING = 5.0
+SMOOTHING = 1.0
+#: Logarithms travel as whole multiples of this.
+GRAIN = 1e-3
 
 
 @dataclass
@@ -52,143 +61,125 @@ def streams(batch: pa.RecordBatch) -> Iterator[Stream]:
             texts, sizes, words, first, total = [], [], [], i + 1, 0
 
 
-def predicted(stream: Stream) -> np.ndarray:
-    """The places that the tree predicts: all but the leading line feeds."""
-    own = np.ones(len(stream.data), bool)
-    own[(stream.starts[:, None] + np.arange(DEPTH)).ravel()] = False
-    return np.flatnonzero(own)
+def _grams(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Each byte of the texts, lowest, with the ``DEPTH`` bytes before it."""
+    own = np.ones(len(data), bool)
+    own[(starts[:, None] + np.arange(DEPTH)).ravel()] = False
+    return loads(data)[np.flatnonzero(own) - DEPTH].byteswap()
+
+
+def _lengths(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    return np.diff(starts, append=len(data)) - DEPTH
+
+
+def _by_part(grams: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The part of the tree that each gram belongs to, in order: numbers, the grams' order and where parts start."""
+    part = (mix((grams >> np.uint64(8)) & np.uint64(2 ** (8 * SHORTEST) - 1)) % np.uint64(parts)).astype(np.min_scalar_type(parts))
+    order = np.argsort(part, kind="stable")
+    cuts = split_points(part[order])
+    return part[order[cuts[:-1]]], order, cuts
 
 
-def _summed(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(grams)
+def ask(stream: Stream, learned: np.ndarray, parts: int) -> Iterator[tuple[int, bytes]]:
+    """The distinct grams of a stream for each part of the tree, with their counts in the texts to be ``learned``."""
+    grams = _grams(stream.data, stream.starts)
+    train = np.sort(grams[np.repeat(learned, _lengths(stream.data, stream.starts))])
+    grams.sort()
+    grams = grams[split_points(grams)[:-1]]
+    counts = np.diff(np.searchsorted(train, grams), append=len(train)).astype(np.uint32)
+    numbers, order, cuts = _by_part(grams, parts)
+    for number, a, b in zip(numbers.tolist(), cuts, cuts[1:]):
+        yield number, pack(steps(grams[order[a:b]]), counts[order[a:b]])
+
+
+def scores(data: np.ndarray, starts: np.ndarray, told: list[bytes], parts: int) -> np.ndarray:
+    """log10 of the probability of each text, from the answers to :func:`ask` in order of their parts."""
+    grams = _grams(data, starts)
+    place = np.argsort(grams)
+    grams = grams[place]
+    cuts = split_points(grams)
+    log10 = np.empty(len(cuts) - 1, np.int16)
+    log10[_by_part(grams[cuts[:-1]], parts)[1]] = np.concatenate([unpack(own)[0] for own in told])
+    each = np.empty(len(grams), np.int16)
+    each[place] = np.repeat(log10, np.diff(cuts))
+    lengths = _lengths(data, starts)
+    return np.add.reduceat(each, np.cumsum(lengths) - lengths, dtype=np.int64) * GRAIN
+
+
+def _summed(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    grams, counts = (np.concatenate(x) for x in zip(*held))
+    order = np.argsort(grams, kind="stable")
     cuts = split_points(grams[order])
-    return grams[order[cuts[:-1]]], np.add.reduceat(counts[order], cuts[:-1]) if len(grams) else counts
-
-
-def _grams(groups: int):
-    """Counts of contexts with the byte after them, by the two bytes before that byte."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray]] = []
-
-        def packed() -> pa.RecordBatch:
-            grams, counts = _summed(*(np.concatenate(x) for x in zip(*held)))
-            group = (mix((grams >> np.uint64(8)) & np.uint64(0xFFFF)) % np.uint64(groups)).astype(np.int32)
-            order = np.argsort(group, kind="stable")
-            cuts = split_points(group[order])
-            parts = [pack(steps(grams[own]), counts[own]) for own in np.split(order, cuts[1:-1])]
-            held.clear()
-            return pa.record_batch([pa.array(group[order[cuts[:-1]]]), pa.array(parts, pa.binary())], ["group", "part"])
-
-        for batch in batches:
-            for stream in streams(batch):
-                before = loads(np.concatenate([np.zeros(1, np.uint8), stream.data]))
-                grams = np.sort(before[predicted(stream) - DEPTH].byteswap() & np.uint64(2 ** (8 * DEPTH + 8) - 1))
-                cuts = split_points(grams)
-                held.append((grams[cuts[:-1]], np.diff(cuts)))
-                if sum(len(grams) for grams, _ in held) > HELD_GRAMS:
-                    held[:] = [_summed(*(np.concatenate(x) for x in zip(*held)))]
-                    if len(held[0][0]) > HELD_GRAMS // 2:
-                        yield packed()
-        if held:
-            yield packed()
-    return run
-
-
-def _contexts(least: float, divergence: float):
-    """The contexts worth keeping, with the bytes that follow them."""
-    def run(table: pa.Table) -> pa.Table:
-        parts = [unpack(part.as_py()) for part in table["part"]]
-        grams, counts = _summed(np.concatenate([np.cumsum(p[0], dtype=np.uint64) for p in parts]), np.concatenate([p[1] for p in parts]))
-        levels = {}
-        for depth in range(2, DEPTH + 1):
-            own, n = _summed(grams & np.uint64(2 ** (8 * depth + 8) - 1), counts)
-            cuts = split_points(own >> np.uint64(8))
-            context, total = own[cuts[:-1]] >> np.uint64(8), np.add.reduceat(n, cuts[:-1])
-            keep = total >= least
-            if depth > 2:
-                above, m, parent, whole, _ = levels[depth - 1]
-                shorter = np.searchsorted(above, own & np.uint64(2 ** (8 * depth) - 1))
-                mask = np.uint64(2 ** (8 * depth - 8) - 1)
-                of = whole[np.searchsorted(parent, context & mask)]
-                each = np.repeat(np.arange(len(context)), np.diff(cuts))
-                gain = n / total[each] * np.log(n / total[each] * of[each] / m[shorter])
-                keep &= np.add.reduceat(gain, cuts[:-1]) >= divergence
-            levels[depth] = [own, n, context, total, keep]
-        for depth in range(DEPTH, 2, -1):
-            context, keep = levels[depth][2], levels[depth][4]
-            levels[depth - 1][4] |= np.isin(levels[depth - 1][2], context[keep] & np.uint64(2 ** (8 * depth - 8) - 1))
-        found = []
-        for depth, (own, n, context, _, keep) in levels.items():
-            chosen = np.ones(len(own), bool) if depth == 2 else keep[np.searchsorted(context, own >> np.uint64(8))]
-            found.append(pa.table({"depth": pa.array(np.full(chosen.sum(), depth, np.int32)), "gram": pa.array(own[chosen].view(np.int64)),
-                                   "n": pa.array(n[chosen].astype(np.int64))}))
-        return pa.concat_tables(found)
-    return run
+    return grams[order[cuts[:-1]]], np.add.reduceat(counts[order], cuts[:-1], dtype=np.int64)
+
+
+def answer(asked: list[bytes]) -> list[bytes]:
+    """log10 of the probability of the last byte of every gram that was asked for in one part of the tree.
+
+    Only the distinct grams of the part are held unpacked, not what each stream asks.
+    """
+    held, size, limit = [], 0, HELD_GRAMS
+    for own in asked:
+        gaps, counts = unpack(own)
+        held.append((np.cumsum(gaps, dtype=np.uint64), counts))
+        size += len(gaps)
+        if size > limit:
+            held = [_summed(held)]
+            size = len(held[0][0])
+            limit = max(HELD_GRAMS, 2 * size)
+    grams, counts = _summed(held)
+    log10 = np.rint(np.log10(probabilities(grams, counts)) / GRAIN).astype(np.int16)
+    return [pack(log10[np.searchsorted(grams, np.cumsum(unpack(own)[0], dtype=np.uint64))]) for own in asked]
 
 
 @dataclass
-class SuffixTree:
-    code: np.ndarray     # a column for each byte value
-    child: np.ndarray    # by node and next older byte: the longer context, or -1
-    log10: np.ndarray    # by node and next byte
-
-    def scores(self, stream: Stream) -> np.ndarray:
-        """log10 of the probability of each text."""
-        code, at = self.code[stream.data], predicted(stream)
-        node, left = np.zeros(len(code), np.int32), at
-        for back in range(1, DEPTH + 1):
-            longer = self.child[node[left], code[left - back]]
-            left, longer = left[longer >= 0], longer[longer >= 0]
-            node[left] = longer
-        each = np.zeros(len(code))
-        each[at] = self.log10[node[at], code[at]]
-        return np.add.reduceat(each, stream.starts)
-
-
-def _tree(rows: Iterable[tuple[int, np.ndarray, np.ndarray]], least: float) -> SuffixTree:
-    levels = {depth: (gram, n) for depth, gram, n in rows}
-    empty = (np.zeros(0, np.uint64), np.zeros(0, np.int64))
-    for depth in (1, 0):
-        gram, n = levels.get(depth + 1, empty)
-        levels[depth] = _summed(gram & np.uint64(2 ** (8 * depth + 8) - 1), n)
-    seen = np.unique(levels[0][0].astype(np.int64))
-    code = np.full(256, len(seen), np.int32)  # bytes never seen share the last column
-    code[seen] = np.arange(len(seen))
-    counts = np.zeros(len(seen) + 1)
-    counts[code[levels[0][0].astype(np.int64)]] = levels[0][1]
-    chance = [((counts + 0.5) / (counts.sum() + 128))[None, :]]
-    child, above, base = [np.full((1, len(seen) + 1), -1, np.int32)], np.zeros(1, np.uint64), 0
-    for depth in range(1, DEPTH + 1):
-        gram, n = levels.get(depth, empty)
-        cuts = split_points(gram >> np.uint64(8))
-        total = np.add.reduceat(n, cuts[:-1]) if len(n) else n
-        context = gram[cuts[:-1]] >> np.uint64(8) if len(n) else gram
-        within = np.searchsorted(above, context & np.uint64(2 ** (8 * depth - 8) - 1))
-        keep = np.flatnonzero((total >= least) & (within < len(above))) if depth < 3 else np.arange(len(context))
-        keep = keep[above[within[keep]] == context[keep] & np.uint64(2 ** (8 * depth - 8) - 1)] if len(keep) else keep
-        row = np.full(len(context), -1)
-        row[keep] = np.arange(len(keep))
-        each = np.repeat(row, np.diff(cuts)) if len(n) else row
-        weight = SMOOTHING * np.diff(cuts)[keep][:, None]
-        own = weight * chance[-1][within[keep]]
-        own[each[each >= 0], code[(gram[each >= 0] & np.uint64(255)).astype(np.int64)]] += n[each >= 0]
-        chance.append(own / (total[keep][:, None] + weight))
-        child[-1][within[keep], code[(context[keep] >> np.uint64(8 * depth - 8)).astype(np.int64)]] = base + len(above) + np.arange(len(keep))
-        base += len(above)
-        above = context[keep]
-        child.append(np.full((len(keep), len(seen) + 1), -1, np.int32))
-    return SuffixTree(code, np.concatenate(child), np.log10(np.concatenate(chance)).astype(np.float32))
-
-
-def fit(texts: DataFrame, size: int, frequency: float = 3e-6, divergence: float = 0.05) -> SuffixTree:
-    """Learn a tree from all rows of ``texts`` (``body``, about ``size`` bytes in all).
-
-    Contexts have a share of at least ``frequency`` of all bytes, so there are at
-    most ``1 / frequency`` of each length: that bounds what the driver gathers.
+class _Level:
+    """Contexts of one length with the bytes after them."""
+
+    n: np.ndarray          # of each context with its next byte
+    cuts: np.ndarray       # where contexts start
+    total: np.ndarray      # of each context, by gram
+    distinct: np.ndarray   # bytes seen after each context, by gram
+    shorter: np.ndarray    # place of each gram in the level of shorter contexts
+
+
+def _level(grams: np.ndarray, n: np.ndarray) -> _Level:
+    cuts = split_points(grams >> np.uint64(8))
+    total, distinct = (np.repeat(np.add.reduceat(x, cuts[:-1], dtype=np.int64), np.diff(cuts)) for x in (n, n > 0))
+    return _Level(n, cuts, total, distinct, np.zeros(0, np.int64))
+
+
+def probabilities(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The probability of the last byte of each gram after the longest context kept.
+
+    ``grams`` are in order and distinct; those that only other texts hold count 0.
     """
-    least = max(2.0, frequency * size)
-    found = texts.select("body").mapInArrow(_grams(size // GROUP_BYTES + 1), "group int, part binary") \
-        .groupBy("group").applyInArrow(_contexts(least, divergence), "depth int, gram long, n long").toArrow()
-    depth = found["depth"].to_numpy()
-    gram, n = found["gram"].to_numpy().astype(np.int64).view(np.uint64), found["n"].to_numpy()
-    return _tree(((d, *_summed(gram[depth == d], n[depth == d])) for d in range(2, DEPTH + 1) if (depth == d).any()), least)
+    levels = [_level(grams, counts)]
+    for depth in range(DEPTH - 1, SHORTEST - 1, -1):
+        grams = grams & np.uint64(2 ** (8 * depth + 8) - 1)
+        order = np.argsort(grams, kind="stable")
+        cuts = split_points(grams[order])
+        levels[-1].shorter = np.empty(len(grams), np.int64)
+        levels[-1].shorter[order] = np.repeat(np.arange(len(cuts) - 1), np.diff(cuts))
+        grams = grams[order[cuts[:-1]]]
+        levels.append(_level(grams, np.add.reduceat(levels[-1].n[order], cuts[:-1])))
+
+    kept, below = [], None
+    for own, above in zip(levels, levels[1:]):
+        seen = np.maximum(own.n, 1)  # grams never seen save nothing
+        save = own.n * np.log(seen / np.maximum(own.total, 1) * above.total[own.shorter] / np.maximum(above.n[own.shorter], 1))
+        keep = (np.add.reduceat(save, own.cuts[:-1]) >= DIVERGENCE) & (own.total[own.cuts[:-1]] >= LEAST)
+        if below is not None:  # a kept context keeps the shorter ones it ends in
+            keep |= np.logical_or.reduceat(below, own.cuts[:-1])
+        kept.append(np.repeat(keep, np.diff(own.cuts)))
+        below = np.zeros(len(above.n), bool)
+        below[own.shorter[kept[-1]]] = True
+
+    root = levels[-1]
+    chance = np.full(len(root.n), 1 / 256)
+    for own, keep in zip(levels[::-1], [root.total > 0, *kept[::-1]]):
+        if own is not root:
+            chance = chance[own.shorter]
+        weight = SMOOTHING * own.distinct
+        chance = np.where(keep, (own.n + weight * chance) / np.maximum(own.total + weight, 1e-9), chance)
+    return chance
