@@ -33,7 +33,7 @@ LEAST = 2
 #: Nats that a context must save over all its occurrences.
 DIVERGENCE = 2.0
 #: Weight of the shorter context's distribution, for each distinct byte that follows.
-SMOOTHING = 1.0
+SMOOTHING = 4.0
 #: Logarithms travel as whole multiples of this.
 GRAIN = 1e-3
 
@@ -167,7 +167,7 @@ def probabilities(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
     kept, below = [], None
     for own, above in zip(levels, levels[1:]):
         seen = np.maximum(own.n, 1)  # grams never seen save nothing
-        save = own.n * np.log(seen / np.maximum(own.total, 1) * above.total[own.shorter] / np.maximum(above.n[own.shorter], 1))
+        save = own.n * np.log(seen / np.maximum(own.total, 1) * np.maximum(above.total[own.shorter], 1) / np.maximum(above.n[own.shorter], 1))
         keep = (np.add.reduceat(save, own.cuts[:-1]) >= DIVERGENCE) & (own.total[own.cuts[:-1]] >= LEAST)
         if below is not None:  # a kept context keeps the shorter ones it ends in
             keep |= np.logical_or.reduceat(below, own.cuts[:-1])
