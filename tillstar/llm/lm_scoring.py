@@ -32,7 +32,7 @@ def _ask(groups: int):
     """What blocks ask: groups of words, then as many parts of the tree."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
-        for batch in batches:
+        for batch in suffix_tree.joined(batches):
             ids, held = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("id", "held_out"))
             for stream in suffix_tree.streams(batch):
                 ends = np.flatnonzero(stream.data == 32)

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,8 @@ from tillstar.llm.blocks import loads, mix, pack, split_points, steps, unpack
 DEPTH = 7
 SHORTEST = 3
 HELD_GRAMS = 4_000_000
-SLICE_BYTES = 16 << 20
+WORKED_GRAMS = 500_000
+SLICE_BYTES = 8 << 20
 LEAST = 2
 #: Nats that a context must save over all its occurrences.
 DIVERGENCE = 2.0
@@ -48,6 +50,19 @@ class Stream:
     words: np.ndarray      # words of each text
 
 
+def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches large enough for a stream, since strings repeat within it."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= SLICE_BYTES:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def streams(batch: pa.RecordBatch) -> Iterator[Stream]:
     texts, sizes, words, first, total = [], [], [], 0, 0
     for i, body in enumerate(batch.column("body")):
@@ -62,19 +77,27 @@ def streams(batch: pa.RecordBatch) -> Iterator[Stream]:
 
 
 def _grams(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Each byte of the texts, lowest, with the ``DEPTH`` bytes before it."""
+    """Each byte of the texts, lowest, below the ``DEPTH`` bytes before it, of which the nearest is highest.
+
+    In this order contexts with the same ending lie together.
+    """
     own = np.ones(len(data), bool)
     own[(starts[:, None] + np.arange(DEPTH)).ravel()] = False
-    return loads(data)[np.flatnonzero(own) - DEPTH].byteswap()
+    grams = loads(data)[np.flatnonzero(own) - DEPTH]
+    return (grams << np.uint64(8)) | (grams >> np.uint64(8 * DEPTH))
 
 
 def _lengths(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.diff(starts, append=len(data)) - DEPTH
 
 
+def _endings(grams: np.ndarray) -> np.ndarray:
+    return grams >> np.uint64(64 - 8 * SHORTEST)
+
+
 def _by_part(grams: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The part of the tree that each gram belongs to, in order: numbers, the grams' order and where parts start."""
-    part = (mix((grams >> np.uint64(8)) & np.uint64(2 ** (8 * SHORTEST) - 1)) % np.uint64(parts)).astype(np.min_scalar_type(parts))
+    part = (mix(_endings(grams)) % np.uint64(parts)).astype(np.min_scalar_type(parts))
     order = np.argsort(part, kind="stable")
     cuts = split_points(part[order])
     return part[order[cuts[:-1]]], order, cuts
@@ -128,7 +151,10 @@ def answer(asked: list[bytes]) -> list[bytes]:
             size = len(held[0][0])
             limit = max(HELD_GRAMS, 2 * size)
     grams, counts = _summed(held)
-    log10 = np.rint(np.log10(probabilities(grams, counts)) / GRAIN).astype(np.int16)
+    log10 = np.empty(len(grams), np.int16)
+    ends = split_points(_endings(grams))
+    for first, last in pairwise(np.unique([*ends[np.searchsorted(ends, range(0, len(grams), WORKED_GRAMS))], len(grams)])):
+        log10[first:last] = np.rint(np.log10(probabilities(grams[first:last], counts[first:last])) / GRAIN)
     return [pack(log10[np.searchsorted(grams, np.cumsum(unpack(own)[0], dtype=np.uint64))]) for own in asked]
 
 
@@ -156,7 +182,7 @@ def probabilities(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """
     levels = [_level(grams, counts)]
     for depth in range(DEPTH - 1, SHORTEST - 1, -1):
-        grams = grams & np.uint64(2 ** (8 * depth + 8) - 1)
+        grams = grams & np.uint64(2**64 - 2 ** (64 - 8 * depth) + 255)
         order = np.argsort(grams, kind="stable")
         cuts = split_points(grams[order])
         levels[-1].shorter = np.empty(len(grams), np.int64)
