@@ -102,6 +102,8 @@ CASES = {
                                   f"bigint date int {SUM} bigint double"),
     "customer_cohort_retention": (jobs.customer_cohort_retention, report_sql.CUSTOMER_COHORT_RETENTION_SQL,
                                   "date int bigint bigint double"),
+    "customer_value_scores": (jobs.customer_value_scores, report_sql.CUSTOMER_VALUE_SCORES_SQL,
+                              f"bigint date bigint {SUM} int int int"),
     "run_reports": (jobs.run_reports, report_sql.RUN_REPORTS_SQL, "string bigint string"),
 }
 

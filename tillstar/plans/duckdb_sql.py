@@ -325,6 +325,15 @@ REVENUE_BY_GENDER_SQL = with_star(
     GROUP BY 1, 2"""
 )
 
+CUSTOMER_VALUE_SCORES_SQL = with_star(
+    """, c AS (SELECT customer_id, max(date) AS last_date, count(*) AS sales,
+                     CAST(coalesce(sum(total_sale), 0) AS DECIMAL(20,2)) AS revenue FROM facts GROUP BY 1)
+    SELECT *, CAST(1 + 5 * (rank() OVER (ORDER BY last_date) - 1) // count(*) OVER () AS INTEGER) AS recency_score,
+           CAST(1 + 5 * (rank() OVER (ORDER BY sales) - 1) // count(*) OVER () AS INTEGER) AS frequency_score,
+           CAST(1 + 5 * (rank() OVER (ORDER BY revenue) - 1) // count(*) OVER () AS INTEGER) AS revenue_score
+    FROM c"""
+)
+
 # A star loaded from the feeds breaks no key, NULL, range or foreign-key rule;
 # only overlong customer values can be present, since loading accepts any
 # non-null name and gender.

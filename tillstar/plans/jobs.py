@@ -387,6 +387,19 @@ def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame
     return profiles.customer_cohort_retention(_star(spark, source_dir).enriched)
 
 
+def customer_value_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tillstar.plans import profiles
+
+    return profiles.customer_value_scores(_star(spark, source_dir).enriched)
+
+
+def product_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly sales of every product expected in 2020, learned from 2017 to 2019."""
+    from tillstar.plans import profiles
+
+    return profiles.product_demand_forecast(_star(spark, source_dir).enriched, year=2020)
+
+
 def warehouse_constraint_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the star into a new warehouse and audit it against the
     constraints Parquet cannot enforce."""

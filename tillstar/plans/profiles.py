@@ -4,16 +4,18 @@
 * arrival delays show how late till lines reach the warehouse, which is why
   the stream keeps no watermark;
 * revenue by customer gender is the report the customer dimension feeds;
-* store days with their share of the year, and how many customers come back.
+* store days with their share of the year, and how many customers come back;
+* customers rated by what they bought, and the demand to expect of each product.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-
 from tillstar.functions.measures import MONEY_SUM
 from tillstar.operators.dedup import distinct_by
+from tillstar.operators.ranking import rating
+from tillstar.session import materialize, stored
 
 # Lower-cased, trimmed spellings of each gender group.
 GENDER_SPELLINGS = {"Female": ("female", "f"), "Male": ("male", "m")}
@@ -109,3 +111,40 @@ def customer_cohort_retention(sales: DataFrame) -> DataFrame:
     # Everybody has a sale in the first month.
     size = F.first("customers").over(Window.partitionBy("cohort_month").orderBy("months_since"))
     return counts.withColumn("cohort_size", size).withColumn("retention", F.col("customers") / F.col("cohort_size"))
+
+
+def customer_value_scores(sales: DataFrame) -> DataFrame:
+    """Every customer's latest sale, number of sales and revenue, each rated from 1 to 5.
+
+    Unknown totals add nothing to the revenue.  Equal customers get equal ratings.
+    """
+    customers = materialize(sales.groupBy("customer_id").agg(
+        F.max("date").alias("last_date"), F.count(F.lit(1)).alias("sales"),
+        F.coalesce(F.sum("total_sale"), F.lit(0)).cast(MONEY_SUM).alias("revenue")))
+    return customers.select("*", *(rating(customers, measure).alias(score) for measure, score in (
+        ("last_date", "recency_score"), ("sales", "frequency_score"), ("revenue", "revenue_score"))))
+
+
+def product_demand_forecast(sales: DataFrame, year: int, history_years: int = 3, shared: float = 300.0) -> DataFrame:
+    """Expected number of sales of each product in every month of ``year``.
+
+    Learned from the ``history_years`` before it: a product's mean sales in a year times
+    the month's part of the year.  That part is the product's own, blended with
+    ``shared`` sales spread like those of all products, since most products sell too
+    little to show a season.  ``actual`` counts the sales of the month itself, which the
+    forecast never sees.
+    """
+    own_year = F.year("date")
+    known = own_year.between(year - history_years, year - 1)
+    cells = stored(sales.where(own_year.between(year - history_years, year)).groupBy("product_id", F.month("date").alias("of_year")).agg(
+        F.count_if(known).alias("own"), F.count_if(own_year == year - 1).alias("last_year"), F.count_if(own_year == year).alias("actual")),
+        "monthly-sales")
+    season = cells.groupBy("of_year").agg(F.sum("own").alias("all")).select(
+        "of_year", F.try_divide("all", F.sum("all").over(Window.partitionBy())).alias("part"))  # twelve rows
+    months = cells.groupBy("product_id").agg(F.sum("own").alias("history")).where("history > 0").withColumn(
+        "of_year", F.explode(F.sequence(F.lit(1), F.lit(12))))
+    count = {c: F.coalesce(c, F.lit(0)) for c in ("own", "last_year", "actual", "part")}
+    part = (count["own"] + shared * count["part"]) / (F.col("history") + shared)
+    return months.join(cells, ["product_id", "of_year"], "left").join(F.broadcast(season), "of_year", "left").select(
+        "product_id", F.make_date(F.lit(year), "of_year", F.lit(1)).alias("month"), "history", count["last_year"].alias("last_year"),
+        count["actual"].alias("actual"), (F.col("history") / history_years * part).alias("forecast"))
