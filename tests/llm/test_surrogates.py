@@ -2,7 +2,7 @@ import re
 from collections import Counter
 from itertools import product
 
-from tillstar.llm.surrogates import ENTITY, _checksum, permuted, surrogate, with_surrogates
+from tillstar.llm.surrogates import ENTITY, _checksum, permuted, replaced, surrogate, with_surrogates
 
 KEY = b"a key for tests only"
 # All people, numbers and secrets here are made up for the test.
@@ -30,6 +30,25 @@ def test_form_and_coreference(docs):
     assert first.replace(" ", "") == second and _checksum(second) and not _checksum(third)
 
 
+def test_forms_of_personal_data():
+    # Numbers and secrets are made up for the test.
+    for value in ("(377) 555-0271", "377-555-0271", "api_key=abcd1234efgh", "password: correct-horse-battery", 'secret_key = "s3cr3tvalue"', "078-05-1120",
+                  "DE89 3704 0044 0532 0130 00", "2001:db8:85a3:0:0:8a2e:370:7334", "fe80::1ff:fe23:4567:890a", "password=correct-horse-battery"):
+        text, count = replaced(f"It is {value} here.", KEY)
+        assert count == 1 and value.split("=")[-1].split(": ")[-1].strip('" ') not in text and len(text) == len(value) + 12
+    account = re.search("DE.*00|DE[0-9 ]+[0-9]", replaced("DE89 3704 0044 0532 0130 00", KEY)[0])[0].replace(" ", "")
+    assert int(account[4:] + "1314" + account[2:4]) % 97 == 1
+    for text in ("On 2019-05-12 at 12:30:45 we sold 12 000 000 of 3.141.592.", "The secret: ingredients matter", "password: whatever you like"):
+        assert replaced(text, KEY) == (text, 0)
+
+
+def test_names_without_their_title():
+    text, count = replaced("Anna Keller came. Mrs Anna Keller met Mr Keller; Anna left.", KEY)  # made-up people
+    first, last = re.match(r"(\w+a) (\w+r) came", text).groups()
+    assert (first, last) != ("Anna", "Keller") and count == 5
+    assert text == f"{first} {last} came. Mrs {first} {last} met Mr {last}; {first} left."
+
+
 def test_distinct_values_stay_apart():
     values = [f"{a}.{b}.0.9" for a in range(1, 100) for b in range(100)]
     assert len({surrogate("ip", v, KEY) for v in values}) == len(values)
