@@ -28,8 +28,9 @@ TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Mme Mlle Monsieur Madame Señor Seño
 _NAME = r"[^\W\d_]+(?:['’-][^\W\d_]+)*"
 #: What names a secret before it, as in ``api_key: "..."``.
 LABEL = r"(?i:(?<![A-Za-z])(?:api[_-]?key|access[_-]?key|secret(?:[_-]?key)?|token|password|passwd|pwd)[\"']?\s{0,3}[:=]\s{0,3}[\"']?)"
-ENTITY = re.compile("|".join([
-    r"(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]*\w)+)",
+#: An entity starts with a letter only where a word does; saying so first saves most of the time.
+ENTITY = re.compile(r"(?:(?<![^\W\d_])|(?=[\d+(]))(?:" + "|".join([
+    r"(?P<email>(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]*\w)+)",
     r"(?P<ip>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d))",
     r"(?P<ipv6>(?<![\w:])(?=[A-Fa-f:]*\d)(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6})(?![\w:]))",
     r"(?P<iban>(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w))",
@@ -39,7 +40,7 @@ ENTITY = re.compile("|".join([
     r"(?P<secret>(?<![0-9A-Za-z])(?=[A-Za-z]*\d)[0-9A-Fa-f]{32,}(?![0-9A-Za-z])|(?i:(?<=token = \")|(?<=token=)|(?<=password=))[\w/+-]{12,})",
     r"(?P<card>(?<![\w.])\d(?:[ -]?\d){12,18}(?!\w))",
     rf"(?P<name>(?<!\w)(?:{'|'.join(TITLES)})\.? (?=[^\W\d_a-zà-ÿ]){_NAME}(?: (?=[^\W\d_a-zà-ÿ]){_NAME}){{0,2}})",
-]))
+]) + ")")
 _ENTITY_OR_WORD = re.compile(rf"{ENTITY.pattern}|[^\W\d_]+")
 ALPHABETS = ["0123456789", "abcdefghijklmnopqrstuvwxyz", "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþßœ",
              "абвгдежзийклмнопрстуфхцчшщъыьэюя", "αβγδεζηθικλμνξοπρστυφχψω", "".join(map(chr, range(0x4E00, 0x9FA6)))]
@@ -124,25 +125,19 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
 
 def replaced(text: str, key: bytes) -> tuple[str, int]:
     """The text with surrogates, and how many.  Parts of titled names are replaced wherever they stand."""
-    known = {}
-    for m in ENTITY.finditer(text):
+    known, found = {}, list(ENTITY.finditer(text))
+    for m in found:
         if m.lastgroup == "name":
             parts = (re.findall(r"[^\W\d_]+", own)[1:] for own in (m[0], surrogate("name", m[0], key)))
             known |= {old: new for old, new in zip(*parts) if len(old) > 2}
 
-    def new(m: re.Match) -> str:
-        return surrogate(m.lastgroup, m[0], key) if m.lastgroup else known.get(m[0], m[0])
-
-    if not known:
-        return ENTITY.subn(new, text)
-    count = 0
-
-    def counted(m: re.Match) -> str:
-        nonlocal count
-        count += bool(m.lastgroup) or m[0] in known
-        return new(m)
-
-    return _ENTITY_OR_WORD.sub(counted, text), count
+    if known:
+        found = [m for m in _ENTITY_OR_WORD.finditer(text) if m.lastgroup or m[0] in known]
+    out, at = [], 0
+    for m in found:
+        out += text[at:m.start()], surrogate(m.lastgroup, m[0], key) if m.lastgroup else known[m[0]]
+        at = m.end()
+    return "".join([*out, text[at:]]), len(found)
 
 
 def _identity(kind: str, value: str) -> str:
