@@ -8,7 +8,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from tillstar.sources.export import export_tsv, read_tsv_lines
+from tillstar.sources.export import export_tsv, read_tsv_lines, single_file_lines
 
 
 def local(path: str) -> str:
@@ -67,3 +67,17 @@ def test_existing_output_is_refused_unless_replaced(spark, scratch):
         export_tsv(df, path)
     export_tsv(df.limit(3), path, replace=True)
     assert read_tsv_lines(spark, path).count() == 4
+
+
+def test_the_task_that_writes_a_single_file_holds_no_rows(spark):
+    df = sample(spark, 3000)
+    lines = single_file_lines(df)
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" not in plan and "Exchange" not in plan
+    assert lines.rdd.getNumPartitions() == 1
+    assert [r.line.split("\t")[:3] for r in lines.collect()] == [w.split("\t")[:3] for w in expected_lines(df)]
+
+
+def test_an_empty_report_is_its_header(spark, scratch):
+    export_tsv(sample(spark, 10).where("false"), f"{scratch}/empty")
+    assert [r.line for r in read_tsv_lines(spark, f"{scratch}/empty").collect()] == ["id\tname\tamount\tratio"]

@@ -10,9 +10,13 @@ decimals in plain notation with their scale, dates as ``yyyy-MM-dd``.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.session import materialize
 from tillstar.sources.landing import number_lines
 
 
@@ -24,28 +28,42 @@ def to_tsv_lines(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     return df.select(*keep, F.concat_ws("\t", *cells).alias("line"))
 
 
+def single_file_lines(df: DataFrame) -> DataFrame:
+    """The header and the lines of ``df``, in order, in one partition.
+
+    All tasks render the lines.  The one that writes them reads them in order and
+    holds none, so the file may be larger than its memory.
+    """
+    header = "\t".join(df.columns)
+
+    def headed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch([pa.array([header])], ["line"])
+        for batch in batches:
+            yield pa.record_batch(batch.columns, ["line"])
+
+    return materialize(to_tsv_lines(df)).coalesce(1).mapInArrow(headed, "line string")
+
+
 def export_tsv(df: DataFrame, path: str, single_file: bool = True, replace: bool = False) -> None:
     """Write ``df`` to ``path`` as tab-separated text with a header line.
 
     An existing ``path`` is refused unless ``replace`` is set, in which case
     the earlier output there is replaced.
 
-    Rows keep the display order of a sorted ``df``: they are numbered right
-    after the sort (ids grow with the sorted partitions) and written sorted
-    by that number behind the header.  With ``single_file`` everything goes
-    to one file, which suits report-sized results.  Without it, the rows are
-    range-partitioned by their number into ordered part files (the header
-    opens the first), so a large result is written by many tasks.
+    Rows keep the display order of a sorted ``df``.  With ``single_file``
+    everything goes to one file (see :func:`single_file_lines`).  Without it,
+    the rows are numbered right after the sort (ids grow with the sorted
+    partitions) and range-partitioned by that number into ordered part files
+    (the header opens the first), so a large result is written by many tasks.
     """
-    spark = df.sparkSession
-    header = spark.createDataFrame([(-1, "\t".join(df.columns))], "_pos long, line string")
-    body = to_tsv_lines(df.withColumn("_pos", F.monotonically_increasing_id()), keep=["_pos"])
-    rows = header.unionByName(body)
-    rows = rows.repartition(1) if single_file else rows.repartitionByRange("_pos")
+    if single_file:
+        rows = single_file_lines(df)
+    else:
+        header = df.sparkSession.createDataFrame([(-1, "\t".join(df.columns))], "_pos long, line string")
+        body = to_tsv_lines(df.withColumn("_pos", F.monotonically_increasing_id()), keep=["_pos"])
+        rows = header.unionByName(body).repartitionByRange("_pos").sortWithinPartitions("_pos").select("line")
     (
-        rows.sortWithinPartitions("_pos")
-        .select("line")
-        .write.mode("overwrite" if replace else "errorifexists")
+        rows.write.mode("overwrite" if replace else "errorifexists")
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
         .text(path)
     )
