@@ -21,7 +21,7 @@ from tillstar.operators import dimensions
 from tillstar.operators.dedup import first_per_key
 from tillstar.operators.facts import REJECT_REASONS, REQUIRED_FIELDS, classify_lines
 from tillstar.plans.warehouse import SCHEMAS, Warehouse
-from tillstar.session import materialize
+from tillstar.session import materialize, stored
 from tillstar.sources import landing
 from tillstar.sources.feeds import Feeds
 
@@ -53,11 +53,12 @@ def _undecided(wh: Warehouse, lines: DataFrame, batch: int, retry: bool) -> tupl
 
     These are lines that no other load recorded and, with ``retry``, those still
     refused for want of master data; ``_before`` is the reason recorded for them.
+    ``_line`` numbers the lines, for joins that would compare all of ``ORIGIN`` otherwise.
     Only stored rows within the lines' own ranges of numbers and orders are read:
     Parquet statistics skip the files of older loads.
     """
     outcomes, sales = wh.table("line_outcomes", exclude_batch=batch), wh.table("sales", exclude_batch=batch)
-    before = F.lit(None).cast("string")
+    before, distinct = F.lit(None).cast("string"), lines.select(*ORIGIN, *REQUIRED_FIELDS).dropDuplicates(ORIGIN)
     if wh.batches("line_outcomes") or wh.batches("sales"):
         low_line, high_line, low_order, high_order = lines.agg(
             F.min("line_no"), F.max("line_no"), F.min("order_id"), F.max("order_id")).first()
@@ -67,9 +68,10 @@ def _undecided(wh: Warehouse, lines: DataFrame, batch: int, retry: bool) -> tupl
         recorded = outcomes.select(*ORIGIN, "reason").join(lines.select(*ORIGIN), ORIGIN, "left_semi").groupBy(*ORIGIN).agg(
             F.max_by("reason", _progress(F.col("reason"))).alias("_recorded"), F.lit(True).alias("_known"))
         waiting = F.col("_recorded").isin(*WAITING) if retry else F.lit(False)
-        lines = lines.join(recorded, ORIGIN, "left").where(F.col("_known").isNull() | waiting)
+        distinct = distinct.join(recorded, ORIGIN, "left").where(F.col("_known").isNull() | waiting)
         before = F.col("_recorded")
-    lines = materialize(lines.dropDuplicates(ORIGIN).select(*ORIGIN, *REQUIRED_FIELDS, before.alias("_before")))
+    lines = stored(distinct.select(
+        *ORIGIN, F.monotonically_increasing_id().alias("_line"), *REQUIRED_FIELDS, before.alias("_before")), "undecided")
     return lines, sales.select("order_id").join(lines.select("order_id"), "order_id", "left_semi")
 
 
@@ -78,15 +80,15 @@ def _outcomes(wh: Warehouse, lines: DataFrame, batch: int, prices: DataFrame, re
     Lines that are refused for the same reason as before are left out."""
     lines, stored_orders = _undecided(wh, lines, batch, retry)
     classified = classify_lines(
-        lines.select(F.struct(*ORIGIN, "_before").alias("line_seq"), *REQUIRED_FIELDS),
+        lines.select(F.struct(*ORIGIN, "_line", "_before").alias("line_seq"), *REQUIRED_FIELDS),
         wh.table("products"), wh.table("customers"), distinct=False,
     )
     candidates = classified.where(F.col("problem").isNull()).select("order_id", "line_seq")
     first = candidates.groupBy("order_id").agg(F.min("line_seq").alias("line_seq")).join(
-        stored_orders, "order_id", "left_anti").select("line_seq", F.lit(True).alias("_sold"))
+        stored_orders, "order_id", "left_anti").select("line_seq._line", F.lit(True).alias("_sold"))
     ts = F.col("order_ts")
     decided = (
-        classified.join(first, "line_seq", "left")
+        classified.withColumn("_line", F.col("line_seq._line")).join(first, "_line", "left")
         .join(prices.select("product_id", F.col("product_price").alias("_price")), "product_id", "left")
         .select(
             "line_seq.*", "order_id",
@@ -97,7 +99,7 @@ def _outcomes(wh: Warehouse, lines: DataFrame, batch: int, prices: DataFrame, re
         )
     )
     news = F.col("_before").isNull() | ~F.col("_before").eqNullSafe(F.col("reason"))
-    return decided.where(news).withColumn("retried", F.col("_before").isNotNull()).drop("_before")
+    return decided.where(news).withColumn("retried", F.col("_before").isNotNull()).drop("_before", "_line")
 
 
 def load_lines(wh: Warehouse, lines: DataFrame, batch: int, prices: DataFrame | None = None,
