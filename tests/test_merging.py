@@ -3,6 +3,8 @@ All rows are made up for the tests."""
 
 from __future__ import annotations
 
+import threading
+
 import pytest
 
 from tillstar.plans import merging
@@ -66,3 +68,19 @@ def test_a_half_written_batch_is_written_again(spark, scratch):
     check(wh, 0)
     add(wh, 1)
     check(wh, 0, 1)
+
+
+def test_tables_are_merged_side_by_side(spark, scratch, monkeypatch):
+    wh = Warehouse(spark, scratch)
+    add(wh, 0, 1)
+    wh.write_batch("baskets", spark.createDataFrame([(1, 2)], SCHEMAS["baskets"]), 0)
+    both, merge = threading.Barrier(2), merging.merge_batches
+
+    def meet(wh, name):
+        both.wait(timeout=30)  # passes only while the other table is being merged too
+        return merge(wh, name)
+
+    monkeypatch.setattr(merging, "merge_batches", meet)
+    assert merge_warehouse(wh) == ["baskets", "times"]
+    check(wh, 0, 1)
+    assert wh.table("baskets").count() == 1

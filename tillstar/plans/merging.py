@@ -15,6 +15,7 @@ changes nothing.  Merged batches stay where they are; nothing is ever deleted.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from typing import TYPE_CHECKING, NamedTuple
 
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ STATE = "chunk string, first_batch bigint, last_batch bigint"
 FILE_BYTES = 128 << 20
 #: Chunks of this size are not rewritten any more.
 FULL_BYTES = 32 * FILE_BYTES
+TABLES_AT_ONCE = 8
 
 
 class Span(NamedTuple):
@@ -75,5 +77,11 @@ def merge_batches(wh: Warehouse, name: str, file_bytes: int = FILE_BYTES, full_b
 
 
 def merge_warehouse(wh: Warehouse) -> list[str]:
-    """Merge every table of the warehouse; returns those that had new batches."""
-    return [name for name in wh.tables() if merge_batches(wh, name)]
+    """Merge every table of the warehouse; returns those that had new batches.
+
+    The tables are merged side by side: one alone is written by a task per file, which
+    leaves most of a cluster idle.
+    """
+    names = wh.tables()
+    with ThreadPoolExecutor(TABLES_AT_ONCE) as pool:
+        return [name for name, new in zip(names, pool.map(lambda name: merge_batches(wh, name), names)) if new]
